@@ -1,0 +1,7 @@
+SELECT outage_type, count(*)::BIGINT AS n_episodes,
+       ((2 * sum(round(duration_min * 10)::BIGINT) + count(*)) // (2 * count(*)) / 10)::DOUBLE AS mean_min,
+       (floor(quantile_cont(round(duration_min * 10)::BIGINT, 0.5) + 0.5) / 10)::DOUBLE AS median_min,
+       max(duration_min)::DOUBLE AS max_min
+FROM outage_episodes, params
+WHERE start_ts >= params.since_ts
+GROUP BY outage_type

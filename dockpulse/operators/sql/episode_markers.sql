@@ -1,0 +1,3 @@
+SELECT station_id, snapshot_ts, is_outage, prev_ts, prev_is_outage, next_ts, episode_start,
+       row_end, episode_no
+FROM episode_markers

@@ -1,0 +1 @@
+SELECT * FROM hourly_outage_profile

@@ -1,0 +1 @@
+SELECT * FROM in_scope_readings

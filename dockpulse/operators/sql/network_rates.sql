@@ -1,0 +1,12 @@
+SELECT n_readings,
+       CASE WHEN n_readings > 0 THEN ((2 * e * 10000 + n_readings) // (2 * n_readings) / 100)::DOUBLE END AS empty_pct,
+       CASE WHEN n_readings > 0 THEN ((2 * f * 10000 + n_readings) // (2 * n_readings) / 100)::DOUBLE END AS full_pct,
+       CASE WHEN n_readings > 0 THEN ((2 * o * 10000 + n_readings) // (2 * n_readings) / 100)::DOUBLE END AS outage_pct
+FROM (
+    SELECT count(*)::BIGINT AS n_readings,
+           count(*) FILTER (WHERE is_empty) AS e,
+           count(*) FILTER (WHERE is_full) AS f,
+           count(*) FILTER (WHERE is_outage) AS o
+    FROM in_scope_readings, params
+    WHERE snapshot_ts >= params.since_ts
+)

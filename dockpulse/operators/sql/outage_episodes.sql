@@ -1,0 +1 @@
+SELECT * FROM outage_episodes

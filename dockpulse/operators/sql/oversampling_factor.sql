@@ -1,0 +1,9 @@
+SELECT n_readings, n_published_states,
+       CASE WHEN n_published_states > 0
+            THEN ((2 * n_readings * 100 + n_published_states) // (2 * n_published_states) / 100)::DOUBLE END AS factor
+FROM (
+    SELECT count(*)::BIGINT AS n_readings,
+           count(DISTINCT (station_id, last_reported))::BIGINT AS n_published_states
+    FROM status_states, params
+    WHERE snapshot_ts >= params.since_ts AND is_operating
+)

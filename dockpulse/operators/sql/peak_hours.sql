@@ -1,0 +1 @@
+SELECT * FROM peak_hours

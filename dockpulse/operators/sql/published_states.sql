@@ -1,0 +1,7 @@
+SELECT station_id, last_reported, min(snapshot_ts) AS first_seen, count(*)::BIGINT AS n_readings,
+       arg_min(is_outage, snapshot_ts) AS is_outage,
+       arg_min(is_empty, snapshot_ts) AS is_empty,
+       arg_min(is_full, snapshot_ts) AS is_full
+FROM in_scope_readings, params
+WHERE snapshot_ts >= params.since_ts
+GROUP BY station_id, last_reported

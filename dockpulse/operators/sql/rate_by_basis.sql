@@ -1,0 +1,20 @@
+SELECT n_readings, n_states,
+       (ru / 1000)::DOUBLE AS per_reading_pct,
+       (su / 1000)::DOUBLE AS per_state_pct,
+       ((su - ru) / 1000)::DOUBLE AS gap_pct
+FROM (
+    SELECT n_readings, n_states,
+           CASE WHEN n_readings > 0 THEN (2 * o * 100000 + n_readings) // (2 * n_readings) END AS ru,
+           CASE WHEN n_states > 0 THEN (2 * so * 100000 + n_states) // (2 * n_states) END AS su
+    FROM (
+        SELECT coalesce(sum(n), 0)::BIGINT AS n_readings, sum(o)::BIGINT AS o,
+               count(*)::BIGINT AS n_states, count(*) FILTER (WHERE first_out)::BIGINT AS so
+        FROM (
+            SELECT count(*) AS n, count(*) FILTER (WHERE is_outage) AS o,
+                   arg_min(is_outage, snapshot_ts) AS first_out
+            FROM in_scope_readings, params
+            WHERE snapshot_ts >= params.since_ts
+            GROUP BY station_id, last_reported
+        )
+    )
+)

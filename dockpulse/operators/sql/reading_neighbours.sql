@@ -1,0 +1,3 @@
+SELECT station_id, snapshot_ts, is_outage, prev_ts, prev_is_outage, next_ts,
+       ((epoch_us(snapshot_ts) - epoch_us(prev_ts)) // 1000000)::BIGINT AS gap_prev_s
+FROM neighbours

@@ -1,0 +1,18 @@
+SELECT p.priority, p.station_name, p.dominant_type, p.outage_pct, b.peak_hour,
+       b.peak_pct, k.peak_hour AS network_peak_hour
+FROM rebalancing_priorities p
+LEFT JOIN (
+    SELECT priority, arg_max(hour_of_day, (s::DOUBLE / c, -hour_of_day)) AS peak_hour,
+           arg_max((2 * s * 10 + c * 100) // (2 * c * 100) / 10, (s::DOUBLE / c, -hour_of_day))::DOUBLE AS peak_pct
+    FROM (
+        SELECT p.priority, ((epoch_us(f.hour_ts) // 3600000000) % 24)::INTEGER AS hour_of_day,
+               sum(round(CASE WHEN p.dominant_type = 'empty' THEN f.empty_pct ELSE f.full_pct END * 100)::BIGINT) AS s,
+               count(*) AS c
+        FROM station_hour_rates f JOIN station_dimension d USING (station_id)
+        JOIN rebalancing_priorities p ON d.station_name IS NOT DISTINCT FROM p.station_name, params
+        WHERE f.hour_ts >= params.since_ts
+        GROUP BY 1, 2
+    )
+    GROUP BY priority
+) b USING (priority)
+LEFT JOIN peak_hours k ON k.outage_type = p.dominant_type

@@ -1,0 +1 @@
+SELECT * FROM rebalancing_priorities

@@ -1,0 +1,20 @@
+SELECT station_id, n_readings, n_published_states,
+       CASE WHEN dn > 0 THEN (sign(ds) * ((2 * abs(ds) * 10 + dn * 60000000) // (2 * dn * 60000000)) / 10)::DOUBLE END
+         AS mean_delay_min,
+       CASE WHEN n_published_states >= 2
+            THEN (((2 * span * 10 + (n_published_states - 1) * 60000000)
+                   // (2 * (n_published_states - 1) * 60000000)) / 10)::DOUBLE END AS mean_interval_min,
+       nr > 0 AS ever_not_renting,
+       nt > 0 AS ever_not_returning
+FROM (
+    SELECT station_id, count(*)::BIGINT AS n_readings,
+           count(DISTINCT last_reported)::BIGINT AS n_published_states,
+           sum((epoch_us(snapshot_ts) - epoch_us(last_reported))::HUGEINT) AS ds,
+           count(last_reported) AS dn,
+           (epoch_us(max(last_reported)) - epoch_us(min(last_reported)))::HUGEINT AS span,
+           count(*) FILTER (WHERE NOT accepts_rentals) AS nr,
+           count(*) FILTER (WHERE NOT accepts_returns) AS nt
+    FROM status_states, params
+    WHERE snapshot_ts >= params.since_ts
+    GROUP BY station_id
+)

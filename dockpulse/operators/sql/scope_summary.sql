@@ -1,0 +1,8 @@
+SELECT (SELECT count(*) FROM station_dimension)::BIGINT AS n_stations,
+       (SELECT count(*) FROM station_dimension WHERE is_active)::BIGINT AS n_retained,
+       (SELECT count(*) FROM station_dimension
+         WHERE station_id IN (SELECT station_id FROM stored_readings
+                              WHERE is_renting = 0 OR is_returning = 0))::BIGINT AS n_out_of_service,
+       (SELECT count(*) FROM station_dimension WHERE n_readings > 0 AND max_bikes = 0)::BIGINT AS n_never_stocked,
+       (SELECT count(*) FROM station_hour_rates, params WHERE hour_ts >= params.since_ts)::BIGINT AS n_station_hours,
+       (SELECT count(*) FROM outage_episodes, params WHERE start_ts >= params.since_ts)::BIGINT AS n_episodes

@@ -1,0 +1,2 @@
+SELECT f.station_id, f.hour_ts, d.station_name, f.n_readings, f.empty_pct, f.full_pct, f.outage_pct
+FROM station_hour_rates f JOIN station_dimension d USING (station_id)

@@ -1,0 +1 @@
+SELECT * FROM status_states
