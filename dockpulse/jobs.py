@@ -16,8 +16,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from dockpulse import DEFAULT_START
-from dockpulse.operators import episodes, marts, reports, staging
-from dockpulse.sources.tables import read_input
+from dockpulse.operators import diagnostics, episodes, marts, quality, reports, staging
+from dockpulse.plans import build, ingest
+from dockpulse.sources import feed
+from dockpulse.sources.tables import new_run_dir, read_input, read_readings
 
 
 @dataclass
@@ -35,6 +37,14 @@ class Model:
     def station_info(self) -> DataFrame:
         return read_input(self.spark, self.root, "station_info")
 
+    @cached_property
+    def status_payloads(self) -> DataFrame:
+        return read_input(self.spark, self.root, "status_payloads")
+
+    @cached_property
+    def info_payloads(self) -> DataFrame:
+        return read_input(self.spark, self.root, "info_payloads")
+
     @cached_property
     def readings(self) -> DataFrame:
         return staging.stored_readings(self.status_rows)
@@ -71,6 +81,18 @@ class Model:
     def episodes(self) -> DataFrame:
         return episodes.outage_episodes(self.markers)
 
+    def logical_tables(self) -> dict[str, DataFrame]:
+        """The model's tables under the names its data checks use."""
+        return {
+            quality.RAW_STATUS: self.readings,
+            quality.RAW_INFORMATION: self.station_info,
+            quality.STATUS: self.states,
+            quality.STATION: self.stations,
+            quality.DIM: self.dim,
+            quality.HOURLY: self.hourly,
+            quality.EPISODES: self.episodes,
+        }
+
 
 def model(spark: SparkSession, root: str) -> Model:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
@@ -192,3 +214,136 @@ def reporting_diagnostics(spark, root, start=DEFAULT_START):
 def scope_summary(spark, root, start=DEFAULT_START):
     m = model(spark, root)
     return reports.scope_summary(m.dim, m.readings, m.hourly, m.episodes, start)
+
+
+# ---------------------------------------------------------------- diagnostics
+
+
+def orphan_readings(spark, root):
+    m = model(spark, root)
+    return diagnostics.orphan_readings(m.readings, m.station_info)
+
+
+def namesake_stations(spark, root):
+    return diagnostics.namesake_stations(model(spark, root).stations)
+
+
+def duplicate_key_conflicts(spark, root):
+    return diagnostics.duplicate_key_conflicts(model(spark, root).status_rows)
+
+
+def snapshot_landing_profile(spark, root):
+    return diagnostics.snapshot_landing_profile(model(spark, root).status_rows)
+
+
+def episode_hour_reconciliation(spark, root):
+    m = model(spark, root)
+    return diagnostics.episode_hour_reconciliation(m.hourly, m.episodes)
+
+
+# ---------------------------------------------------------------- data checks
+
+
+def quality_report(spark, root):
+    return quality.quality_report(model(spark, root).logical_tables())
+
+
+def check_not_null(spark, root):
+    return quality.dimension_missing_names(model(spark, root).dim)
+
+
+def check_unique(spark, root):
+    return quality.duplicate_station_ids(model(spark, root).logical_tables())
+
+
+def check_unique_station_hour(spark, root):
+    return quality.duplicate_station_hours(model(spark, root).hourly)
+
+
+def check_value_ranges(spark, root):
+    return quality.value_range_violations(model(spark, root).logical_tables())
+
+
+def check_outage_type_values(spark, root):
+    return quality.outage_type_violations(model(spark, root).episodes)
+
+
+def check_station_relationship(spark, root):
+    m = model(spark, root)
+    return quality.unknown_hour_stations(m.hourly, m.dim)
+
+
+def source_freshness(spark, root, as_of=None):
+    return quality.source_freshness(model(spark, root).readings, "snapshot_ts", as_of)
+
+
+# ---------------------------------------------------------------- feed files
+
+
+def parse_status_payloads(spark, root):
+    return feed.parse_status_payloads(model(spark, root).status_payloads)
+
+
+def parse_information_payloads(spark, root):
+    return feed.parse_information_payloads(model(spark, root).info_payloads)
+
+
+def rejected_payloads(spark, root):
+    m = model(spark, root)
+    return feed.rejected_payloads(m.status_payloads, m.info_payloads)
+
+
+def append_status_rows(spark, root):
+    """New readings the landed status files add to the stored ones (nothing is written)."""
+    m = model(spark, root)
+    good, _ = feed.split_bad_payloads(feed.classify_status_files(m.status_payloads), "status")
+    return ingest.append_status_rows(m.readings, feed.status_entries(good))
+
+
+def _status_run(spark, root, name: str) -> ingest.StatusIngest:
+    m = model(spark, root)
+    warehouse = new_run_dir(spark, name)
+    ingest.seed_tables(warehouse, readings=m.readings)
+    return ingest.ingest_status_files(m.status_payloads, warehouse)
+
+
+def ingest_status_files(spark, root):
+    """The stored readings after ingesting the landed status files on top of ``status_rows``."""
+    return _status_run(spark, root, "ingest_status_files").readings(spark)
+
+
+def ingest_receipt(spark, root):
+    return _status_run(spark, root, "ingest_receipt").receipts(spark)
+
+
+def ingest_information_files(spark, root):
+    """The station table after upserting the landed information files into ``station_info``."""
+    m = model(spark, root)
+    warehouse = new_run_dir(spark, "ingest_information_files")
+    ingest.seed_tables(warehouse, stations=m.station_info)
+    ingest.ingest_information_files(m.info_payloads, warehouse)
+    return ingest.read_stations(spark, warehouse)
+
+
+# ---------------------------------------------------------------- model build
+
+
+def build_marts(spark, root):
+    """Full rebuild of the marts from ``status_rows`` and ``station_info``; row counts written."""
+    m = model(spark, root)
+    done = build.build_marts(m.readings, m.station_info, new_run_dir(spark, "build_marts"))
+    return done.counts(spark)
+
+
+def landing_to_marts(spark, root, as_of=None):
+    """Ingest both landed feeds, rebuild the marts from the result, return the checks."""
+    m = model(spark, root)
+    warehouse = new_run_dir(spark, "landing_to_marts")
+    ingest.seed_tables(warehouse, readings=m.readings, stations=m.station_info)
+    ingest.ingest_status_files(m.status_payloads, warehouse)
+    ingest.ingest_information_files(m.info_payloads, warehouse)
+    readings = read_readings(spark, warehouse)
+    done = build.build_marts(readings, ingest.read_stations(spark, warehouse), warehouse)
+    (quality.source_freshness(readings, "snapshot_ts", as_of)
+     .write.mode("overwrite").parquet(done.path("source_freshness")))
+    return done.table(spark, build.REPORT)

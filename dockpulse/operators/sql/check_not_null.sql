@@ -1,0 +1,2 @@
+SELECT station_id, station_code, station_name, n_readings, is_active
+FROM station_dimension WHERE station_name IS NULL

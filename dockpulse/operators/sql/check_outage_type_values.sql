@@ -1,0 +1,3 @@
+SELECT outage_type, count(*)::BIGINT AS n FROM outage_episodes
+WHERE outage_type IS NOT NULL AND outage_type NOT IN ('empty', 'full')
+GROUP BY outage_type

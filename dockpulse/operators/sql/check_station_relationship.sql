@@ -1,0 +1,3 @@
+SELECT station_id, count(*)::BIGINT AS n FROM station_hour_rates
+WHERE station_id IS NOT NULL AND station_id NOT IN (SELECT station_id FROM station_dimension)
+GROUP BY station_id

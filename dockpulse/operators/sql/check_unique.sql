@@ -1,0 +1,8 @@
+SELECT 'raw_station_information' AS table_name, station_id, count(*)::BIGINT AS n
+FROM station_info WHERE station_id IS NOT NULL GROUP BY station_id HAVING count(*) > 1
+UNION ALL
+SELECT 'station', station_id, count(*)::BIGINT FROM station_staging
+WHERE station_id IS NOT NULL GROUP BY station_id HAVING count(*) > 1
+UNION ALL
+SELECT 'dim_station', station_id, count(*)::BIGINT FROM station_dimension
+WHERE station_id IS NOT NULL GROUP BY station_id HAVING count(*) > 1

@@ -1,0 +1,2 @@
+SELECT station_id, hour_ts, count(*)::BIGINT AS n
+FROM station_hour_rates GROUP BY station_id, hour_ts HAVING count(*) > 1

@@ -1,0 +1,14 @@
+SELECT 'status' AS table_name, 'bikes' AS column_name, bikes::DOUBLE AS value, count(*)::BIGINT AS n
+FROM status_states WHERE bikes < 0 GROUP BY bikes
+UNION ALL
+SELECT 'fct_station_hour', 'outage_pct', outage_pct, count(*) FROM station_hour_rates
+WHERE outage_pct < 0 OR outage_pct > 100 GROUP BY outage_pct
+UNION ALL
+SELECT 'fct_station_hour', 'empty_pct', empty_pct, count(*) FROM station_hour_rates
+WHERE empty_pct < 0 OR empty_pct > 100 GROUP BY empty_pct
+UNION ALL
+SELECT 'fct_station_hour', 'full_pct', full_pct, count(*) FROM station_hour_rates
+WHERE full_pct < 0 OR full_pct > 100 GROUP BY full_pct
+UNION ALL
+SELECT 'fct_outage_episode', 'duration_min', duration_min, count(*) FROM outage_episodes
+WHERE duration_min < 0 GROUP BY duration_min

@@ -1,0 +1,5 @@
+SELECT station_id, coalesce(h, 0)::BIGINT AS hour_outage, coalesce(e, 0)::BIGINT AS episode_readings,
+       coalesce(h, 0) = coalesce(e, 0) AS matches
+FROM (SELECT station_id, sum(n_outage) AS h FROM station_hour_rates GROUP BY station_id)
+FULL OUTER JOIN (SELECT station_id, sum(n_readings) AS e FROM outage_episodes GROUP BY station_id)
+USING (station_id)

@@ -1,0 +1,55 @@
+SELECT table_name, check_name, column_name, n_failures::BIGINT AS n_failures, n_failures = 0 AS passed
+FROM (
+    SELECT 'raw_station_status' AS table_name, 'not_null' AS check_name, 'snapshot_ts' AS column_name,
+           (SELECT count(*) FROM stored_readings WHERE snapshot_ts IS NULL) AS n_failures
+    UNION ALL SELECT 'raw_station_status', 'not_null', 'station_id',
+           (SELECT count(*) FROM stored_readings WHERE station_id IS NULL)
+    UNION ALL SELECT 'raw_station_information', 'not_null', 'station_id',
+           (SELECT count(*) FROM station_info WHERE station_id IS NULL)
+    UNION ALL SELECT 'status', 'not_null', 'snapshot_ts',
+           (SELECT count(*) FROM status_states WHERE snapshot_ts IS NULL)
+    UNION ALL SELECT 'status', 'not_null', 'station_id',
+           (SELECT count(*) FROM status_states WHERE station_id IS NULL)
+    UNION ALL SELECT 'station', 'not_null', 'station_id',
+           (SELECT count(*) FROM station_staging WHERE station_id IS NULL)
+    UNION ALL SELECT 'station', 'not_null', 'station_name',
+           (SELECT count(*) FROM station_staging WHERE station_name IS NULL)
+    UNION ALL SELECT 'dim_station', 'not_null', 'station_id',
+           (SELECT count(*) FROM station_dimension WHERE station_id IS NULL)
+    UNION ALL SELECT 'dim_station', 'not_null', 'station_name',
+           (SELECT count(*) FROM station_dimension WHERE station_name IS NULL)
+    UNION ALL SELECT 'fct_station_hour', 'not_null', 'station_id',
+           (SELECT count(*) FROM station_hour_rates WHERE station_id IS NULL)
+    UNION ALL SELECT 'fct_station_hour', 'not_null', 'hour_ts',
+           (SELECT count(*) FROM station_hour_rates WHERE hour_ts IS NULL)
+    UNION ALL SELECT 'fct_outage_episode', 'not_null', 'station_id',
+           (SELECT count(*) FROM outage_episodes WHERE station_id IS NULL)
+    UNION ALL SELECT 'raw_station_information', 'unique', 'station_id',
+           (SELECT count(*) FROM (SELECT station_id FROM station_info WHERE station_id IS NOT NULL
+                                  GROUP BY station_id HAVING count(*) > 1))
+    UNION ALL SELECT 'station', 'unique', 'station_id',
+           (SELECT count(*) FROM (SELECT station_id FROM station_staging WHERE station_id IS NOT NULL
+                                  GROUP BY station_id HAVING count(*) > 1))
+    UNION ALL SELECT 'dim_station', 'unique', 'station_id',
+           (SELECT count(*) FROM (SELECT station_id FROM station_dimension WHERE station_id IS NOT NULL
+                                  GROUP BY station_id HAVING count(*) > 1))
+    UNION ALL SELECT 'fct_station_hour', 'unique_combination', 'station_id,hour_ts',
+           (SELECT count(*) FROM (SELECT station_id, hour_ts FROM station_hour_rates
+                                  GROUP BY station_id, hour_ts HAVING count(*) > 1))
+    UNION ALL SELECT 'fct_station_hour', 'relationship', 'station_id',
+           (SELECT count(*) FROM station_hour_rates WHERE station_id IS NOT NULL
+              AND station_id NOT IN (SELECT station_id FROM station_dimension))
+    UNION ALL SELECT 'status', 'accepted_range', 'bikes',
+           (SELECT count(*) FROM status_states WHERE bikes < 0)
+    UNION ALL SELECT 'fct_station_hour', 'accepted_range', 'outage_pct',
+           (SELECT count(*) FROM station_hour_rates WHERE outage_pct < 0 OR outage_pct > 100)
+    UNION ALL SELECT 'fct_station_hour', 'accepted_range', 'empty_pct',
+           (SELECT count(*) FROM station_hour_rates WHERE empty_pct < 0 OR empty_pct > 100)
+    UNION ALL SELECT 'fct_station_hour', 'accepted_range', 'full_pct',
+           (SELECT count(*) FROM station_hour_rates WHERE full_pct < 0 OR full_pct > 100)
+    UNION ALL SELECT 'fct_outage_episode', 'accepted_range', 'duration_min',
+           (SELECT count(*) FROM outage_episodes WHERE duration_min < 0)
+    UNION ALL SELECT 'fct_outage_episode', 'accepted_values', 'outage_type',
+           (SELECT count(DISTINCT outage_type) FROM outage_episodes
+             WHERE outage_type IS NOT NULL AND outage_type NOT IN ('empty', 'full'))
+)

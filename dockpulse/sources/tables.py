@@ -132,12 +132,21 @@ def readings_dir(root: str) -> str:
     return f"{root.rstrip('/')}/raw_station_status"
 
 
-def read_readings(spark: SparkSession, root: str) -> DataFrame:
-    """The stored readings table under a warehouse root (empty when absent)."""
+def read_readings(spark: SparkSession, root: str, with_date: bool = False) -> DataFrame:
+    """The stored readings table under a warehouse root (empty when absent).
+
+    ``with_date`` keeps the ``snapshot_date`` partition column, so joins and
+    filters on it prune files.
+    """
     path = readings_dir(root)
     if not path_exists(spark, path):
-        return empty_frame(spark, schemas.READINGS)
-    return conform(spark.read.parquet(path), schemas.READINGS)
+        empty = empty_frame(spark, schemas.READINGS)
+        return empty.withColumn(SNAPSHOT_DATE, utc_date("snapshot_ts")) if with_date else empty
+    table = spark.read.parquet(path)
+    cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.READINGS.fields]
+    if with_date:
+        cols.append(F.col(SNAPSHOT_DATE))
+    return table.select(*cols)
 
 
 def append_readings(rows: DataFrame, root: str) -> None:
