@@ -19,7 +19,8 @@ from dockpulse import DEFAULT_START
 from dockpulse.operators import diagnostics, episodes, marts, quality, reports, staging
 from dockpulse.plans import build, ingest
 from dockpulse.sources import feed
-from dockpulse.sources.tables import new_run_dir, read_input, read_readings
+from dockpulse.sources.tables import new_run_dir, read_input, read_readings, table_path
+from dockpulse.streaming import collect, marts as stream_marts
 
 
 @dataclass
@@ -347,3 +348,64 @@ def landing_to_marts(spark, root, as_of=None):
     (quality.source_freshness(readings, "snapshot_ts", as_of)
      .write.mode("overwrite").parquet(done.path("source_freshness")))
     return done.table(spark, build.REPORT)
+
+
+# ---------------------------------------------------------------- streams
+
+
+def _stream_path(root: str, name: str) -> str:
+    """A glob matching exactly the input table ``name``.
+
+    The file stream source watches folders or globs; a table stored as one
+    file is neither, so its last character is written as a one-letter class.
+    """
+    path = table_path(root, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
+def _stream_run(spark, root, name: str, status: bool = True, information: bool = True) -> str:
+    m = model(spark, root)
+    warehouse = new_run_dir(spark, name)
+    ingest.seed_tables(warehouse, readings=m.readings, stations=m.station_info)
+    collect.ingest_stream(
+        spark,
+        _stream_path(root, "status_payloads") if status else None,
+        _stream_path(root, "info_payloads") if information else None,
+        warehouse, f"{warehouse}/_checkpoints")
+    return warehouse
+
+
+def stream_ingest_feed(spark, root):
+    """Readings table after both landed feeds have been streamed through collection."""
+    return read_readings(spark, _stream_run(spark, root, "stream_ingest_feed"))
+
+
+def stream_quarantine_payloads(spark, root):
+    return ingest.read_quarantine(spark, _stream_run(spark, root, "stream_quarantine_payloads"))
+
+
+def stream_ingest_receipts(spark, root):
+    warehouse = _stream_run(spark, root, "stream_ingest_receipts", information=False)
+    return collect.current_receipts(spark, warehouse)
+
+
+def _mart_stream(spark, root, name: str, mart: str):
+    warehouse = new_run_dir(spark, name)
+    return stream_marts.stream_mart(spark, _stream_path(root, "status_rows"),
+                                    model(spark, root).station_info, warehouse,
+                                    f"{warehouse}/_checkpoints/{mart}", mart)
+
+
+def stream_station_hour_rates(spark, root):
+    return _mart_stream(spark, root, "stream_station_hour_rates", stream_marts.HOURLY)
+
+
+def stream_outage_episodes(spark, root):
+    return _mart_stream(spark, root, "stream_outage_episodes", stream_marts.EPISODES)
+
+
+def stream_source_freshness(spark, root, as_of=None):
+    model(spark, root)
+    warehouse = new_run_dir(spark, "stream_source_freshness")
+    return stream_marts.stream_source_freshness(spark, _stream_path(root, "status_rows"), warehouse,
+                                                f"{warehouse}/_checkpoints/freshness", as_of)
