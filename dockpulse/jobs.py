@@ -16,8 +16,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from dockpulse import DEFAULT_START
-from dockpulse.operators import diagnostics, episodes, marts, quality, reports, staging
-from dockpulse.plans import build, ingest
+from dockpulse.operators import approx, diagnostics, episodes, marts, quality, reports, staging
+from dockpulse.plans import build, ingest, report_job
 from dockpulse.sources import feed
 from dockpulse.sources.tables import new_run_dir, read_input, read_readings, table_path
 from dockpulse.streaming import collect, marts as stream_marts
@@ -409,3 +409,23 @@ def stream_source_freshness(spark, root, as_of=None):
     warehouse = new_run_dir(spark, "stream_source_freshness")
     return stream_marts.stream_source_freshness(spark, _stream_path(root, "status_rows"), warehouse,
                                                 f"{warehouse}/_checkpoints/freshness", as_of)
+
+
+# ---------------------------------------------------------------- approximate and report job
+
+
+def approx_episode_duration_median(spark, root, start=DEFAULT_START):
+    return approx.approx_episode_duration_median(model(spark, root).episodes, start)
+
+
+def approx_published_states(spark, root, start=DEFAULT_START):
+    return approx.approx_published_states(model(spark, root).states, start)
+
+
+def approx_station_hour_states(spark, root):
+    return approx.approx_station_hour_states(model(spark, root).in_scope)
+
+
+def exploration_reports(spark, root, start=DEFAULT_START):
+    m = model(spark, root)
+    return report_job.exploration_reports(m.readings, m.states, m.hourly, m.dim, m.episodes, start)

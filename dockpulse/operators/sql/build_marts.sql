@@ -1,0 +1,5 @@
+SELECT 'dim_station' AS table_name, (SELECT count(*) FROM station_dimension)::BIGINT AS n_rows
+UNION ALL
+SELECT 'fct_station_hour', (SELECT count(*) FROM station_hour_rates)::BIGINT
+UNION ALL
+SELECT 'fct_outage_episode', (SELECT count(*) FROM outage_episodes)::BIGINT
