@@ -19,7 +19,7 @@ from dockpulse import DEFAULT_START
 from dockpulse.operators import approx, diagnostics, episodes, marts, quality, reports, staging
 from dockpulse.plans import build, ingest, report_job
 from dockpulse.sources import feed
-from dockpulse.sources.tables import new_run_dir, read_input, read_readings, table_path
+from dockpulse.sources.tables import append_readings, new_run_dir, read_input, read_readings, table_path
 from dockpulse.streaming import collect, marts as stream_marts
 
 
@@ -50,9 +50,23 @@ class Model:
     def readings(self) -> DataFrame:
         return staging.stored_readings(self.status_rows)
 
+    @cached_property
+    def run_dir(self) -> str:
+        return new_run_dir(self.spark, "model")
+
+    @cached_property
+    def keyed(self) -> DataFrame:
+        """The keyed readings, written once and read back.
+
+        Every mart reads them at least twice (station activity, then the gated
+        facts); writing them once spares a de-duplicating shuffle per read.
+        """
+        append_readings(self.readings, self.run_dir)
+        return read_readings(self.spark, self.run_dir)
+
     @cached_property
     def states(self) -> DataFrame:
-        return staging.status_states(self.readings)
+        return staging.status_states(self.keyed)
 
     @cached_property
     def stations(self) -> DataFrame:
@@ -64,7 +78,10 @@ class Model:
 
     @cached_property
     def dim(self) -> DataFrame:
-        return marts.station_dimension(self.stations, self.activity)
+        """The station dimension, written once and read back for every use."""
+        path = f"{self.run_dir}/dim_station"
+        marts.station_dimension(self.stations, self.activity).write.parquet(path)
+        return self.spark.read.parquet(path)
 
     @cached_property
     def in_scope(self) -> DataFrame:
@@ -76,7 +93,7 @@ class Model:
 
     @cached_property
     def markers(self) -> DataFrame:
-        return episodes.episode_markers(self.in_scope, keep=("is_full",))
+        return episodes.episode_markers(self.in_scope, with_full=True)
 
     @cached_property
     def episodes(self) -> DataFrame:
@@ -85,7 +102,7 @@ class Model:
     def logical_tables(self) -> dict[str, DataFrame]:
         """The model's tables under the names its data checks use."""
         return {
-            quality.RAW_STATUS: self.readings,
+            quality.RAW_STATUS: self.keyed,
             quality.RAW_INFORMATION: self.station_info,
             quality.STATUS: self.states,
             quality.STATION: self.stations,

@@ -42,23 +42,34 @@ BUCKET_HOURS = 24
 
 
 def _neighbours(readings: DataFrame, max_gap_min: int, bucket_hours: int,
-                keep: tuple[str, ...] = ()) -> DataFrame:
-    """Per reading: previous time and outage flag, next time, start marker, episode number."""
+                with_full: bool = False) -> DataFrame:
+    """Per reading: previous time and outage flag, next time, start marker, episode number.
+
+    The reading's class travels as one small int (0 healthy, 1 empty, 2 full),
+    so the local windows and the bucket summary read exactly the same columns
+    and Spark reuses one shuffle for both.
+    """
     gap = F.lit(max_gap_min * MICROS_PER_MINUTE)
-    base = readings.select("station_id", "snapshot_ts", "is_outage", *keep).withColumn(
+    state = F.when(F.col("is_outage"), 1).otherwise(0)
+    if with_full:
+        state = F.when(F.col("is_full"), 2).otherwise(state)
+    base = readings.select("station_id", "snapshot_ts", state.alias("_state")).withColumn(
         "_bucket", time_bucket("snapshot_ts", bucket_hours))
+    # Stated up front, so the join below infers no extra filter on one branch only.
+    base = base.where(F.col("station_id").isNotNull() & F.col("_bucket").isNotNull())
+    out = F.col("_state") > 0
 
     local_w = Window.partitionBy("station_id", "_bucket").orderBy("snapshot_ts")
     local = base.withColumns({
         "_lp_ts": F.lag("snapshot_ts").over(local_w),
-        "_lp_out": F.lag("is_outage").over(local_w),
+        "_lp_state": F.lag("_state").over(local_w),
         "_ln_ts": F.lead("snapshot_ts").over(local_w),
     })
     # A start decided inside the bucket (the bucket's first row is settled later).
     local = local.withColumn(
         "_inner_start",
-        F.when(F.col("_lp_ts").isNotNull() & F.col("is_outage")
-               & (~F.col("_lp_out") | (micros_between("_lp_ts", "snapshot_ts") > gap)), 1)
+        F.when(F.col("_lp_ts").isNotNull() & out
+               & ((F.col("_lp_state") == 0) | (micros_between("_lp_ts", "snapshot_ts") > gap)), 1)
         .otherwise(0))
     local = local.withColumn(
         "_inner_run",
@@ -66,42 +77,45 @@ def _neighbours(readings: DataFrame, max_gap_min: int, bucket_hours: int,
 
     summary = local.groupBy("station_id", "_bucket").agg(
         F.min("snapshot_ts").alias("_first_ts"),
-        F.min_by("is_outage", "snapshot_ts").alias("_first_out"),
+        F.min_by("_state", "snapshot_ts").alias("_first_state"),
         F.max("snapshot_ts").alias("_last_ts"),
-        F.max_by("is_outage", "snapshot_ts").alias("_last_out"),
+        F.max_by("_state", "snapshot_ts").alias("_last_state"),
         F.sum("_inner_start").alias("_inner_starts"),
     )
     station_w = Window.partitionBy("station_id").orderBy("_bucket")
     edges = summary.withColumns({
         "_prev_last_ts": F.lag("_last_ts").over(station_w),
-        "_prev_last_out": F.lag("_last_out").over(station_w),
+        "_prev_last_state": F.lag("_last_state").over(station_w),
         "_next_first_ts": F.lead("_first_ts").over(station_w),
     })
     edges = edges.withColumn(
         "_first_start",
-        F.when(F.col("_first_out") & (F.col("_prev_last_ts").isNull() | ~F.col("_prev_last_out")
-               | (micros_between("_prev_last_ts", "_first_ts") > gap)), 1).otherwise(0))
+        F.when((F.col("_first_state") > 0)
+               & (F.col("_prev_last_ts").isNull() | (F.col("_prev_last_state") == 0)
+                  | (micros_between("_prev_last_ts", "_first_ts") > gap)), 1).otherwise(0))
     edges = edges.withColumn(
         "_starts_before",
         F.coalesce(F.sum(F.col("_first_start") + F.col("_inner_starts")).over(
             station_w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    edges = edges.select("station_id", "_bucket", "_prev_last_ts", "_prev_last_out",
+    edges = edges.select("station_id", "_bucket", "_prev_last_ts", "_prev_last_state",
                          "_next_first_ts", "_first_start", "_starts_before")
 
     joined = local.join(edges, ["station_id", "_bucket"])
     first_in_bucket = F.col("_lp_ts").isNull()
+    prev_state = F.when(first_in_bucket, F.col("_prev_last_state")).otherwise(F.col("_lp_state"))
+    extra = [(F.col("_state") == 2).alias("is_full")] if with_full else []
     return joined.select(
         "station_id",
         "snapshot_ts",
-        "is_outage",
+        out.alias("is_outage"),
         F.when(first_in_bucket, F.col("_prev_last_ts")).otherwise(F.col("_lp_ts")).alias("prev_ts"),
-        F.when(first_in_bucket, F.col("_prev_last_out")).otherwise(F.col("_lp_out")).alias("prev_is_outage"),
+        (prev_state > 0).alias("prev_is_outage"),
         F.coalesce(F.col("_ln_ts"), F.col("_next_first_ts")).alias("next_ts"),
         F.when(first_in_bucket, F.col("_first_start")).otherwise(F.col("_inner_start"))
          .cast("int").alias("episode_start"),
         (F.col("_starts_before") + F.col("_first_start") + F.col("_inner_run"))
         .cast("long").alias("episode_no"),
-        *keep,
+        *extra,
     )
 
 
@@ -120,13 +134,13 @@ def reading_neighbours(readings: DataFrame, bucket_hours: int = BUCKET_HOURS) ->
 
 def episode_markers(readings: DataFrame, max_gap_min: int = MAX_GAP_MIN,
                     nominal_min: int = NOMINAL_MIN, bucket_hours: int = BUCKET_HOURS,
-                    keep: tuple[str, ...] = ()) -> DataFrame:
+                    with_full: bool = False) -> DataFrame:
     """Per in-scope reading: neighbours, start marker, row end and episode number.
 
-    ``keep`` names extra reading columns to carry along (``outage_episodes``
-    needs ``is_full``).
+    ``with_full`` also returns the reading's ``is_full`` (``outage_episodes``
+    needs it to type the episode).
     """
-    n = _neighbours(readings, max_gap_min, bucket_hours, keep)
+    n = _neighbours(readings, max_gap_min, bucket_hours, with_full)
     near_next = F.col("next_ts").isNotNull() & (
         micros_between("snapshot_ts", "next_ts") <= F.lit(max_gap_min * MICROS_PER_MINUTE))
     return n.select(
@@ -135,14 +149,14 @@ def episode_markers(readings: DataFrame, max_gap_min: int = MAX_GAP_MIN,
         F.when(near_next, F.col("next_ts")).otherwise(plus_minutes("snapshot_ts", nominal_min))
          .alias("row_end"),
         "episode_no",
-        *keep,
+        *(["is_full"] if with_full else []),
     )
 
 
 def outage_episodes(markers: DataFrame) -> DataFrame:
     """The episode fact: one row per station and episode number.
 
-    ``markers`` is :func:`episode_markers` output that kept ``is_full``. A flip
+    ``markers`` is :func:`episode_markers` output with ``is_full``. A flip
     between empty and full does not split an episode; a mixed episode is
     ``full``. Durations are minutes rounded exactly, half up, to 1 place. The
     grouping combines map-side, so a long episode never gathers in one task.
@@ -169,4 +183,4 @@ def episodes_from_readings(readings: DataFrame, max_gap_min: int = MAX_GAP_MIN,
                            bucket_hours: int = BUCKET_HOURS) -> DataFrame:
     """The episode fact straight from in-scope readings."""
     return outage_episodes(episode_markers(readings, max_gap_min, nominal_min, bucket_hours,
-                                           keep=("is_full",)))
+                                           with_full=True))
