@@ -71,6 +71,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file."""
+    fs, hpath = _fs(spark, path)
+    fs.create(hpath, True).close()
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):

@@ -1,12 +1,18 @@
 """Marts kept current while landed station rows arrive as a stream.
 
 The landed rows are appended to a log (partitioned by snapshot date, one copy
-of each ``(batch_id, pos)``), and after each micro-batch the requested mart is
-rebuilt from the keyed readings of the whole log. A full rebuild is what the
-rules require: first-write-wins is decided by landing order over all copies
-of a key, one new reading can make a station active and bring its whole past
-into the facts, and a late reading can merge, split or renumber episodes
-that were already published. No watermark is used, so no late row is dropped.
+of each ``(batch_id, pos)``). No watermark is used, so no late row is dropped.
+
+The hourly fact is refreshed incrementally. Its rows for one UTC date depend
+only on that date's readings and on which stations are active, so a
+micro-batch rewrites just the dates it touches (dynamic partition overwrite),
+using a per-station activity table that is merged with the batch's new keys.
+It falls back to a full rebuild when the rules make history move: a station
+whose activity flips brings its whole past in or out of the fact, and a copy
+of a stored key that arrived earlier than the stored one replaces it.
+
+The episode fact is rebuilt from the whole log after each micro-batch: a late
+reading can merge, split or renumber episodes of all later history.
 
 The freshness of the source is a plain streaming aggregate: the running
 maximum of ``snapshot_ts``, kept in the query's state, which a late file with
@@ -15,13 +21,24 @@ old snapshots can never lower.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
 
 from dockpulse.functions.timecols import utc_date
 from dockpulse.operators import episodes, marts, quality, staging
 from dockpulse.sources import schemas
-from dockpulse.sources.tables import SNAPSHOT_DATE, conform, path_exists
+from dockpulse.sources.tables import (
+    SNAPSHOT_DATE,
+    conform,
+    list_children,
+    path_exists,
+    read_versioned,
+    touch,
+    write_new_version,
+)
 
 HOURLY = "fct_station_hour"
 EPISODES = "fct_outage_episode"
@@ -50,8 +67,19 @@ def read_log(spark: SparkSession, warehouse: str) -> DataFrame:
     return conform(spark.read.parquet(path), schemas.LANDED_READINGS)
 
 
-def append_landed(batch: DataFrame, warehouse: str) -> None:
-    """Append the batch's rows that the log does not hold yet (a replay adds nothing)."""
+def batches_dir(warehouse: str) -> str:
+    return f"{warehouse.rstrip('/')}/_batches"
+
+
+REFRESHED = "_REFRESHED"
+
+
+def append_landed(batch: DataFrame, warehouse: str) -> DataFrame:
+    """Append the batch's rows that the log does not hold yet (a replay adds nothing).
+
+    The appended rows are first written to a staging folder of the batch, which
+    stays pending until a refresh has taken it into account.
+    """
     spark = batch.sparkSession
     rows = (conform(batch, schemas.LANDED_READINGS)
             .withColumn(SNAPSHOT_DATE, utc_date("snapshot_ts"))
@@ -61,7 +89,11 @@ def append_landed(batch: DataFrame, warehouse: str) -> None:
         logged = spark.read.parquet(path).select(*COPY_KEY)
         known = logged.join(rows.select(*COPY_KEY), COPY_KEY, "left_semi")
         rows = rows.join(known, COPY_KEY, "left_anti")
-    rows.repartition(SNAPSHOT_DATE).write.mode("append").partitionBy(SNAPSHOT_DATE).parquet(path)
+    staged = f"{batches_dir(warehouse)}/{uuid.uuid4().hex[:12]}"
+    rows.write.parquet(staged)
+    new = spark.read.parquet(staged)
+    new.repartition(SNAPSHOT_DATE).write.mode("append").partitionBy(SNAPSHOT_DATE).parquet(path)
+    return new
 
 
 def _in_scope(spark: SparkSession, warehouse: str, stations: DataFrame) -> DataFrame:
@@ -81,6 +113,90 @@ def refresh(spark: SparkSession, warehouse: str, stations: DataFrame, name: str)
     out.write.mode("overwrite").parquet(mart_dir(warehouse, name))
 
 
+ACTIVITY = StructType([
+    StructField("station_id", StringType()),
+    StructField("n_readings", LongType()),
+    StructField("max_bikes", IntegerType()),
+    StructField("max_docks", IntegerType()),
+])
+HOUR_DATE = "hour_date"
+
+
+def activity_dir(warehouse: str) -> str:
+    return f"{warehouse.rstrip('/')}/station_activity"
+
+
+def _hourly_for(states: DataFrame, dim: DataFrame) -> DataFrame:
+    hourly = marts.station_hour_rates(marts.in_scope_readings(states, dim))
+    return hourly.withColumn(HOUR_DATE, utc_date("hour_ts"))
+
+
+def _write_hourly(hourly: DataFrame, warehouse: str, dynamic: bool) -> None:
+    writer = hourly.repartition(HOUR_DATE).write.mode("overwrite").partitionBy(HOUR_DATE)
+    if dynamic:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(mart_dir(warehouse, HOURLY))
+
+
+def _full_hourly(spark: SparkSession, warehouse: str, stations: DataFrame) -> None:
+    states = staging.status_states(staging.stored_readings(read_log(spark, warehouse)))
+    activity = marts.station_activity(states)
+    write_new_version(conform(activity, ACTIVITY), activity_dir(warehouse))
+    dim = marts.station_dimension(staging.station_staging(stations),
+                                  read_versioned(spark, activity_dir(warehouse), ACTIVITY))
+    _write_hourly(_hourly_for(states, dim), warehouse, dynamic=False)
+
+
+def refresh_hourly(spark: SparkSession, warehouse: str, stations: DataFrame, new: DataFrame) -> str:
+    """Bring the hourly fact up to date after ``new`` rows joined the log.
+
+    Rewrites the dates the new rows touch and, for stations that just became
+    active, every date holding their readings. Returns ``"full"`` or
+    ``"dates"``: which refresh ran.
+    """
+    old_activity = read_versioned(spark, activity_dir(warehouse), ACTIVITY)
+    if not path_exists(spark, mart_dir(warehouse, HOURLY)) or old_activity.isEmpty():
+        _full_hourly(spark, warehouse, stations)
+        return "full"
+    dates = new.select(SNAPSHOT_DATE).distinct()
+    log = read_log(spark, warehouse).withColumn(SNAPSHOT_DATE, utc_date("snapshot_ts"))
+    touched = log.join(dates, SNAPSHOT_DATE, "left_semi")
+    key = ["snapshot_ts", "station_id"]
+    arrival = F.struct("landed_at", "batch_id", "pos")
+    new_ids = new.select(*key, "batch_id", "pos")
+    before = touched.join(new_ids, ["snapshot_ts", "station_id", "batch_id", "pos"], "left_anti")
+    first_before = before.groupBy(*key).agg(F.min(arrival).alias("_first"))
+    first_new = new.groupBy(*key).agg(F.min(arrival).alias("_new"))
+    matched = first_new.join(first_before, key, "left")
+    replaced = matched.where(F.col("_first").isNotNull() & (F.col("_new") < F.col("_first"))).limit(1)
+    if not replaced.isEmpty():
+        _full_hourly(spark, warehouse, stations)
+        return "full"
+    # Only new keys change the activity: merge their installed readings in.
+    fresh = staging.status_states(staging.stored_readings(new.join(
+        matched.where(F.col("_first").isNull()).select(*key), key, "left_semi").drop(SNAPSHOT_DATE)))
+    merged = (old_activity.unionByName(conform(marts.station_activity(fresh), ACTIVITY))
+              .groupBy("station_id")
+              .agg(F.sum("n_readings").cast("long").alias("n_readings"),
+                   F.max("max_bikes").alias("max_bikes"), F.max("max_docks").alias("max_docks")))
+    def is_active(t: str):
+        return F.coalesce((F.col(f"{t}.max_bikes") > 0) & (F.col(f"{t}.max_docks") > 0), F.lit(False))
+
+    # Activity only grows while no stored key is replaced, so a flip is a station
+    # becoming active: its earlier readings enter the fact, on whatever dates they lie.
+    flipped = (merged.alias("m").join(old_activity.alias("o"), "station_id", "left")
+               .where(is_active("m") & ~is_active("o")).select("station_id"))
+    past = log.join(flipped, "station_id", "left_semi").select(SNAPSHOT_DATE)
+    affected = dates.unionByName(past).distinct()
+    write_new_version(merged, activity_dir(warehouse))
+    dim = marts.station_dimension(staging.station_staging(stations),
+                                  read_versioned(spark, activity_dir(warehouse), ACTIVITY))
+    window = log.join(affected, SNAPSHOT_DATE, "left_semi").drop(SNAPSHOT_DATE)
+    states = staging.status_states(staging.stored_readings(window))
+    _write_hourly(_hourly_for(states, dim), warehouse, dynamic=True)
+    return "dates"
+
+
 def _run(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append") -> None:
     q = (stream.writeStream.option("checkpointLocation", checkpoint)
          .outputMode(output_mode).foreachBatch(handler)
@@ -89,14 +205,33 @@ def _run(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append
 
 
 def stream_mart(spark: SparkSession, rows_path: str, stations: DataFrame, warehouse: str,
-                checkpoint: str, name: str) -> DataFrame:
+                checkpoint: str, name: str, max_files_per_trigger: int = 100) -> DataFrame:
     """Keep mart ``name`` (hourly or episode fact) current over the landed-row stream."""
     def handler(batch: DataFrame, _epoch: int) -> None:
+        session = batch.sparkSession
         append_landed(batch, warehouse)
-        refresh(batch.sparkSession, warehouse, stations, name)
+        # Every staged batch not yet refreshed, including one left by a failed attempt.
+        pending = [f"{batches_dir(warehouse)}/{b}" for b in list_children(session, batches_dir(warehouse))
+                   if not path_exists(session, f"{batches_dir(warehouse)}/{b}/{REFRESHED}")]
+        if name == HOURLY:
+            new = session.read.schema(_staged_schema()).parquet(*pending)
+            refresh_hourly(session, warehouse, stations, new)
+        else:
+            refresh(session, warehouse, stations, name)
+        for b in pending:
+            touch(session, f"{b}/{REFRESHED}")
+
+    _run(landed_rows_stream(spark, rows_path, max_files_per_trigger), handler, checkpoint)
+    return read_mart(spark, warehouse, name)
+
+
+def _staged_schema() -> StructType:
+    return StructType(schemas.LANDED_READINGS.fields + [StructField(SNAPSHOT_DATE, DateType())])
+
 
-    _run(landed_rows_stream(spark, rows_path), handler, checkpoint)
-    return spark.read.parquet(mart_dir(warehouse, name))
+def read_mart(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
+    out = spark.read.parquet(mart_dir(warehouse, name))
+    return out.drop(HOUR_DATE) if HOUR_DATE in out.columns else out
 
 
 def stream_source_freshness(spark: SparkSession, rows_path: str, warehouse: str, checkpoint: str,
