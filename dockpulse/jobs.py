@@ -446,3 +446,19 @@ def approx_station_hour_states(spark, root):
 def exploration_reports(spark, root, start=DEFAULT_START):
     m = model(spark, root)
     return report_job.exploration_reports(m.readings, m.states, m.hourly, m.dim, m.episodes, start)
+
+
+# ---------------------------------------------------------------- added domain queries
+
+
+def collection_gaps(spark, root, start=DEFAULT_START):
+    return diagnostics.collection_gaps(model(spark, root).readings, start)
+
+
+def station_capacity_drift(spark, root, start=DEFAULT_START):
+    m = model(spark, root)
+    return diagnostics.station_capacity_drift(m.states, m.station_info, start)
+
+
+def recurring_outage_hours(spark, root, start=DEFAULT_START):
+    return reports.recurring_outage_hours(model(spark, root).hourly, start)

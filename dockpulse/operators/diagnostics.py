@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dockpulse.functions.rounding import micros_to_minutes, percent
 from dockpulse.functions.timecols import MICROS_PER_SECOND, micros_between
+from dockpulse.operators.episodes import MAX_GAP_MIN, episode_markers
+from dockpulse.operators.reports import since
 from dockpulse.sources import schemas
 
 
@@ -88,3 +91,40 @@ def episode_hour_reconciliation(hourly: DataFrame, episodes: DataFrame) -> DataF
         F.sum("hour_outage").cast("long").alias("hour_outage"),
         F.sum("episode_readings").cast("long").alias("episode_readings"))
     return both.withColumn("matches", F.col("hour_outage") == F.col("episode_readings"))
+
+
+def collection_gaps(readings: DataFrame, start, max_gap_min: int = MAX_GAP_MIN) -> DataFrame:
+    """Holes in the collection since ``start``: consecutive snapshots more than ``max_gap_min`` apart.
+
+    These are the breaks between collection bursts, where episodes are cut and a
+    stalled collector shows. ``gap_min`` is rounded exactly, half up, to 1 place.
+    """
+    snaps = (since(readings, "snapshot_ts", start).select("snapshot_ts").distinct()
+             .select(F.lit("network").alias("station_id"), "snapshot_ts",
+                     F.lit(True).alias("is_outage")))
+    marks = episode_markers(snaps, max_gap_min=max_gap_min)
+    return (marks.where((F.col("episode_start") == 1) & F.col("prev_ts").isNotNull())
+            .select(F.col("prev_ts").alias("gap_start"), F.col("snapshot_ts").alias("gap_end"),
+                    micros_to_minutes(micros_between("prev_ts", "snapshot_ts"), 1).alias("gap_min")))
+
+
+def station_capacity_drift(states: DataFrame, stations: DataFrame, start) -> DataFrame:
+    """Per station with a declared capacity: installed readings whose bikes + docks differ from it.
+
+    Fewer active slots than the capacity points at docks out of order; more
+    points at a stale station table. One row per station with at least one
+    installed reading since ``start``.
+    """
+    declared = stations.where(F.col("capacity").isNotNull()).select("station_id", "capacity")
+    agg = (since(states, "snapshot_ts", start).where(F.col("installed"))
+           .join(declared, "station_id")
+           .groupBy("station_id", "capacity")
+           .agg(F.count(F.lit(1)).alias("n_readings"),
+                F.count_if(F.col("active_slots") < F.col("capacity")).alias("n_below"),
+                F.count_if(F.col("active_slots") > F.col("capacity")).alias("n_above"),
+                F.max("active_slots").alias("max_active_slots")))
+    return agg.select(
+        "station_id", F.col("capacity").cast("int").alias("capacity"),
+        *[F.col(c).cast("long").alias(c) for c in ("n_readings", "n_below", "n_above")],
+        F.col("max_active_slots").cast("int").alias("max_active_slots"),
+        percent("n_below", "n_readings", 2).alias("below_pct"))

@@ -349,3 +349,22 @@ def scope_summary(dim: DataFrame, readings: DataFrame, hourly: DataFrame, episod
     names = ["n_stations", "n_retained", "n_out_of_service", "n_never_stocked",
              "n_station_hours", "n_episodes"]
     return stacked.agg(*[F.coalesce(F.sum(n), zero).cast("long").alias(n) for n in names])
+
+
+def recurring_outage_hours(hourly: DataFrame, start) -> DataFrame:
+    """Per station and UTC hour of day since ``start``: on what share of days it was in outage.
+
+    ``n_days`` counts the dates with a station-hour row at that hour,
+    ``n_outage_days`` those whose hour held at least one outage reading;
+    ``outage_day_pct`` is their ratio in percent, rounded exactly to 1 place.
+    A rebalancing round is best planned for hours that recur day after day.
+    """
+    rows = since(hourly, "hour_ts", start).select(
+        "station_id", utc_hour_of_day("hour_ts").alias("hour_of_day"), "n_outage")
+    agg = (rows.groupBy("station_id", "hour_of_day")
+           .agg(F.count(F.lit(1)).alias("n_days"),
+                F.count_if(F.col("n_outage") > 0).alias("n_outage_days")))
+    return agg.select("station_id", "hour_of_day",
+                      F.col("n_days").cast("long").alias("n_days"),
+                      F.col("n_outage_days").cast("long").alias("n_outage_days"),
+                      percent("n_outage_days", "n_days", 1).alias("outage_day_pct"))

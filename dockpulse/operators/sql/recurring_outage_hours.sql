@@ -1,0 +1,10 @@
+SELECT station_id, hour_of_day, n_days, n_outage_days,
+       ((2 * n_outage_days * 1000 + n_days) // (2 * n_days) / 10)::DOUBLE AS outage_day_pct
+FROM (
+    SELECT station_id, ((epoch_us(hour_ts) // 3600000000) % 24)::INTEGER AS hour_of_day,
+           count(*)::BIGINT AS n_days,
+           count(*) FILTER (WHERE n_outage > 0)::BIGINT AS n_outage_days
+    FROM station_hour_rates, params
+    WHERE hour_ts >= params.since_ts
+    GROUP BY 1, 2
+)

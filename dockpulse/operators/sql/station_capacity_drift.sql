@@ -1,0 +1,11 @@
+SELECT station_id, capacity, n_readings, n_below, n_above, max_active_slots,
+       ((2 * n_below * 10000 + n_readings) // (2 * n_readings) / 100)::DOUBLE AS below_pct
+FROM (
+    SELECT r.station_id, i.capacity, count(*)::BIGINT AS n_readings,
+           count(*) FILTER (WHERE r.active_slots < i.capacity)::BIGINT AS n_below,
+           count(*) FILTER (WHERE r.active_slots > i.capacity)::BIGINT AS n_above,
+           max(r.active_slots) AS max_active_slots
+    FROM status_states r JOIN station_info i USING (station_id), params
+    WHERE r.snapshot_ts >= params.since_ts AND r.installed AND i.capacity IS NOT NULL
+    GROUP BY r.station_id, i.capacity
+)

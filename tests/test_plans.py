@@ -16,7 +16,8 @@ BATCH_QUERIES = [
     "duplicate_key_conflicts", "snapshot_landing_profile", "episode_hour_reconciliation",
     "quality_report", "parse_status_payloads", "parse_information_payloads", "rejected_payloads",
     "append_status_rows", "approx_episode_duration_median", "approx_published_states",
-    "approx_station_hour_states", "exploration_reports",
+    "approx_station_hour_states", "exploration_reports", "collection_gaps",
+    "station_capacity_drift", "recurring_outage_hours",
 ]
 
 
