@@ -41,24 +41,26 @@ NOMINAL_MIN = 5
 BUCKET_HOURS = 24
 
 
-def _neighbours(readings: DataFrame, max_gap_min: int, bucket_hours: int,
-                with_full: bool = False) -> DataFrame:
-    """Per reading: previous time and outage flag, next time, start marker, episode number.
+def bucketed_states(readings: DataFrame, bucket_hours: int = BUCKET_HOURS,
+                    with_full: bool = False) -> DataFrame:
+    """``station_id, snapshot_ts, _state, _bucket`` of in-scope readings.
 
     The reading's class travels as one small int (0 healthy, 1 empty, 2 full),
     so the local windows and the bucket summary read exactly the same columns
-    and Spark reuses one shuffle for both.
+    and Spark can reuse one shuffle for both.
     """
-    gap = F.lit(max_gap_min * MICROS_PER_MINUTE)
     state = F.when(F.col("is_outage"), 1).otherwise(0)
     if with_full:
         state = F.when(F.col("is_full"), 2).otherwise(state)
     base = readings.select("station_id", "snapshot_ts", state.alias("_state")).withColumn(
         "_bucket", time_bucket("snapshot_ts", bucket_hours))
     # Stated up front, so the join below infers no extra filter on one branch only.
-    base = base.where(F.col("station_id").isNotNull() & F.col("_bucket").isNotNull())
-    out = F.col("_state") > 0
+    return base.where(F.col("station_id").isNotNull() & F.col("_bucket").isNotNull())
+
 
+def local_windows(base: DataFrame, max_gap_min: int = MAX_GAP_MIN) -> DataFrame:
+    """Neighbours, start markers and running start counts inside each (station, bucket)."""
+    gap = F.lit(max_gap_min * MICROS_PER_MINUTE)
     local_w = Window.partitionBy("station_id", "_bucket").orderBy("snapshot_ts")
     local = base.withColumns({
         "_lp_ts": F.lag("snapshot_ts").over(local_w),
@@ -68,20 +70,32 @@ def _neighbours(readings: DataFrame, max_gap_min: int, bucket_hours: int,
     # A start decided inside the bucket (the bucket's first row is settled later).
     local = local.withColumn(
         "_inner_start",
-        F.when(F.col("_lp_ts").isNotNull() & out
+        F.when(F.col("_lp_ts").isNotNull() & (F.col("_state") > 0)
                & ((F.col("_lp_state") == 0) | (micros_between("_lp_ts", "snapshot_ts") > gap)), 1)
         .otherwise(0))
-    local = local.withColumn(
+    return local.withColumn(
         "_inner_run",
         F.sum("_inner_start").over(local_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
 
-    summary = local.groupBy("station_id", "_bucket").agg(
+
+def bucket_summary(local: DataFrame) -> DataFrame:
+    """Per (station, bucket): first and last reading, their class, and the starts inside."""
+    return local.groupBy("station_id", "_bucket").agg(
         F.min("snapshot_ts").alias("_first_ts"),
         F.min_by("_state", "snapshot_ts").alias("_first_state"),
         F.max("snapshot_ts").alias("_last_ts"),
         F.max_by("_state", "snapshot_ts").alias("_last_state"),
-        F.sum("_inner_start").alias("_inner_starts"),
+        F.sum("_inner_start").cast("long").alias("_inner_starts"),
     )
+
+
+def bucket_edges(summary: DataFrame, max_gap_min: int = MAX_GAP_MIN) -> DataFrame:
+    """Per (station, bucket): the neighbours across its edges and the starts before it.
+
+    Windowed per station over buckets, a table of stations x buckets, small
+    next to the readings.
+    """
+    gap = F.lit(max_gap_min * MICROS_PER_MINUTE)
     station_w = Window.partitionBy("station_id").orderBy("_bucket")
     edges = summary.withColumns({
         "_prev_last_ts": F.lag("_last_ts").over(station_w),
@@ -97,9 +111,12 @@ def _neighbours(readings: DataFrame, max_gap_min: int, bucket_hours: int,
         "_starts_before",
         F.coalesce(F.sum(F.col("_first_start") + F.col("_inner_starts")).over(
             station_w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    edges = edges.select("station_id", "_bucket", "_prev_last_ts", "_prev_last_state",
-                         "_next_first_ts", "_first_start", "_starts_before")
+    return edges.select("station_id", "_bucket", "_prev_last_ts", "_prev_last_state",
+                        "_next_first_ts", "_first_start", "_starts_before")
 
+
+def assemble(local: DataFrame, edges: DataFrame, with_full: bool = False) -> DataFrame:
+    """Join the bucket edges back onto the local windows (same partitioning, no reshuffle)."""
     joined = local.join(edges, ["station_id", "_bucket"])
     first_in_bucket = F.col("_lp_ts").isNull()
     prev_state = F.when(first_in_bucket, F.col("_prev_last_state")).otherwise(F.col("_lp_state"))
@@ -107,7 +124,7 @@ def _neighbours(readings: DataFrame, max_gap_min: int, bucket_hours: int,
     return joined.select(
         "station_id",
         "snapshot_ts",
-        out.alias("is_outage"),
+        (F.col("_state") > 0).alias("is_outage"),
         F.when(first_in_bucket, F.col("_prev_last_ts")).otherwise(F.col("_lp_ts")).alias("prev_ts"),
         (prev_state > 0).alias("prev_is_outage"),
         F.coalesce(F.col("_ln_ts"), F.col("_next_first_ts")).alias("next_ts"),
@@ -119,6 +136,28 @@ def _neighbours(readings: DataFrame, max_gap_min: int, bucket_hours: int,
     )
 
 
+def _neighbours(readings: DataFrame, max_gap_min: int, bucket_hours: int,
+                with_full: bool = False) -> DataFrame:
+    """Per reading: previous time and outage flag, next time, start marker, episode number."""
+    local = local_windows(bucketed_states(readings, bucket_hours, with_full), max_gap_min)
+    return assemble(local, bucket_edges(bucket_summary(local), max_gap_min), with_full)
+
+
+def with_row_end(n: DataFrame, max_gap_min: int = MAX_GAP_MIN,
+                 nominal_min: int = NOMINAL_MIN, with_full: bool = False) -> DataFrame:
+    """Marker columns in order, with each reading's end."""
+    near_next = F.col("next_ts").isNotNull() & (
+        micros_between("snapshot_ts", "next_ts") <= F.lit(max_gap_min * MICROS_PER_MINUTE))
+    return n.select(
+        "station_id", "snapshot_ts", "is_outage", "prev_ts", "prev_is_outage", "next_ts",
+        "episode_start",
+        F.when(near_next, F.col("next_ts")).otherwise(plus_minutes("snapshot_ts", nominal_min))
+         .alias("row_end"),
+        "episode_no",
+        *(["is_full"] if with_full else []),
+    )
+
+
 def reading_neighbours(readings: DataFrame, bucket_hours: int = BUCKET_HOURS) -> DataFrame:
     """Per in-scope reading: the same station's previous and next in-scope readings.
 
@@ -141,16 +180,7 @@ def episode_markers(readings: DataFrame, max_gap_min: int = MAX_GAP_MIN,
     needs it to type the episode).
     """
     n = _neighbours(readings, max_gap_min, bucket_hours, with_full)
-    near_next = F.col("next_ts").isNotNull() & (
-        micros_between("snapshot_ts", "next_ts") <= F.lit(max_gap_min * MICROS_PER_MINUTE))
-    return n.select(
-        "station_id", "snapshot_ts", "is_outage", "prev_ts", "prev_is_outage", "next_ts",
-        "episode_start",
-        F.when(near_next, F.col("next_ts")).otherwise(plus_minutes("snapshot_ts", nominal_min))
-         .alias("row_end"),
-        "episode_no",
-        *(["is_full"] if with_full else []),
-    )
+    return with_row_end(n, max_gap_min, nominal_min, with_full)
 
 
 def outage_episodes(markers: DataFrame) -> DataFrame:

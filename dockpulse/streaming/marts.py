@@ -11,8 +11,11 @@ It falls back to a full rebuild when the rules make history move: a station
 whose activity flips brings its whole past in or out of the fact, and a copy
 of a stored key that arrived earlier than the stored one replaces it.
 
-The episode fact is rebuilt from the whole log after each micro-batch: a late
-reading can merge, split or renumber episodes of all later history.
+The episode fact is refreshed from a cut date on: the earliest changed date,
+moved back so that no kept episode crosses it (a late reading can merge,
+split or renumber episodes of all later history). A per-(station, day)
+summary table keeps the running count of episode starts, so the numbers of
+the re-windowed episodes stay those of a rebuild over all history.
 
 The freshness of the source is a plain streaming aggregate: the running
 maximum of ``snapshot_ts``, kept in the query's state, which a late file with
@@ -25,9 +28,18 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    DateType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
-from dockpulse.functions.timecols import utc_date
+from dockpulse.functions.timecols import MICROS_PER_DAY, MICROS_PER_MINUTE, utc_date
 from dockpulse.operators import episodes, marts, quality, staging
 from dockpulse.sources import schemas
 from dockpulse.sources.tables import (
@@ -96,23 +108,6 @@ def append_landed(batch: DataFrame, warehouse: str) -> DataFrame:
     return new
 
 
-def _in_scope(spark: SparkSession, warehouse: str, stations: DataFrame) -> DataFrame:
-    states = staging.status_states(staging.stored_readings(read_log(spark, warehouse)))
-    staged = staging.station_staging(stations)
-    dim = marts.station_dimension(staged, marts.station_activity(states))
-    return marts.in_scope_readings(states, dim)
-
-
-def refresh(spark: SparkSession, warehouse: str, stations: DataFrame, name: str) -> None:
-    """Rebuild mart ``name`` from the whole log and overwrite it."""
-    in_scope = _in_scope(spark, warehouse, stations)
-    if name == HOURLY:
-        out = marts.station_hour_rates(in_scope)
-    else:
-        out = episodes.episodes_from_readings(in_scope)
-    out.write.mode("overwrite").parquet(mart_dir(warehouse, name))
-
-
 ACTIVITY = StructType([
     StructField("station_id", StringType()),
     StructField("n_readings", LongType()),
@@ -147,17 +142,17 @@ def _full_hourly(spark: SparkSession, warehouse: str, stations: DataFrame) -> No
     _write_hourly(_hourly_for(states, dim), warehouse, dynamic=False)
 
 
-def refresh_hourly(spark: SparkSession, warehouse: str, stations: DataFrame, new: DataFrame) -> str:
-    """Bring the hourly fact up to date after ``new`` rows joined the log.
+def merge_activity(spark: SparkSession, warehouse: str, stations: DataFrame,
+                   new: DataFrame) -> DataFrame | None:
+    """Merge the new rows into the activity table; the snapshot dates whose facts change.
 
-    Rewrites the dates the new rows touch and, for stations that just became
-    active, every date holding their readings. Returns ``"full"`` or
-    ``"dates"``: which refresh ran.
+    Returns None when a full rebuild is needed: a new copy of a stored key
+    arrived earlier than the stored one and replaces it. Otherwise activity
+    only grows, writes its next version, and the changed dates are the ones
+    the new rows touch plus every date holding readings of a station that
+    just became active (its earlier readings enter the facts).
     """
     old_activity = read_versioned(spark, activity_dir(warehouse), ACTIVITY)
-    if not path_exists(spark, mart_dir(warehouse, HOURLY)) or old_activity.isEmpty():
-        _full_hourly(spark, warehouse, stations)
-        return "full"
     dates = new.select(SNAPSHOT_DATE).distinct()
     log = read_log(spark, warehouse).withColumn(SNAPSHOT_DATE, utc_date("snapshot_ts"))
     touched = log.join(dates, SNAPSHOT_DATE, "left_semi")
@@ -170,8 +165,7 @@ def refresh_hourly(spark: SparkSession, warehouse: str, stations: DataFrame, new
     matched = first_new.join(first_before, key, "left")
     replaced = matched.where(F.col("_first").isNotNull() & (F.col("_new") < F.col("_first"))).limit(1)
     if not replaced.isEmpty():
-        _full_hourly(spark, warehouse, stations)
-        return "full"
+        return None
     # Only new keys change the activity: merge their installed readings in.
     fresh = staging.status_states(staging.stored_readings(new.join(
         matched.where(F.col("_first").isNull()).select(*key), key, "left_semi").drop(SNAPSHOT_DATE)))
@@ -179,24 +173,154 @@ def refresh_hourly(spark: SparkSession, warehouse: str, stations: DataFrame, new
               .groupBy("station_id")
               .agg(F.sum("n_readings").cast("long").alias("n_readings"),
                    F.max("max_bikes").alias("max_bikes"), F.max("max_docks").alias("max_docks")))
+
     def is_active(t: str):
         return F.coalesce((F.col(f"{t}.max_bikes") > 0) & (F.col(f"{t}.max_docks") > 0), F.lit(False))
 
-    # Activity only grows while no stored key is replaced, so a flip is a station
-    # becoming active: its earlier readings enter the fact, on whatever dates they lie.
     flipped = (merged.alias("m").join(old_activity.alias("o"), "station_id", "left")
                .where(is_active("m") & ~is_active("o")).select("station_id"))
     past = log.join(flipped, "station_id", "left_semi").select(SNAPSHOT_DATE)
     affected = dates.unionByName(past).distinct()
+    path = f"{batches_dir(warehouse)}/_affected-{uuid.uuid4().hex[:12]}"
+    affected.write.parquet(path)
     write_new_version(merged, activity_dir(warehouse))
-    dim = marts.station_dimension(staging.station_staging(stations),
-                                  read_versioned(spark, activity_dir(warehouse), ACTIVITY))
+    return spark.read.parquet(path)
+
+
+def _dim(spark: SparkSession, warehouse: str, stations: DataFrame) -> DataFrame:
+    return marts.station_dimension(staging.station_staging(stations),
+                                   read_versioned(spark, activity_dir(warehouse), ACTIVITY))
+
+
+def refresh_hourly(spark: SparkSession, warehouse: str, stations: DataFrame, new: DataFrame) -> str:
+    """Bring the hourly fact up to date after ``new`` rows joined the log.
+
+    Rewrites the dates the new rows touch and, for stations that just became
+    active, every date holding their readings. Returns ``"full"`` or
+    ``"dates"``: which refresh ran.
+    """
+    if (not path_exists(spark, mart_dir(warehouse, HOURLY))
+            or read_versioned(spark, activity_dir(warehouse), ACTIVITY).isEmpty()):
+        _full_hourly(spark, warehouse, stations)
+        return "full"
+    affected = merge_activity(spark, warehouse, stations, new)
+    if affected is None:
+        _full_hourly(spark, warehouse, stations)
+        return "full"
+    log = read_log(spark, warehouse).withColumn(SNAPSHOT_DATE, utc_date("snapshot_ts"))
     window = log.join(affected, SNAPSHOT_DATE, "left_semi").drop(SNAPSHOT_DATE)
     states = staging.status_states(staging.stored_readings(window))
-    _write_hourly(_hourly_for(states, dim), warehouse, dynamic=True)
+    _write_hourly(_hourly_for(states, _dim(spark, warehouse, stations)), warehouse, dynamic=True)
     return "dates"
 
 
+# ---------------------------------------------------------------- episodes
+
+SUMMARY = StructType([
+    StructField("station_id", StringType()),
+    StructField("_bucket", LongType()),
+    StructField("_first_ts", TimestampType()),
+    StructField("_first_state", IntegerType()),
+    StructField("_last_ts", TimestampType()),
+    StructField("_last_state", IntegerType()),
+    StructField("_inner_starts", LongType()),
+])
+EPISODE = StructType([
+    StructField("station_id", StringType()),
+    StructField("episode_no", LongType()),
+    StructField("outage_type", StringType()),
+    StructField("start_ts", TimestampType()),
+    StructField("end_ts", TimestampType()),
+    StructField("n_readings", LongType()),
+    StructField("duration_min", DoubleType()),
+])
+
+
+def summary_dir(warehouse: str) -> str:
+    return f"{warehouse.rstrip('/')}/episode_buckets"
+
+
+def _episodes_from(local: DataFrame, summary: DataFrame, from_bucket: int | None = None) -> DataFrame:
+    edges = episodes.bucket_edges(summary)
+    if from_bucket is not None:
+        edges = edges.where(F.col("_bucket") >= from_bucket)
+    marks = episodes.with_row_end(episodes.assemble(local, edges, with_full=True), with_full=True)
+    return episodes.outage_episodes(marks)
+
+
+def _full_episodes(spark: SparkSession, warehouse: str, stations: DataFrame) -> None:
+    states = staging.status_states(staging.stored_readings(read_log(spark, warehouse)))
+    write_new_version(conform(marts.station_activity(states), ACTIVITY), activity_dir(warehouse))
+    in_scope = marts.in_scope_readings(states, _dim(spark, warehouse, stations))
+    local = episodes.local_windows(episodes.bucketed_states(in_scope, with_full=True))
+    write_new_version(conform(episodes.bucket_summary(local), SUMMARY), summary_dir(warehouse))
+    summary = read_versioned(spark, summary_dir(warehouse), SUMMARY)
+    write_new_version(conform(_episodes_from(local, summary), EPISODE), mart_dir(warehouse, EPISODES))
+
+
+def _safe_cut(old: DataFrame, first_day: int) -> int:
+    """The latest UTC day (days since epoch) at or before ``first_day`` that no kept episode crosses.
+
+    An episode whose last readings lie within the gap threshold of the first
+    changed day may merge with its readings, so the cut moves back to its
+    start; repeated until no stored episode crosses the cut. Only single
+    minima come back to the driver.
+    """
+    start_us, end_us = F.unix_micros("start_ts"), F.unix_micros("end_ts")
+    reach = first_day * MICROS_PER_DAY - episodes.MAX_GAP_MIN * MICROS_PER_MINUTE
+    cut = first_day
+    near = old.where(end_us >= F.lit(reach)).agg(F.min(start_us)).first()[0]
+    if near is not None:
+        cut = min(cut, near // MICROS_PER_DAY)
+    while True:
+        cut_us = cut * MICROS_PER_DAY
+        across = (old.where((start_us < F.lit(cut_us)) & (end_us > F.lit(cut_us)))
+                  .agg(F.min(start_us)).first()[0])
+        if across is None:
+            return cut
+        cut = across // MICROS_PER_DAY
+
+
+def refresh_episodes(spark: SparkSession, warehouse: str, stations: DataFrame, new: DataFrame) -> str:
+    """Bring the episode fact up to date after ``new`` rows joined the log.
+
+    Readings are re-windowed only from a cut date on: the earliest changed
+    date, moved back so that no kept episode crosses it. Episode numbers of
+    the re-windowed part come from the per-(station, day) summary table, whose
+    running count of starts covers all history. Returns ``"full"``,
+    ``"tail"`` or ``"none"``.
+    """
+    if (not path_exists(spark, mart_dir(warehouse, EPISODES))
+            or read_versioned(spark, activity_dir(warehouse), ACTIVITY).isEmpty()):
+        _full_episodes(spark, warehouse, stations)
+        return "full"
+    affected = merge_activity(spark, warehouse, stations, new)
+    if affected is None:
+        _full_episodes(spark, warehouse, stations)
+        return "full"
+    first_day = affected.agg(F.min(F.unix_date(SNAPSHOT_DATE))).first()[0]
+    if first_day is None:
+        return "none"
+    old = read_versioned(spark, mart_dir(warehouse, EPISODES), EPISODE)
+    cut = _safe_cut(old, first_day)
+    cut_ts = F.timestamp_micros(F.lit(cut * MICROS_PER_DAY))
+    cut_bucket = cut * 24 // episodes.BUCKET_HOURS
+
+    log = read_log(spark, warehouse).withColumn(SNAPSHOT_DATE, utc_date("snapshot_ts"))
+    tail = log.where(F.col(SNAPSHOT_DATE) >= F.date_from_unix_date(F.lit(cut))).drop(SNAPSHOT_DATE)
+    states = staging.status_states(staging.stored_readings(tail))
+    in_scope = marts.in_scope_readings(states, _dim(spark, warehouse, stations))
+    local = episodes.local_windows(episodes.bucketed_states(in_scope, with_full=True))
+    kept = read_versioned(spark, summary_dir(warehouse), SUMMARY).where(F.col("_bucket") < cut_bucket)
+    write_new_version(kept.unionByName(conform(episodes.bucket_summary(local), SUMMARY)),
+                      summary_dir(warehouse))
+    summary = read_versioned(spark, summary_dir(warehouse), SUMMARY)
+    fresh = _episodes_from(local, summary, cut_bucket)
+    write_new_version(old.where(F.col("start_ts") < cut_ts).unionByName(conform(fresh, EPISODE)),
+                      mart_dir(warehouse, EPISODES))
+    return "tail"
+
+
 def _run(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append") -> None:
     q = (stream.writeStream.option("checkpointLocation", checkpoint)
          .outputMode(output_mode).foreachBatch(handler)
@@ -212,12 +336,13 @@ def stream_mart(spark: SparkSession, rows_path: str, stations: DataFrame, wareho
         append_landed(batch, warehouse)
         # Every staged batch not yet refreshed, including one left by a failed attempt.
         pending = [f"{batches_dir(warehouse)}/{b}" for b in list_children(session, batches_dir(warehouse))
-                   if not path_exists(session, f"{batches_dir(warehouse)}/{b}/{REFRESHED}")]
+                   if not b.startswith("_")
+                   and not path_exists(session, f"{batches_dir(warehouse)}/{b}/{REFRESHED}")]
+        new = session.read.schema(_staged_schema()).parquet(*pending)
         if name == HOURLY:
-            new = session.read.schema(_staged_schema()).parquet(*pending)
             refresh_hourly(session, warehouse, stations, new)
         else:
-            refresh(session, warehouse, stations, name)
+            refresh_episodes(session, warehouse, stations, new)
         for b in pending:
             touch(session, f"{b}/{REFRESHED}")
 
@@ -230,8 +355,9 @@ def _staged_schema() -> StructType:
 
 
 def read_mart(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
-    out = spark.read.parquet(mart_dir(warehouse, name))
-    return out.drop(HOUR_DATE) if HOUR_DATE in out.columns else out
+    if name == EPISODES:
+        return read_versioned(spark, mart_dir(warehouse, EPISODES), EPISODE)
+    return spark.read.parquet(mart_dir(warehouse, name)).drop(HOUR_DATE)
 
 
 def stream_source_freshness(spark: SparkSession, rows_path: str, warehouse: str, checkpoint: str,

@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 import oracle
@@ -10,21 +11,28 @@ from dockpulse.sources.tables import new_run_dir, read_input
 from dockpulse.streaming import marts as stream_marts
 
 
-def landing_folder(spark, folder, parts=4):
-    """Land the status rows as several files, split by landing time, as a collector would."""
+def landing_folder(spark, folder, parts=4, shuffled=False):
+    """Land the status rows as several files, split by landing time as a collector would.
+
+    ``shuffled`` splits by file id instead, so every micro-batch mixes old and
+    new snapshots and earlier copies of stored keys arrive late.
+    """
     rows = read_input(spark, folder, "status_rows")
     bounds = rows.agg(F.min("landed_at").cast("double"), F.max("landed_at").cast("double")).first()
     width = (bounds[1] - bounds[0]) / parts or 1.0
     part = F.least(F.floor((F.col("landed_at").cast("double") - bounds[0]) / width), F.lit(parts - 1))
+    if shuffled:
+        part = F.pmod(F.xxhash64("batch_id"), F.lit(parts))
     landing = new_run_dir(spark, "test-landing")
     for i in range(parts):
         rows.where(part == i).coalesce(1).write.parquet(f"{landing}/part={i:02d}")
     return landing
 
 
-def test_streamed_facts_equal_batch_over_several_batches(spark, data_dir):
+@pytest.mark.parametrize("shuffled", [False, True])
+def test_streamed_facts_equal_batch_over_several_batches(spark, data_dir, shuffled):
     folder = os.path.join(data_dir, "sf0.001")
-    landing = landing_folder(spark, folder)
+    landing = landing_folder(spark, folder, shuffled=shuffled)
     stations = read_input(spark, folder, "station_info")
     for mart, batch in ((stream_marts.HOURLY, "station_hour_rates"),
                         (stream_marts.EPISODES, "outage_episodes")):
