@@ -146,21 +146,25 @@ def _one(table: str, check: str, column: str, counted: DataFrame) -> DataFrame:
         _result(table, check, column, F.col("n")).alias("_r")).select("_r.*")
 
 
-def quality_report(tables: dict[str, DataFrame]) -> DataFrame:
+def quality_report(tables: dict[str, DataFrame], only: Sequence[str] | None = None) -> DataFrame:
     """The 23 declared checks as ``(table_name, check_name, column_name, n_failures, passed)``.
 
     ``tables`` maps the logical names (``raw_station_status``, ...,
     ``fct_outage_episode``) to DataFrames. ``n_failures`` counts NULL rows,
     values or combinations seen twice or more, child rows without parent, rows
-    out of range, or distinct values not accepted.
+    out of range, or distinct values not accepted. ``only`` restricts the
+    report to the checks of some tables.
     """
-    parts = [_row_checks(tables[t], t) for t in NOT_NULL]
+    wanted = set(NOT_NULL) if only is None else set(only)
+    parts = [_row_checks(tables[t], t) for t in NOT_NULL if t in wanted]
     for t, c in UNIQUE.items():
-        parts.append(_one(t, "unique", c, check_unique(tables[t], c)))
-    parts.append(_one(HOURLY, "unique_combination", "station_id,hour_ts",
-                      check_unique_combination(tables[HOURLY], ["station_id", "hour_ts"])))
-    parts.append(_one(HOURLY, "relationship", "station_id",
-                      check_relationship(tables[HOURLY], "station_id", tables[DIM], "station_id")))
+        if t in wanted:
+            parts.append(_one(t, "unique", c, check_unique(tables[t], c)))
+    if HOURLY in wanted:
+        parts.append(_one(HOURLY, "unique_combination", "station_id,hour_ts",
+                          check_unique_combination(tables[HOURLY], ["station_id", "hour_ts"])))
+        parts.append(_one(HOURLY, "relationship", "station_id",
+                          check_relationship(tables[HOURLY], "station_id", tables[DIM], "station_id")))
     report = parts[0]
     for p in parts[1:]:
         report = report.unionByName(p)

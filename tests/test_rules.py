@@ -136,3 +136,21 @@ def test_episode_readings_add_up_to_hourly_outages(spark, root):
 
 def test_orphans(spark, root):
     assert rows(jobs.orphan_readings(spark, root), "station_id", "n_readings") == [("E", 1)]
+
+
+def test_build_can_skip_dependants_of_failed_checks(spark, tmp_path):
+    from dockpulse.plans import build
+    from dockpulse.sources.tables import read_input
+    # Made-up corruption: a station without a name fails the staged not-null check.
+    root = fixtures.write_tables(spark, tmp_path / "in", stations=fixtures.station_info({"C": None}))
+    readings = jobs.stored_readings(spark, root)
+    stations = read_input(spark, root, "station_info")
+    done = build.build_marts(readings, stations, str(tmp_path / "skip"), skip_failed_dependants=True)
+    assert done.counts(spark).collect() == []
+    report = done.table(spark, build.REPORT).collect()
+    assert {r.table_name for r in report} == {"raw_station_status", "raw_station_information",
+                                             "status", "station"}
+    full = build.build_marts(readings, stations, str(tmp_path / "all"))
+    assert sorted(r.table_name for r in full.counts(spark).collect()) == [
+        "dim_station", "fct_outage_episode", "fct_station_hour"]
+    assert len(full.table(spark, build.REPORT).collect()) == 23
