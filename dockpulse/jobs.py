@@ -314,8 +314,8 @@ def rejected_payloads(spark, root):
 def append_status_rows(spark, root):
     """New readings the landed status files add to the stored ones (nothing is written)."""
     m = model(spark, root)
-    good, _ = feed.split_bad_payloads(feed.classify_status_files(m.status_payloads), "status")
-    return ingest.append_status_rows(m.readings, feed.status_entries(good))
+    entries = feed.status_entries(feed.classify_status_files(m.status_payloads))
+    return ingest.append_status_rows(m.readings, entries)
 
 
 def _status_run(spark, root, name: str) -> ingest.StatusIngest:
