@@ -155,13 +155,21 @@ def read_readings(spark: SparkSession, root: str, with_date: bool = False) -> Da
     return table.select(*cols)
 
 
-def append_readings(rows: DataFrame, root: str) -> None:
-    """Append keyed readings, partitioned by UTC snapshot date.
+def clustered_by_date(df: DataFrame, date_col: str = SNAPSHOT_DATE) -> DataFrame:
+    """Cluster rows by date before a date-partitioned write.
 
-    Rows are clustered by date before the write so each task writes few files.
+    The rebalance hint hashes rows on the date and lets adaptive execution
+    split a date that is larger than the advisory partition size over several
+    tasks (and merge small ones), so each task writes files for few dates and
+    no date lands whole in one task.
     """
+    return df.hint("rebalance", date_col)
+
+
+def append_readings(rows: DataFrame, root: str) -> None:
+    """Append keyed readings, partitioned by UTC snapshot date."""
     out = conform(rows, schemas.READINGS).withColumn(SNAPSHOT_DATE, utc_date("snapshot_ts"))
-    (out.repartition(SNAPSHOT_DATE)
+    (clustered_by_date(out)
         .write.mode("append")
         .partitionBy(SNAPSHOT_DATE)
         .parquet(readings_dir(root)))

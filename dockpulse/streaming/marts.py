@@ -44,6 +44,7 @@ from dockpulse.operators import episodes, marts, quality, staging
 from dockpulse.sources import schemas
 from dockpulse.sources.tables import (
     SNAPSHOT_DATE,
+    clustered_by_date,
     conform,
     list_children,
     path_exists,
@@ -104,7 +105,7 @@ def append_landed(batch: DataFrame, warehouse: str) -> DataFrame:
     staged = f"{batches_dir(warehouse)}/{uuid.uuid4().hex[:12]}"
     rows.write.parquet(staged)
     new = spark.read.parquet(staged)
-    new.repartition(SNAPSHOT_DATE).write.mode("append").partitionBy(SNAPSHOT_DATE).parquet(path)
+    clustered_by_date(new).write.mode("append").partitionBy(SNAPSHOT_DATE).parquet(path)
     return new
 
 
@@ -127,7 +128,7 @@ def _hourly_for(states: DataFrame, dim: DataFrame) -> DataFrame:
 
 
 def _write_hourly(hourly: DataFrame, warehouse: str, dynamic: bool) -> None:
-    writer = hourly.repartition(HOUR_DATE).write.mode("overwrite").partitionBy(HOUR_DATE)
+    writer = clustered_by_date(hourly, HOUR_DATE).write.mode("overwrite").partitionBy(HOUR_DATE)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(mart_dir(warehouse, HOURLY))
