@@ -79,25 +79,26 @@ class Model:
     @cached_property
     def dim(self) -> DataFrame:
         """The station dimension, written once and read back for every use."""
-        path = f"{self.run_dir}/dim_station"
-        marts.station_dimension(self.stations, self.activity).write.parquet(path)
-        return self.spark.read.parquet(path)
+        return self._written("dim_station", marts.station_dimension(self.stations, self.activity))
 
     @cached_property
     def in_scope(self) -> DataFrame:
         return marts.in_scope_readings(self.states, self.dim)
 
-    @cached_property
-    def hourly(self) -> DataFrame:
-        return marts.station_hour_rates(self.in_scope)
+    def _written(self, name: str, df: DataFrame) -> DataFrame:
+        path = f"{self.run_dir}/{name}"
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
 
     @cached_property
-    def markers(self) -> DataFrame:
-        return episodes.episode_markers(self.in_scope, with_full=True)
+    def hourly(self) -> DataFrame:
+        """The hourly fact, written once: checks and reports read it several times."""
+        return self._written("fct_station_hour", marts.station_hour_rates(self.in_scope))
 
     @cached_property
     def episodes(self) -> DataFrame:
-        return episodes.outage_episodes(self.markers)
+        """The episode fact, written once for the same reason."""
+        return self._written("fct_outage_episode", episodes.episodes_from_readings(self.in_scope))
 
     def logical_tables(self) -> dict[str, DataFrame]:
         """The model's tables under the names its data checks use."""
