@@ -66,3 +66,10 @@ def test_stream_freshness_equals_batch(spark, folder):
     as_of = "2026-03-06 00:00:00"
     assert (jobs.stream_source_freshness(spark, folder, as_of).collect()
             == jobs.source_freshness(spark, folder, as_of).collect())
+
+
+def test_raw_tables_open_empty_and_typed(spark):
+    readings, stations = ingest.open_raw_tables(spark, new_run_dir(spark, "test-open"))
+    assert readings.count() == 0 and stations.count() == 0
+    assert readings.columns[:2] == ["snapshot_ts", "station_id"]
+    assert stations.columns[0] == "station_id"
