@@ -18,7 +18,6 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -47,16 +46,6 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def read_parquet_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The Parquet data at ``path`` with ``schema``, or an empty frame when absent."""
-    try:
-        return conform(spark.read.parquet(path), schema)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return empty_frame(spark, schema)
-        raise
-
-
 # ---------------------------------------------------------------- file system
 
 
