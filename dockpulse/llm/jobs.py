@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockpulse.llm import (benchmark_leaks, chat, exact_copies, language, license_scan, mixture, quality,
-                           repeated_lines)
+from dockpulse.llm import (benchmark_leaks, chat, exact_copies, language, license_scan, mixture, near_copies,
+                           quality, repeated_lines)
 from dockpulse.sources.tables import new_run_dir, read_input
 
 
@@ -28,6 +28,11 @@ def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFram
     return left.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near copies of every document."""
+    return near_copies.near_copies(read_input(spark, root, "documents"), new_run_dir(spark, "near-copies"))
+
+
 def training_conversations(spark: SparkSession, root: str) -> DataFrame:
     """Every logged dialogue once, in the layout of chat training data."""
     return chat.render_conversations(read_input(spark, root, "conversations"))
