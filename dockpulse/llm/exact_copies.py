@@ -67,7 +67,8 @@ def _differing(docs: DataFrame, shared: DataFrame) -> DataFrame:
     """Digests under which the stored and the incoming text are not the same bytes."""
     sides = shared.select("digest", F.explode(F.array("stored_id", "last_id")).alias("doc_id"))
     texts = docs.select("doc_id", F.encode(whole_text(F.col("text")), "UTF-8").alias("bytes"))
-    pair = sides.distinct().join(texts, "doc_id").groupBy("digest").agg(
+    # Only the short side is kept in memory; the texts stream past it unsorted.
+    pair = texts.join(sides.distinct().hint("shuffle_hash"), "doc_id").groupBy("digest").agg(
         F.min("bytes").alias("least"), F.max("bytes").alias("most"))
     return pair.where("least <> most").select("digest")
 
