@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockpulse.llm import (benchmark_leaks, chat, exact_copies, language, license_scan, mixture, near_copies,
-                           quality, repeated_lines)
+                           quality, repeated_lines, repeated_passages)
 from dockpulse.sources.tables import new_run_dir, read_input
 
 
@@ -29,8 +29,15 @@ def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFram
 
 
 def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
-    """The group of near copies of every document."""
-    return near_copies.near_copies(read_input(spark, root, "documents"), new_run_dir(spark, "near-copies"))
+    """The group of near copies of every document: nine tenths of its three-word shingles shared."""
+    return near_copies.near_copies(read_input(spark, root, "documents"), new_run_dir(spark, "near-copies"),
+                                   n_words=3, percent=90)
+
+
+def documents_without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document once passages of earlier ones are cut out, as a digest."""
+    left = repeated_passages.drop_repeated_passages(read_input(spark, root, "documents"), new_run_dir(spark, "passages"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
 def training_conversations(spark: SparkSession, root: str) -> DataFrame:

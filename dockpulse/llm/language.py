@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from dockpulse.llm import grams
 from dockpulse.llm.columns import whole_text
@@ -151,6 +152,16 @@ def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Languag
     return LanguageModel(np.array([v for rows in by_lang.values() for v in rows], dtype=np.float32), labels)
 
 
+def _labels(model: LanguageModel | None, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Language and score of each text of a batch."""
+    found, score = np.full(len(texts), UNKNOWN, dtype=object), np.zeros(len(texts))
+    for first, x, has_letters in trigram_shares(texts):
+        rows = first + np.flatnonzero(has_letters)
+        if model is not None and len(rows):
+            found[rows], score[rows] = model.predict(x[has_letters])
+    return found, score
+
+
 def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` (0 to 1) of every whole text.
 
@@ -160,18 +171,27 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, x, has_letters in trigram_shares(batch["text"]):
-                found, score = np.full(len(x), UNKNOWN, dtype=object), np.zeros(len(x))
-                if model is not None and has_letters.any():
-                    found[has_letters], score[has_letters] = model.predict(x[has_letters])
-                yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].slice(first, len(x)), pa.array(found, pa.string()), pa.array(score)],
-                    ["doc_id", "lang_pred", "score"])
+            found, score = _labels(model, batch["text"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found, pa.string()), pa.array(score)],
+                                             ["doc_id", "lang_pred", "score"])
 
     return letters(docs.select("doc_id", "text")).mapInArrow(
         label, "doc_id long, lang_pred string, score double")
 
 
+def with_known_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
+    """The rows, with all their columns, whose text is not ``und``."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, _ = _labels(model, batch["text"])
+            yield batch.select(["row"]).filter(pa.array(found != UNKNOWN, pa.bool_()))
+
+    whole = docs.select(F.struct("*").alias("row"), "text")
+    schema = StructType([StructField("row", docs.schema, nullable=False)])
+    return letters(whole).mapInArrow(keep, schema).select("row.*")
+
+
 def held_out() -> Column:
     """Whether a document's label is kept for testing: a third of all ids."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1

@@ -124,33 +124,43 @@ def _may_be_similar(percent: int) -> Column:
         100 * (total - differing) >= percent * (total + differing))
 
 
+#: Bytes of each shingle hash that travel to the comparison.
+_SENT = 5
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, n_words: int, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose sets are similar enough, by intersecting sorted arrays."""
+    """The pairs (``a``, ``b``) whose sets are similar enough, by intersecting sorted arrays.
+
+    Only the sets of ``b`` travel, to the texts of ``a``; many pairs may have the same ``b``.
+    """
 
     def arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [batch["id"], pa.array([own.tobytes() for _, own in shingle_sets(batch["text"], n_words)], pa.binary())],
-                ["id", "shingles"])
+            sent = [own.byteswap().view(np.uint8).reshape(-1, 8)[:, :_SENT].tobytes()
+                    for _, own in shingle_sets(batch["text"], n_words)]
+            yield pa.RecordBatch.from_arrays([batch["b"], pa.array(sent, pa.binary())], ["b", "shingles"])
 
     def intersect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked = []
-            for a, b in zip(batch["sa"], batch["sb"], strict=True):
-                x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (a, b))
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                linked.append(100 * both >= percent * (len(x) + len(y) - both))
+            for (row, own), sent in zip(shingle_sets(batch["text"], n_words), batch["shingles"], strict=True):
+                other = np.zeros((len(sent.as_buffer()) // _SENT, 8), np.uint8)
+                other[:, :_SENT] = np.frombuffer(sent.as_buffer(), np.uint8).reshape(-1, _SENT)
+                other = other.view(np.uint64).ravel().byteswap() >> np.uint64(64 - 8 * _SENT)
+                both = len(np.intersect1d(own >> np.uint64(64 - 8 * _SENT), other, assume_unique=True))
+                linked.append(100 * both >= percent * (len(own) + len(other) - both))
             yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = docs.select(F.col("doc_id").alias("id"), "text")
-    sets = texts.join(ids.hint("shuffle_hash"), "id", "left_semi").mapInArrow(arrays, "id long, shingles binary")
-    left = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa")), "a")
-    both = left.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("sb")), "b")
-    return both.select("a", "b", "sa", "sb").mapInArrow(intersect, "a long, b long")
+    # The hints keep the plan the same at every size: texts are moved, never sent to all.
+    asked = pairs.select("b").distinct().hint("shuffle_hash")
+    sets = docs.select(F.col("doc_id").alias("b"), "text").join(asked, "b", "left_semi").mapInArrow(
+        arrays, "b long, shingles binary")
+    sent = pairs.join(sets.hint("merge"), "b")
+    both = docs.select(F.col("doc_id").alias("a"), "text").join(sent.hint("merge"), "a")
+    return both.select("a", "b", "text", "shingles").mapInArrow(intersect, "a long, b long")
 
 
-def near_copies(docs: DataFrame, run_dir: str, n_words: int = 3, percent: int = 90) -> DataFrame:
+def near_copies(docs: DataFrame, run_dir: str, n_words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id reachable by links.
 
     Two documents are linked when their distinct shingles of ``n_words`` words have
@@ -162,7 +172,7 @@ def near_copies(docs: DataFrame, run_dir: str, n_words: int = 3, percent: int =
     docs = docs.where("doc_id is not null").select("doc_id", "text")
     rows = stage(_sketches(docs, n_words, percent), run_dir, "sketches")
     same = rows.where("n > 0").groupBy("n", "k1", "k2").agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies"))
-    classes = stage(rows.join(same.select("id", "copies"), F.col("doc_id") == F.col("id"), "inner")
+    classes = stage(rows.drop("rare").join(same.select("id", "copies"), F.col("doc_id") == F.col("id"))
                     .drop("doc_id").dropDuplicates(["id"]), run_dir, "classes")
 
     # Tie families together through the leaders of samples.
@@ -179,7 +189,8 @@ def near_copies(docs: DataFrame, run_dir: str, n_words: int = 3, percent: int =
     tied = stage(components(links, run_dir, "families"), run_dir, "families")
 
     # Look for links between what is still apart, in tiles of a rare shingle and a size band.
-    labelled = stage(classes.join(tied.withColumnRenamed("node", "id"), "id", "left").select(
+    rare = rows.select(F.col("doc_id").alias("id"), "rare")
+    labelled = stage(classes.join(tied.withColumnRenamed("node", "id"), "id", "left").join(rare, "id").select(
         "id", "n", "bits", "rare", F.coalesce("component", "id").alias("component"),
         # A little wider than the ratio of sizes, so that rounding never puts two bands between a pair.
         F.floor(F.log("n") / F.lit(-1.01 * np.log(percent / 100))).alias("band")), run_dir, "labelled")
