@@ -74,49 +74,56 @@ class ExcerptIndex:
         self.table = np.zeros(1 << _TABLE_BITS, dtype=bool)
         self.table[_slot(self.codes)] = True
         self.width = int(2 * self.edits.max() + 2) if len(codes) else 2
+        self.letters = np.zeros((len(codes), int(lengths.max(initial=0))), np.uint8)
+        for row, excerpt in zip(self.letters, self.excerpts, strict=True):
+            row[:len(excerpt)] = excerpt
+        self.lengths = lengths
 
-    def regions(self, data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """Row, excerpt and diagonal of every band that shares enough q-grams."""
+    def regions(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Row, excerpt and place of every band of diagonals that shares enough q-grams."""
         if len(data) < Q or not len(self.codes):
-            return
+            return (np.zeros(0, np.int64),) * 3
         codes = _codes(data)
-        spots = np.flatnonzero(self.table[_slot(codes)])
+        spots = np.flatnonzero(self.table[_slot(codes).astype(np.int64)])
         rows = np.searchsorted(bounds, spots, side="right") - 1
-        spots = spots[spots + Q <= bounds[rows + 1]]
+        spots, rows = (x[spots + Q <= bounds[rows + 1]] for x in (spots, rows))
         low = np.searchsorted(self.codes, codes[spots], side="left")
         n = np.searchsorted(self.codes, codes[spots], side="right") - low
-        where = np.repeat(low - np.concatenate([[0], np.cumsum(n)[:-1]]), n) + np.arange(n.sum())
-        spots = np.repeat(spots, n)
-        excerpt, diagonal = self.owner[where], spots - self.at[where] + len(data)
+        where = np.repeat(low - (np.cumsum(n) - n), n) + np.arange(n.sum())
+        longest, found = self.letters.shape[1], []
+        excerpt, diagonal = self.owner[where], np.repeat(spots, n) - self.at[where] + longest
+        row = np.repeat(rows, n)
         for shift in (0, self.width // 2):
-            band = (diagonal + shift) // self.width
-            key = excerpt * ((3 * len(data)) // self.width + 2) + band
-            order = np.argsort(key, kind="stable")
-            edges = np.flatnonzero(np.diff(key[order], prepend=-1, append=-1))
-            many = np.flatnonzero(np.diff(edges) >= self.needed[excerpt[order][edges[:-1]]])
-            for start, end in zip(edges[many], edges[many + 1], strict=True):
-                inside = order[start:end]
-                middle = int(np.median(diagonal[inside])) - len(data)
-                row = int(np.searchsorted(bounds, spots[inside[len(inside) // 2]], side="right")) - 1
-                yield row, int(excerpt[inside[0]]), middle
-
-    def distance(self, text: np.ndarray, excerpt: int, start: int) -> int:
-        """Fewest edits between an excerpt and a stretch of ``text`` that begins near ``start``."""
-        wanted, slack = self.excerpts[excerpt], int(self.edits[excerpt]) + 1
-        if start >= 0 and np.array_equal(text[start:start + len(wanted)], wanted):
-            return 0
-        # Column j of row i stands for the text up to start + i + j - slack.
+            bands = (len(data) + longest + shift) // self.width + 1
+            # Each place of an excerpt counts once in a band.
+            key = ((row * len(self.excerpts) + excerpt) * bands + (diagonal + shift) // self.width) * longest
+            key = grams.distinct(key + self.at[where]) // longest
+            edges = np.flatnonzero(np.diff(key, prepend=-1, append=-1))
+            owner = key[edges[:-1]] // bands
+            many = np.diff(edges) >= self.needed[owner % len(self.excerpts)]
+            middle = (key[edges[:-1]] % bands) * self.width - shift + self.width // 2 - longest
+            found.append((owner[many] // len(self.excerpts), owner[many] % len(self.excerpts), middle[many]))
+        return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+
+    def distances(self, data: np.ndarray, bounds: np.ndarray, rows, excerpts, places) -> np.ndarray:
+        """Fewest edits between each excerpt and a stretch of its text that begins near the place.
+
+        All pairs are aligned side by side, inside a band as wide as that of the q-grams.
+        """
+        slack = self.width
         steps = np.arange(2 * slack + 1)
-        cost = np.zeros(len(steps), dtype=np.int64)
-        padded = np.concatenate([np.zeros(slack + max(0, -start), np.uint8), text,
-                                 np.zeros(len(wanted) + 2 * slack, np.uint8)])
-        offset = start + max(0, -start)
-        for i, letter in enumerate(wanted):
-            near = padded[offset + i:offset + i + len(steps)]
-            best = cost + (near != letter)
-            best[:-1] = np.minimum(best[:-1], cost[1:] + 1)
-            cost = np.minimum.accumulate(best - steps) + steps
-        return int(cost.min())
+        at = places[:, None] - slack + np.arange(self.letters.shape[1] + 2 * slack + 1)
+        inside = (at >= bounds[rows][:, None]) & (at < bounds[rows + 1][:, None])
+        near = np.where(inside, data[np.clip(at, 0, len(data) - 1)], 0)
+        cost = np.zeros((len(rows), len(steps)), np.int32)
+        result = np.zeros(len(rows), np.int64)
+        for i in range(self.letters.shape[1]):
+            best = cost + (near[:, i:i + len(steps)] != self.letters[excerpts, i][:, None])
+            best[:, :-1] = np.minimum(best[:, :-1], cost[:, 1:] + 1)
+            cost = np.minimum.accumulate(best - steps, axis=1) + steps
+            ends = self.lengths[excerpts] == i + 1
+            result[ends] = cost[ends].min(axis=1)
+        return result
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -150,12 +157,11 @@ def _searcher(shared):
         for batch in batches:
             ids, rows = batch["doc_id"], []
             for first, data, bounds in grams.pieces(batch["text"]):
-                for row, excerpt, diagonal in set(index.regions(data, bounds)):
-                    text = data[bounds[row]:bounds[row + 1]]
-                    edits = index.distance(text, excerpt, diagonal - int(bounds[row]))
-                    if edits <= index.edits[excerpt]:
-                        rows.append((ids[first + row].as_py(), index.items[excerpt],
-                                     1 - edits / len(index.excerpts[excerpt]), excerpt))
+                row, excerpt, place = index.regions(data, bounds)
+                for some in np.array_split(np.arange(len(row)), len(row) // 500 + 1):
+                    edits = index.distances(data, bounds, row[some], excerpt[some], place[some])
+                    rows += [(ids[first + int(r)].as_py(), index.items[x], 1 - int(e) / len(index.excerpts[x]), int(x))
+                             for r, x, e in zip(row[some], excerpt[some], edits, strict=True) if e <= index.edits[x]]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r[i] for r in rows], kind) for i, kind in
                  enumerate((pa.int64(), pa.int64(), pa.float64(), pa.int32()))],

@@ -34,5 +34,5 @@ def stage(df: DataFrame, run_dir: str, name: str) -> DataFrame:
     executor never sends the job back to the raw texts.
     """
     path = f"{run_dir}/{name}"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

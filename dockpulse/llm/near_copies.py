@@ -52,7 +52,7 @@ def shingle_sets(texts: pa.Array, n_words: int) -> Iterator[tuple[int, np.ndarra
             short = hashes[word_cuts[row]:word_cuts[row + 1]]
             if not len(own) and len(short):
                 own, _ = grams.word_grams(short, np.zeros(len(short), int), len(short))
-            yield first + row, np.unique(own)
+            yield first + row, grams.distinct(own)
 
 
 def _how_common(docs: DataFrame, n_words: int) -> np.ndarray:

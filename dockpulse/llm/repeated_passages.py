@@ -1,9 +1,9 @@
 """Passages that an earlier document has already, removed to the byte.
 
 A byte goes when some 50 bytes around it also stand in a document with a smaller
-id. Equal windows of 50 bytes contain the same least 16-gram, by hash, so this
+id. Equal windows of 50 bytes contain the same least 12-gram, by hash, so this
 anchor says where windows have to meet. Neighbouring windows with the same anchor
-form a segment, of which a text has one for about every 17 bytes:
+form a segment, of which a text has one for about every 20 bytes:
 
 1. Segments meet by anchor, as hashes only. One that an earlier document has as a
    whole is done. If an anchor has different segments, they may still share windows.
@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +30,7 @@ from dockpulse.llm import grams
 from dockpulse.llm.columns import stage
 
 WIDTH = 50
-_ANCHOR = 16
+_ANCHOR = 12
 _HIGH = np.uint64(32)
 _POSITION = np.uint64(30)
 #: About this many bytes of text are looked at together by one task.
@@ -76,23 +77,29 @@ def _heads(*keys: np.ndarray) -> np.ndarray:
 
 def _first(new: np.ndarray, values: np.ndarray) -> np.ndarray:
     """For each place the value at the head of its group."""
-    return values[np.flatnonzero(new)][np.cumsum(new) - 1]
+    return values[np.flatnonzero(new)][np.cumsum(new) - 1] if len(values) else values
 
 
-def _by_document(ids: np.ndarray, starts: np.ndarray, ends: np.ndarray, anchors: np.ndarray | None) -> pa.RecordBatch:
-    """One row per document with its spans, those that touch merged unless they have anchors."""
+def _merged(ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Spans in order, those of one document that touch made one."""
+    if not len(ids):
+        return ids, starts, ends
+    order = np.lexsort((starts, ids))
+    ids, starts, ends = ids[order], starts[order], ends[order]
+    new = _heads(ids)
+    # Ends only grow inside a document once each is raised to the largest so far.
+    group = np.cumsum(new) * (1 << 32)
+    reach = np.maximum.accumulate(ends + group) - group
+    new[1:] |= starts[1:] > reach[:-1]
+    return ids[new], starts[new], reach[np.append(new[1:], True)]
+
+
+def _by_document(ids: np.ndarray, starts: np.ndarray, ends: np.ndarray, anchors: np.ndarray | None = None) -> pa.RecordBatch:
+    """One row per document with its spans, and the anchor of each where they are asked for."""
     order = np.lexsort((starts, ids))
     ids, starts, ends = ids[order], starts[order], ends[order]
-    if anchors is None and len(ids):
-        new = _heads(ids)
-        # Ends only grow inside a document once each is raised to the largest so far.
-        group = np.cumsum(new) * (1 << 32)
-        reach = np.maximum.accumulate(ends + group) - group
-        new[1:] |= starts[1:] > reach[:-1]
-        last = np.append(new[1:], True)
-        ids, starts, ends = ids[new], starts[new], reach[last]
     spans = (starts.astype(np.uint64) << _HIGH | ends.astype(np.uint64)).view(np.int64)
-    heads = np.flatnonzero(_heads(ids)) if len(ids) else np.zeros(0, np.int64)
+    heads = np.flatnonzero(_heads(ids))
     cuts = pa.array(np.append(heads, len(ids)).astype(np.int32))
     also = np.zeros(0, np.int64) if anchors is None else anchors[order].view(np.int64)
     also_cuts = pa.array(np.zeros(len(heads) + 1, np.int32)) if anchors is None else cuts
@@ -102,12 +109,41 @@ def _by_document(ids: np.ndarray, starts: np.ndarray, ends: np.ndarray, anchors:
         ["doc_id", "asks", "spans", "anchors"])
 
 
-_PACKED = {"anchor": np.uint64, "hash": np.uint64, "doc_id": np.int64, "start": np.int32, "end": np.int32}
+_PACKED = [("bucket", pa.int32()), ("is_done", pa.bool_()), ("n", pa.int32()), ("hashes", pa.binary()),
+           ("places", pa.binary())]
 
 
-def _packed(bucket: int, is_done: bool, *columns: np.ndarray) -> dict:
-    return {"bucket": bucket, "is_done": is_done} | {
-        name: column.astype(kind).tobytes() for (name, kind), column in zip(_PACKED.items(), columns, strict=True)}
+def _packed(bucket: int, is_done: bool, anchor, own, doc, start, end) -> dict:
+    """Segments in few bytes: four of the anchor's hash, six of their own, and packed places.
+
+    Spans that are settled already have no hashes.
+    """
+    order = np.lexsort((start, doc))
+    hashes = np.empty((len(anchor), 5), np.uint16)
+    if len(anchor):
+        hashes[:, :2] = (anchor[order] >> _HIGH).astype(np.uint32).view(np.uint16).reshape(-1, 2)
+        hashes[:, 2:] = own[order].view(np.uint16).reshape(-1, 4)[:, :3]
+    places = np.diff(doc[order], prepend=0).tobytes() + b"".join(
+        c[order].astype(np.int32).tobytes() for c in (start, end - start))
+    return {"bucket": bucket, "is_done": is_done, "n": len(doc), "hashes": hashes.tobytes(),
+            "places": pa.compress(places, codec="zstd", asbytes=True)}
+
+
+def _unpacked(table: pa.Table) -> list[np.ndarray]:
+    """Anchor, hash, document, start and end of all segments of some rows."""
+    found = []
+    for n, hashes, places in zip(*(table[c].to_pylist() for c in ("n", "hashes", "places")), strict=True):
+        hashes = np.frombuffer(hashes, np.uint16).reshape(-1, 5).astype(np.uint64)
+        if not len(hashes):
+            hashes = np.zeros((n, 5), np.uint64)
+        places = pa.decompress(places, decompressed_size=16 * n, codec="zstd", asbytes=True)
+        start, size = np.frombuffer(places, np.int32, offset=8 * n).astype(np.int64).reshape(2, n)
+        found.append((hashes[:, 0] | hashes[:, 1] << np.uint64(16),
+                      hashes[:, 2] | hashes[:, 3] << np.uint64(16) | hashes[:, 4] << _HIGH,
+                      np.cumsum(np.frombuffer(places, np.int64, count=n)), start, start + size))
+    if not found:
+        return [np.zeros(0, kind) for kind in (np.uint64, np.uint64, np.int64, np.int64, np.int64)]
+    return [np.concatenate(c) for c in zip(*found, strict=True)]
 
 
 def _send(buckets: int):
@@ -119,39 +155,37 @@ def _send(buckets: int):
                 found.append((*rest[:2], ids[first + row], *rest[2:]))
             if not found:
                 continue
-            anchor, own, doc, start, end = (np.concatenate(c) for c in zip(*found, strict=True))
-            order = np.lexsort((start, doc, own, anchor, anchor % np.uint64(buckets)))
-            anchor, own, doc, start, end = (c[order] for c in (anchor, own, doc, start, end))
+            columns = [np.concatenate(c) for c in zip(*found, strict=True)]
+            bucket = columns[0] % np.uint64(buckets)
+            order = np.lexsort((columns[2], columns[1], columns[0], bucket))
+            anchor, own, doc, start, end = (c[order] for c in columns)
+            # What an earlier document of the same batch has is settled here.
             done = doc > _first(_heads(anchor, own), doc) if len(doc) else np.zeros(0, bool)
             rows = []
             if done.any():
-                rows.append(_packed(int(doc[done][0] % buckets), True, anchor[:0], own[:0], doc[done], start[done], end[done]))
+                spans = _merged(doc[done], start[done], end[done])
+                rows.append(_packed(int(spans[0][0] % buckets), True, anchor[:0], own[:0], *spans))
             left = [c[~done] for c in (anchor, own, doc, start, end)]
-            cuts = np.searchsorted(left[0] % np.uint64(buckets), np.arange(buckets + 1))
+            cuts = np.searchsorted(bucket[order][~done], np.arange(buckets + 1))
             rows += [_packed(b, False, *(c[cuts[b]:cuts[b + 1]] for c in left))
                      for b in range(buckets) if cuts[b] < cuts[b + 1]]
-            yield pa.RecordBatch.from_pylist(rows, pa.schema(
-                [("bucket", pa.int32()), ("is_done", pa.bool_())] + [(name, pa.binary()) for name in _PACKED]))
+            yield pa.RecordBatch.from_pylist(rows, pa.schema(_PACKED))
     return send
 
 
 def _meet(table: pa.Table) -> pa.Table:
     """Whole segments that an earlier document has, and those whose windows must be compared."""
-    read = lambda rows: [np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in rows[name]] or [np.zeros(0, kind)])
-                         for name, kind in _PACKED.items()]
-    _, _, doc, start, end = read(table.filter(table["is_done"]))
-    results = [_by_document(doc, start.astype(np.int64), end.astype(np.int64), None)]
-    anchor, own, doc, start, end = read(table.filter(pa.compute.invert(table["is_done"])))
-    if len(anchor):
-        order = np.lexsort((start, doc, own, anchor))
-        anchor, own, doc, start, end = (c[order] for c in (anchor, own, doc, start.astype(np.int64), end.astype(np.int64)))
-        known = doc > _first(_heads(anchor, own), doc)
-        new = _heads(anchor)
-        kinds = np.add.reduceat(_heads(anchor, own), np.flatnonzero(new), dtype=np.int64)[np.cumsum(new) - 1]
-        ask = ~known & (kinds > 1)
-        results += [_by_document(doc[known], start[known], end[known], None),
-                    _by_document(doc[ask], start[ask], end[ask], anchor[ask])]
-    return pa.Table.from_batches(results)
+    _, _, *spans = _unpacked(table.filter(table["is_done"]))
+    anchor, own, doc, start, end = _unpacked(table.filter(pc.invert(table["is_done"])))
+    order = np.lexsort((start, doc, own, anchor))
+    anchor, own, doc, start, end = (c[order] for c in (anchor, own, doc, start, end))
+    known = doc > _first(_heads(anchor, own), doc)
+    new = _heads(anchor)
+    kinds = np.add.reduceat(_heads(anchor, own), np.flatnonzero(new), dtype=np.int64)[np.cumsum(new) - 1] \
+        if len(anchor) else np.zeros(0, np.int64)
+    ask = ~known & (kinds > 1)
+    gone = [np.concatenate([a, b[known]]) for a, b in zip(spans, (doc, start, end), strict=True)]
+    return pa.Table.from_batches([_by_document(*_merged(*gone)), _by_document(doc[ask], start[ask], end[ask], anchor[ask])])
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,7 +224,7 @@ def _compare(table: pa.Table) -> pa.Table:
     known = np.zeros(len(at), dtype=bool)
     known[order] = doc[order] > _first(_heads(same[order]), doc[order])
     start = table["start"].to_numpy()[segment] + inside
-    return pa.Table.from_batches([_by_document(doc[known], start[known], start[known] + WIDTH, None)])
+    return pa.Table.from_batches([_by_document(*_merged(doc[known], start[known], start[known] + WIDTH))])
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,7 +258,7 @@ def drop_repeated_passages(docs: DataFrame, run_dir: str) -> DataFrame:
     known = docs.where("doc_id is not null")
     size = known.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // BYTES_PER_BUCKET)
-    sent = known.mapInArrow(_send(buckets), "bucket int, is_done boolean, " + ", ".join(f"{c} binary" for c in _PACKED))
+    sent = known.mapInArrow(_send(buckets), "bucket int, is_done boolean, n int, hashes binary, places binary")
     marks = stage(sent.groupBy("bucket").applyInArrow(_meet, _MARKS), run_dir, "marks")
     asked = marks.where("asks").groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans"),
                                                       F.flatten(F.collect_list("anchors")).alias("anchors"))
