@@ -1,9 +1,9 @@
 """Passages that an earlier document has already, removed to the byte.
 
 A byte goes when some 50 bytes around it also stand in a document with a smaller
-id. Equal windows of 50 bytes contain the same least 12-gram, by hash, so this
+id. Equal windows of 50 bytes contain the same least 20-gram, by hash, so this
 anchor says where windows have to meet. Neighbouring windows with the same anchor
-form a segment, of which a text has one for about every 20 bytes:
+form a segment, of which a text has one for about every 16 bytes:
 
 1. Segments meet by anchor, as hashes only. One that an earlier document has as a
    whole is done. If an anchor has different segments, they may still share windows.
@@ -30,7 +30,7 @@ from dockpulse.llm import grams
 from dockpulse.llm.columns import stage
 
 WIDTH = 50
-_ANCHOR = 12
+_ANCHOR = 20
 _HIGH = np.uint64(32)
 _POSITION = np.uint64(30)
 #: About this many bytes of text are looked at together by one task.
