@@ -143,18 +143,23 @@ def _near_cut(draws: DataFrame, quotas: dict[int, int]) -> dict[int, tuple[float
     return cuts | open_
 
 
-def _fill(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Take documents in seeded order as long as they fit, then one more if that is nearer."""
-    pdf = pdf.sort_values(["draw", "doc_id"])
-    left, taken = int(pdf["left"].iloc[0]), []
-    for size in pdf["size"]:
-        taken.append(0 < size <= left)
-        left -= size * taken[-1]
-    pdf["extra"] = taken
-    rest = pdf[~pdf["extra"] & (pdf["size"] > 0)]
-    if len(rest) and abs(left - rest["size"].min()) < left:
-        pdf.loc[rest["size"].idxmin(), "extra"] = True
-    return pdf.loc[pdf["extra"], ["doc_id"]]
+def _filler(repeats: int):
+    def fill(pdf: pd.DataFrame) -> pd.DataFrame:
+        """Take documents in seeded order as long as they fit, again where repeats are left,
+        then one more if that is nearer."""
+        pdf = pdf.sort_values(["draw", "doc_id"]).drop_duplicates("doc_id")
+        sizes, left, room = pdf["size"].to_numpy(), int(pdf["left"].iloc[0]), repeats - int(pdf["passes"].iloc[0])
+        extra = [0] * len(sizes)
+        for _ in range(room):
+            for i, size in enumerate(sizes):
+                if 0 < size <= left:
+                    extra[i] += 1
+                    left -= size
+        rest = [i for i, size in enumerate(sizes) if size > 0 and extra[i] < room]
+        if rest and sizes[least := min(rest, key=lambda i: sizes[i])] < 2 * left:
+            extra[least] += 1
+        return pdf[["doc_id"]].assign(extra=extra)
+    return fill
 
 
 def select_documents(members: DataFrame, quotas: dict, run_dir: str, seed: int = 0,
@@ -184,10 +189,10 @@ def select_documents(members: DataFrame, quotas: dict, run_dir: str, seed: int =
                                   "set_no int, lo double, hi double, left long")
     cut = draws.join(F.broadcast(table), "set_no")
     extra = stage(cut.where("draw >= lo and draw < hi and left > 0").groupBy("set_no")
-                  .applyInPandas(_fill, "doc_id long"), run_dir, "extra").distinct()
-    marked = cut.join(extra.withColumn("is_extra", F.lit(True)), "doc_id", "left")
-    more = (F.col("draw") < F.col("lo")) | F.coalesce("is_extra", F.lit(False))
-    return marked.select("doc_id", "size", "sources", (F.col("passes") + more.cast("int")).alias("repeats"))
+                  .applyInPandas(_filler(repeats), "doc_id long, extra int"), run_dir, "extra")
+    more = (F.col("draw") < F.col("lo")).cast("int") + F.coalesce("extra", F.lit(0))
+    return cut.join(extra, "doc_id", "left").select(
+        "doc_id", "size", "sources", (F.col("passes") + more).alias("repeats"))
 
 
 def mix_sources(docs: DataFrame, run_dir: str, weights: tuple[int, ...] = WEIGHTS, seed: int = 0,

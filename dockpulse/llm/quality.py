@@ -74,9 +74,9 @@ def importance(docs: DataFrame, labels: DataFrame) -> DataFrame:
     marked = texts.join(F.broadcast(good), "doc_id", "left").select(
         "text", F.coalesce("is_target", F.lit(False)).alias("is_target"))
     target, every = _counts(marked)
-    ratio = np.log((target + 1) / (target.sum() + SLOTS)) - np.log((every + 1) / (every.sum() + SLOTS))
-    if not target.any():
-        ratio[:] = 0
+    usual = (every + 1) / (every.sum() + SLOTS)
+    # Slots seldom seen in good texts fall back on how usual they are, which makes the ratio 1.
+    ratio = np.log((target + SLOTS * usual) / (target.sum() + SLOTS)) - np.log(usual)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
