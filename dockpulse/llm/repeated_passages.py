@@ -12,7 +12,7 @@ form a segment, of which a text has one for about every 16 bytes:
    until all 50 bytes are compared.
 3. The spans found meet the texts.
 
-Inside a batch only the earliest document sends a segment, so a passage that very
+Of texts that one task sends together only the earliest sends a segment, so a passage that very
 many documents share stays a few rows.
 """
 
@@ -36,6 +36,9 @@ _POSITION = np.uint64(30)
 #: About this many bytes of text are looked at together by one task.
 BYTES_PER_BUCKET = 16_000_000
 
+#: A task sends what it found after about this many bytes of text.
+SENT_BYTES = 6_000_000
+
 _MARKS = "doc_id long, asks boolean, spans array<long>, anchors array<long>"
 
 
@@ -149,30 +152,35 @@ def _unpacked(table: pa.Table) -> list[np.ndarray]:
 def _send(buckets: int):
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, found = batch["doc_id"].to_numpy(), []
+            ids, found, held = batch["doc_id"].to_numpy(), [], 0
             for first, data, bounds in grams.pieces(batch["text"]):
                 row, *rest = segments(data, bounds)
                 found.append((*rest[:2], ids[first + row], *rest[2:]))
-            if not found:
-                continue
-            columns = [np.concatenate(c) for c in zip(*found, strict=True)]
-            bucket = columns[0] % np.uint64(buckets)
-            order = np.lexsort((columns[2], columns[1], columns[0], bucket))
-            anchor, own, doc, start, end = (c[order] for c in columns)
-            # What an earlier document of the same batch has is settled here.
-            done = doc > _first(_heads(anchor, own), doc) if len(doc) else np.zeros(0, bool)
-            rows = []
-            if done.any():
-                spans = _merged(doc[done], start[done], end[done])
-                rows.append(_packed(int(spans[0][0] % buckets), True, anchor[:0], own[:0], *spans))
-            left = [c[~done] for c in (anchor, own, doc, start, end)]
-            cuts = np.searchsorted(bucket[order][~done], np.arange(buckets + 1))
-            rows += [_packed(b, False, *(c[cuts[b]:cuts[b + 1]] for c in left))
-                     for b in range(buckets) if cuts[b] < cuts[b + 1]]
-            yield pa.RecordBatch.from_pylist(rows, pa.schema(_PACKED))
+                held += len(data)
+                if held >= SENT_BYTES or first + len(bounds) > len(ids):
+                    yield _dealt(found, buckets)
+                    found, held = [], 0
     return send
 
 
+def _dealt(found: list[tuple], buckets: int) -> pa.RecordBatch:
+    """Segments of some texts by bucket, without those that an earlier one of these texts has."""
+    columns = [np.concatenate(c) for c in zip(*found, strict=True)]
+    bucket = columns[0] % np.uint64(buckets)
+    order = np.lexsort((columns[2], columns[1], columns[0], bucket))
+    anchor, own, doc, start, end = (c[order] for c in columns)
+    done = doc > _first(_heads(anchor, own), doc) if len(doc) else np.zeros(0, bool)
+    rows = []
+    if done.any():
+        spans = _merged(doc[done], start[done], end[done])
+        rows.append(_packed(int(spans[0][0] % buckets), True, anchor[:0], own[:0], *spans))
+    left = [c[~done] for c in (anchor, own, doc, start, end)]
+    cuts = np.searchsorted(bucket[order][~done], np.arange(buckets + 1))
+    rows += [_packed(b, False, *(c[cuts[b]:cuts[b + 1]] for c in left))
+             for b in range(buckets) if cuts[b] < cuts[b + 1]]
+    return pa.RecordBatch.from_pylist(rows, pa.schema(_PACKED))
+
+
 def _meet(table: pa.Table) -> pa.Table:
     """Whole segments that an earlier document has, and those whose windows must be compared."""
     _, _, *spans = _unpacked(table.filter(table["is_done"]))
