@@ -68,6 +68,14 @@ class Model:
     def states(self) -> DataFrame:
         return staging.status_states(self.keyed)
 
+    @cached_property
+    def states_once(self) -> DataFrame:
+        """Classified readings straight from the landed rows, for queries that read them once.
+
+        Nothing is written, and a filter on ``snapshot_ts`` reaches the scan.
+        """
+        return staging.status_states(self.readings)
+
     @cached_property
     def stations(self) -> DataFrame:
         return staging.station_staging(self.station_info)
@@ -126,7 +134,7 @@ def stored_readings(spark, root):
 
 
 def status_states(spark, root):
-    return model(spark, root).states
+    return model(spark, root).states_once
 
 
 def station_staging(spark, root):
@@ -134,7 +142,7 @@ def station_staging(spark, root):
 
 
 def station_activity(spark, root):
-    return model(spark, root).activity
+    return marts.station_activity(model(spark, root).states_once)
 
 
 def station_dimension(spark, root):
@@ -182,7 +190,7 @@ def collection_bursts(spark, root, start=DEFAULT_START):
 
 
 def oversampling_factor(spark, root, start=DEFAULT_START):
-    return reports.oversampling_factor(model(spark, root).states, start)
+    return reports.oversampling_factor(model(spark, root).states_once, start)
 
 
 def top_outage_stations(spark, root, start=DEFAULT_START, min_hours=reports.MIN_HOURS,
@@ -227,12 +235,12 @@ def published_states(spark, root, start=DEFAULT_START):
 
 
 def reporting_diagnostics(spark, root, start=DEFAULT_START):
-    return reports.reporting_diagnostics(model(spark, root).states, start)
+    return reports.reporting_diagnostics(model(spark, root).states_once, start)
 
 
 def scope_summary(spark, root, start=DEFAULT_START):
     m = model(spark, root)
-    return reports.scope_summary(m.dim, m.readings, m.hourly, m.episodes, start)
+    return reports.scope_summary(m.dim, m.keyed, m.hourly, m.episodes, start)
 
 
 # ---------------------------------------------------------------- diagnostics
@@ -350,7 +358,7 @@ def ingest_information_files(spark, root):
 def build_marts(spark, root):
     """Full rebuild of the marts from ``status_rows`` and ``station_info``; row counts written."""
     m = model(spark, root)
-    done = build.build_marts(m.readings, m.station_info, new_run_dir(spark, "build_marts"))
+    done = build.build_marts(m.keyed, m.station_info, new_run_dir(spark, "build_marts"))
     return done.counts(spark)
 
 
@@ -437,7 +445,7 @@ def approx_episode_duration_median(spark, root, start=DEFAULT_START):
 
 
 def approx_published_states(spark, root, start=DEFAULT_START):
-    return approx.approx_published_states(model(spark, root).states, start)
+    return approx.approx_published_states(model(spark, root).states_once, start)
 
 
 def approx_station_hour_states(spark, root):
@@ -446,7 +454,7 @@ def approx_station_hour_states(spark, root):
 
 def exploration_reports(spark, root, start=DEFAULT_START):
     m = model(spark, root)
-    return report_job.exploration_reports(m.readings, m.states, m.hourly, m.dim, m.episodes, start)
+    return report_job.exploration_reports(m.keyed, m.states, m.hourly, m.dim, m.episodes, start)
 
 
 # ---------------------------------------------------------------- added domain queries
@@ -458,7 +466,7 @@ def collection_gaps(spark, root, start=DEFAULT_START):
 
 def station_capacity_drift(spark, root, start=DEFAULT_START):
     m = model(spark, root)
-    return diagnostics.station_capacity_drift(m.states, m.station_info, start)
+    return diagnostics.station_capacity_drift(m.states_once, m.station_info, start)
 
 
 def recurring_outage_hours(spark, root, start=DEFAULT_START):

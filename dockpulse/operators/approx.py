@@ -46,7 +46,7 @@ def approx_published_states(states: DataFrame, start, lg_k: int = GLOBAL_LG_K) -
                 F.hll_sketch_estimate(F.hll_sketch_agg(_state_key(), lg_k)).alias("approx_states")))
     return agg.select(
         F.col("n_readings").cast("long").alias("n_readings"),
-        F.when(F.col("n_readings") > 0, F.col("approx_states")).cast("long").alias("approx_states"),
+        F.when(F.col("n_readings") > 0, F.col("approx_states")).otherwise(0).cast("long").alias("approx_states"),
         half_up_ratio("n_readings", "approx_states", 2).alias("factor"))
 
 

@@ -3,9 +3,12 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 import fixtures
 from dockpulse import jobs
+from dockpulse.operators import quality
+from fixtures import at
 
 START = "2024-01-01 08:00:00"
 
@@ -154,3 +157,43 @@ def test_build_can_skip_dependants_of_failed_checks(spark, tmp_path):
     assert sorted(r.table_name for r in full.counts(spark).collect()) == [
         "dim_station", "fct_outage_episode", "fct_station_hour"]
     assert len(full.table(spark, build.REPORT).collect()) == 23
+
+
+def test_states_of_single_readings(spark, root):
+    got = {(r.station_id, r.snapshot_ts): r for r in jobs.status_states(spark, root).collect()}
+    flags = lambda *key: tuple(got[key][c] for c in ("is_operating", "is_empty", "is_full", "is_outage"))
+    assert flags("A", at(8, 0)) == (True, False, False, False)
+    assert flags("A", at(8, 5)) == (True, True, False, True)
+    assert flags("A", at(8, 30)) == (True, False, True, True)
+    assert flags("A", at(8, 55))[0] is False  # not renting
+    assert flags("A", at(9, 0)) == (True, True, False, True)  # a missing count is no bike
+    assert flags("A", at(9, 5)) == (False, True, True, True)  # neither bikes nor docks
+    assert not flags("A", at(9, 10))[0]  # renting unknown
+    assert flags("C", at(8, 5))[0] is False  # not installed
+
+
+def test_activity_counts_installed_readings(spark, root):
+    got = {r.station_id: (r.n_readings, r.max_bikes, r.max_docks) for r in jobs.station_activity(spark, root).collect()}
+    assert got == {"A": (11, 10, 10), "B": (2, 4, 6), "C": (1, 0, 20), "E": (1, 0, 10), "F": (1, 10, 0)}
+
+
+def test_single_pass_queries_filter_the_scan(spark, root, capsys):
+    jobs.oversampling_factor(spark, root).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "GreaterThanOrEqual(snapshot_ts" in plan and "status_rows.parquet" in plan
+
+
+def test_no_published_state_is_counted_as_zero(spark, root):
+    row = jobs.approx_published_states(spark, root, start="2030-01-01 00:00:00").first()
+    assert (row.n_readings, row.approx_states) == (0, 0)
+
+
+@pytest.mark.parametrize(("column", "value", "name"), [("outage_type", "broken", "accepted"), ("station_id", "ZZ", "relationship")])
+def test_corrupted_rows_are_found(spark, column, value, name):
+    rows = spark.createDataFrame([("A", "full"), ("A", "full")], "station_id string, outage_type string")
+    bad = rows.limit(1).withColumn(column, F.lit(value))
+    known = spark.createDataFrame([("A",)], "station_id string")
+    table = rows.unionAll(bad)
+    found = (quality.check_accepted_values(table, "outage_type", ["empty", "full"]) if name == "accepted"
+             else quality.check_relationship(table, "station_id", known, "station_id"))
+    assert found.count() == 1
