@@ -1,11 +1,7 @@
-"""One callable per query, over a folder of Parquet tables.
-
-Each function takes a SparkSession and the folder holding ``status_rows``,
-``station_info``, ``status_payloads`` and ``info_payloads`` (as
-``<name>.parquet``), builds the marts it needs from them, and returns a lazy
-DataFrame. Jobs that write tables (ingestion, model build, streams) write into
-a fresh run folder under the session's shared checkpoint folder and return
-what they wrote.
+"""Every job of the station model as a function of a session and a folder of input tables.
+
+Each returns a DataFrame. Jobs whose result needs a table several times write it once
+into a fresh folder under the session's shared checkpoint folder when they are called.
 """
 
 from __future__ import annotations
