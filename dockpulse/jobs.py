@@ -15,7 +15,7 @@ from dockpulse import DEFAULT_START
 from dockpulse.operators import approx, diagnostics, episodes, marts, quality, reports, staging
 from dockpulse.plans import build, ingest, report_job
 from dockpulse.sources import feed
-from dockpulse.sources.tables import append_readings, new_run_dir, read_input, read_readings, table_path
+from dockpulse.sources.tables import new_run_dir, read_input, read_readings, table_path
 from dockpulse.streaming import collect, marts as stream_marts
 
 
@@ -57,8 +57,7 @@ class Model:
         Every mart reads them at least twice (station activity, then the gated
         facts); writing them once spares a de-duplicating shuffle per read.
         """
-        append_readings(self.readings, self.run_dir)
-        return read_readings(self.spark, self.run_dir)
+        return self._written("raw_station_status", self.readings)
 
     @cached_property
     def states(self) -> DataFrame:
@@ -323,20 +322,21 @@ def append_status_rows(spark, root):
     return ingest.append_status_rows(m.readings, entries)
 
 
-def _status_run(spark, root, name: str) -> ingest.StatusIngest:
+def _status_run(spark, root, name: str) -> str:
     m = model(spark, root)
     warehouse = new_run_dir(spark, name)
     ingest.seed_tables(warehouse, readings=m.readings)
-    return ingest.ingest_status_files(m.status_payloads, warehouse)
+    ingest.ingest_status_files(m.status_payloads, warehouse)
+    return warehouse
 
 
 def ingest_status_files(spark, root):
     """The stored readings after ingesting the landed status files on top of ``status_rows``."""
-    return _status_run(spark, root, "ingest_status_files").readings(spark)
+    return read_readings(spark, _status_run(spark, root, "ingest_status_files"))
 
 
 def ingest_receipt(spark, root):
-    return _status_run(spark, root, "ingest_receipt").receipts(spark)
+    return ingest.read_receipts(spark, _status_run(spark, root, "ingest_receipt"))
 
 
 def ingest_information_files(spark, root):
@@ -365,7 +365,10 @@ def landing_to_marts(spark, root, as_of=None):
     ingest.seed_tables(warehouse, readings=m.readings, stations=m.station_info)
     ingest.ingest_status_files(m.status_payloads, warehouse)
     ingest.ingest_information_files(m.info_payloads, warehouse)
-    readings = read_readings(spark, warehouse)
+    # The build reads the readings several times; their copies are resolved once.
+    resolved = f"{warehouse}/build_input"
+    read_readings(spark, warehouse).write.parquet(resolved)
+    readings = spark.read.parquet(resolved)
     done = build.build_marts(readings, ingest.read_stations(spark, warehouse), warehouse)
     (quality.source_freshness(readings, "snapshot_ts", as_of)
      .write.mode("overwrite").parquet(done.path("source_freshness")))

@@ -73,6 +73,27 @@ STATIONS = StructType(
 
 STATION_COLUMNS = [f.name for f in STATIONS.fields]
 
+# What decides between copies of a key: when the file landed, which file, and the place in it.
+FILE_ARRIVAL = ["landed_at", "file_id", "pos"]
+
+# Stored copies keep their arrival. Rows loaded from an existing table have none.
+READING_COPIES = StructType(
+    READINGS.fields
+    + [
+        StructField("landed_at", TimestampType()),
+        StructField("file_id", LongType()),
+        StructField("pos", IntegerType()),
+    ]
+)
+
+STATION_COPIES = StructType(
+    STATIONS.fields
+    + [
+        StructField("file_id", LongType()),
+        StructField("pos", IntegerType()),
+    ]
+)
+
 PAYLOADS = StructType(
     [
         StructField("file_id", LongType(), False),
@@ -92,6 +113,15 @@ REJECTED = StructType(
     ]
 )
 
+# Entries read per usable status file and snapshot.
+LANDED_READS = StructType(
+    [
+        StructField("file_id", LongType()),
+        StructField("snapshot_ts", TimestampType()),
+        StructField("n_read", LongType()),
+    ]
+)
+
 RECEIPTS = StructType(
     [
         StructField("snapshot_ts", TimestampType(), False),

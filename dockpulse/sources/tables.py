@@ -4,9 +4,11 @@ Input folders hold one Parquet table per name (``<root>/<name>.parquet``, a
 file or a folder). The tables this package writes live under a warehouse
 root that the caller names:
 
-* the readings table is append-only and partitioned by ``snapshot_date``, so
-  an ingest only touches the dates it lands and time filters prune files;
-* the station table and the marts are written as numbered versions
+* collected tables are append-only. Each run writes a folder of its own
+  (``<table>/run=<id>``), so runs may overlap; copies of a key carry their
+  arrival, and readers take the one that the arrival order favours. Readings
+  are partitioned by ``snapshot_date``, so an ingest only reads the dates it lands;
+* tables derived from them are written as numbered versions
   (``<table>/version=000001``); a new version never overwrites the one being
   read, and readers take the newest version that finished (``_SUCCESS``).
 
@@ -20,7 +22,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from dockpulse.functions.timecols import utc_date
 from dockpulse.sources import schemas
@@ -120,28 +122,54 @@ def write_new_version(df: DataFrame, table_dir: str) -> str:
     return path
 
 
-# ---------------------------------------------------------------- readings table
+# ---------------------------------------------------------------- collected tables
+
+
+def run_folder(table_dir: str) -> str:
+    """A new folder for what one run adds to an append-only table."""
+    return f"{table_dir}/run={uuid.uuid4().hex[:12]}"
+
+
+def read_runs(spark: SparkSession, table_dir: str, schema: StructType) -> DataFrame:
+    """What all runs have added to an append-only table (empty when absent)."""
+    if not path_exists(spark, table_dir):
+        return empty_frame(spark, schema)
+    return spark.read.schema(schema).parquet(table_dir).select(*schema.names)
+
+
+def on_dates(table: DataFrame, dates: DataFrame) -> DataFrame:
+    """Rows of a table partitioned by snapshot date whose date is among ``dates``.
+
+    The distinct dates, one value per calendar day, become a filter on the
+    partition column, so files of other days are not read.
+    """
+    days = [r[0] for r in dates.select(SNAPSHOT_DATE).distinct().collect()]
+    return table.where(F.col(SNAPSHOT_DATE).isin(days))
 
 
 def readings_dir(root: str) -> str:
     return f"{root.rstrip('/')}/raw_station_status"
 
 
-def read_readings(spark: SparkSession, root: str, with_date: bool = False) -> DataFrame:
-    """The stored readings table under a warehouse root (empty when absent).
+def read_reading_copies(spark: SparkSession, root: str) -> DataFrame:
+    """All stored copies of readings with their arrival and ``snapshot_date``."""
+    dated = StructType(schemas.READING_COPIES.fields + [StructField(SNAPSHOT_DATE, DateType())])
+    return read_runs(spark, readings_dir(root), dated)
+
 
-    ``with_date`` keeps the ``snapshot_date`` partition column, so joins and
-    filters on it prune files.
+def first_copies(copies: DataFrame) -> DataFrame:
+    """One reading per key: the copy that arrived first.
+
+    A copy without arrival was there before any file and sorts first.
     """
-    path = readings_dir(root)
-    if not path_exists(spark, path):
-        empty = empty_frame(spark, schemas.READINGS)
-        return empty.withColumn(SNAPSHOT_DATE, utc_date("snapshot_ts")) if with_date else empty
-    table = spark.read.parquet(path)
-    cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.READINGS.fields]
-    if with_date:
-        cols.append(F.col(SNAPSHOT_DATE))
-    return table.select(*cols)
+    first = F.min_by(F.struct(*schemas.READING_VALUE_COLUMNS), F.struct(*schemas.FILE_ARRIVAL))
+    rows = copies.groupBy("snapshot_ts", "station_id").agg(first.alias("_first"))
+    return conform(rows.select("snapshot_ts", "station_id", "_first.*"), schemas.READINGS)
+
+
+def read_readings(spark: SparkSession, root: str) -> DataFrame:
+    """The stored readings under a warehouse root, one per key (empty when absent)."""
+    return first_copies(read_reading_copies(spark, root))
 
 
 def clustered_by_date(df: DataFrame, date_col: str = SNAPSHOT_DATE) -> DataFrame:
@@ -155,13 +183,10 @@ def clustered_by_date(df: DataFrame, date_col: str = SNAPSHOT_DATE) -> DataFrame
     return df.hint("rebalance", date_col)
 
 
-def append_readings(rows: DataFrame, root: str) -> None:
-    """Append keyed readings, partitioned by UTC snapshot date."""
-    out = conform(rows, schemas.READINGS).withColumn(SNAPSHOT_DATE, utc_date("snapshot_ts"))
-    (clustered_by_date(out)
-        .write.mode("append")
-        .partitionBy(SNAPSHOT_DATE)
-        .parquet(readings_dir(root)))
+def append_readings(copies: DataFrame, root: str) -> None:
+    """Append copies of readings with their arrival, partitioned by UTC snapshot date."""
+    out = conform(copies, schemas.READING_COPIES).withColumn(SNAPSHOT_DATE, utc_date("snapshot_ts"))
+    clustered_by_date(out).write.partitionBy(SNAPSHOT_DATE).parquet(run_folder(readings_dir(root)))
 
 
 # ---------------------------------------------------------------- scratch space

@@ -3,19 +3,18 @@
 The landed rows are appended to a log (partitioned by snapshot date, one copy
 of each ``(batch_id, pos)``). No watermark is used, so no late row is dropped.
 
-The hourly fact is refreshed incrementally. Its rows for one UTC date depend
-only on that date's readings and on which stations are active, so a
-micro-batch rewrites just the dates it touches (dynamic partition overwrite),
-using a per-station activity table that is merged with the batch's new keys.
-It falls back to a full rebuild when the rules make history move: a station
-whose activity flips brings its whole past in or out of the fact, and a copy
-of a stored key that arrived earlier than the stored one replaces it.
-
-The episode fact is refreshed from a cut date on: the earliest changed date,
-moved back so that no kept episode crosses it (a late reading can merge,
-split or renumber episodes of all later history). A per-(station, day)
-summary table keeps the running count of episode starts, so the numbers of
-the re-windowed episodes stay those of a rebuild over all history.
+Each micro-batch first notes which stations changed on which dates. That covers
+the new rows and, for a station that just became active, its whole past. The
+notes stay pending until the fact is written, so an attempt that fails half-way
+loses nothing: the next one takes up all that is pending.
+
+The hourly fact rewrites the noted dates (dynamic partition overwrite). The
+episode fact windows each changed station anew, from the episode that reaches
+its first changed date on; a per-(station, day) summary keeps the running count
+of episode starts, so numbers stay those of a rebuild over all history.
+
+Both are rebuilt in full when a copy of a stored key lands that arrived before
+the stored one, since this can take activity away.
 
 The freshness of the source is a plain streaming aggregate: the running
 maximum of ``snapshot_ts``, kept in the query's state, which a late file with
@@ -39,16 +38,20 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from dockpulse.functions.timecols import MICROS_PER_DAY, MICROS_PER_MINUTE, utc_date
+from dockpulse.functions.timecols import MICROS_PER_DAY, MICROS_PER_MINUTE, time_bucket, utc_date
 from dockpulse.operators import episodes, marts, quality, staging
 from dockpulse.sources import schemas
 from dockpulse.sources.tables import (
     SNAPSHOT_DATE,
     clustered_by_date,
     conform,
+    latest_version_path,
     list_children,
+    on_dates,
     path_exists,
+    read_runs,
     read_versioned,
+    run_folder,
     touch,
     write_new_version,
 )
@@ -58,11 +61,15 @@ EPISODES = "fct_outage_episode"
 COPY_KEY = [SNAPSHOT_DATE, "batch_id", "pos"]
 
 
-def landed_rows_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 100) -> DataFrame:
+LOG = StructType(schemas.LANDED_READINGS.fields + [StructField(SNAPSHOT_DATE, DateType())])
+
+
+def landed_rows_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed station rows (the ``status_rows`` layout) as a file stream over ``path``."""
-    return (spark.readStream.schema(schemas.LANDED_READINGS)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(path))
+    reader = spark.readStream.schema(schemas.LANDED_READINGS)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(path)
 
 
 def log_dir(warehouse: str) -> str:
@@ -74,52 +81,68 @@ def mart_dir(warehouse: str, name: str) -> str:
 
 
 def read_log(spark: SparkSession, warehouse: str) -> DataFrame:
-    path = log_dir(warehouse)
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schemas.LANDED_READINGS)
-    return conform(spark.read.parquet(path), schemas.LANDED_READINGS)
+    """All landed rows with their ``snapshot_date``, on which filters prune files."""
+    return read_runs(spark, log_dir(warehouse), LOG)
 
 
 def batches_dir(warehouse: str) -> str:
     return f"{warehouse.rstrip('/')}/_batches"
 
 
-REFRESHED = "_REFRESHED"
+def changes_dir(warehouse: str, mart: str) -> str:
+    return f"{warehouse.rstrip('/')}/_changes/{mart}"
+
 
+def refreshed_dir(warehouse: str, mart: str) -> str:
+    return f"{warehouse.rstrip('/')}/_refreshed/{mart}"
 
-def append_landed(batch: DataFrame, warehouse: str) -> DataFrame:
+
+def pending(spark: SparkSession, folder: str, warehouse: str, mart: str) -> list[str]:
+    """Complete subfolders of ``folder`` that no finished refresh of ``mart`` has taken in."""
+    done = set(list_children(spark, refreshed_dir(warehouse, mart)))
+    waiting = [f"{folder}/{name}" for name in list_children(spark, folder) if name not in done]
+    return [path for path in waiting if path_exists(spark, f"{path}/_SUCCESS")]
+
+
+def append_landed(batch: DataFrame, warehouse: str) -> None:
     """Append the batch's rows that the log does not hold yet (a replay adds nothing).
 
-    The appended rows are first written to a staging folder of the batch, which
-    stays pending until a refresh has taken it into account.
+    They are first written to a folder of the batch, which stays pending for
+    each mart until a refresh has taken it in.
     """
     spark = batch.sparkSession
     rows = (conform(batch, schemas.LANDED_READINGS)
             .withColumn(SNAPSHOT_DATE, utc_date("snapshot_ts"))
             .dropDuplicates(COPY_KEY))
-    path = log_dir(warehouse)
-    if path_exists(spark, path):
-        logged = spark.read.parquet(path).select(*COPY_KEY)
-        known = logged.join(rows.select(*COPY_KEY), COPY_KEY, "left_semi")
-        rows = rows.join(known, COPY_KEY, "left_anti")
+    logged = on_dates(read_log(spark, warehouse), rows).select(*COPY_KEY)
+    known = logged.join(rows.select(*COPY_KEY), COPY_KEY, "left_semi")
     staged = f"{batches_dir(warehouse)}/{uuid.uuid4().hex[:12]}"
-    rows.write.parquet(staged)
-    new = spark.read.parquet(staged)
-    clustered_by_date(new).write.mode("append").partitionBy(SNAPSHOT_DATE).parquet(path)
-    return new
+    rows.join(known, COPY_KEY, "left_anti").write.parquet(staged)
+    new = spark.read.schema(LOG).parquet(staged)
+    clustered_by_date(new).write.partitionBy(SNAPSHOT_DATE).parquet(run_folder(log_dir(warehouse)))
 
 
 ACTIVITY = StructType([
     StructField("station_id", StringType()),
-    StructField("n_readings", LongType()),
     StructField("max_bikes", IntegerType()),
     StructField("max_docks", IntegerType()),
 ])
+CHANGES = StructType([StructField("station_id", StringType()), StructField(SNAPSHOT_DATE, DateType())])
 HOUR_DATE = "hour_date"
 
 
-def activity_dir(warehouse: str) -> str:
-    return f"{warehouse.rstrip('/')}/station_activity"
+def activity_dir(warehouse: str, mart: str) -> str:
+    return f"{warehouse.rstrip('/')}/station_activity/{mart}"
+
+
+def _in_use(activity: DataFrame) -> DataFrame:
+    return activity.where((F.col("max_bikes") > 0) & (F.col("max_docks") > 0)).select("station_id")
+
+
+def _scope(spark: SparkSession, warehouse: str, mart: str, stations: DataFrame) -> DataFrame:
+    """The known stations that are active, as far as the facts need the station dimension."""
+    active = _in_use(read_versioned(spark, activity_dir(warehouse, mart), ACTIVITY))
+    return stations.join(active, "station_id", "left_semi").select("station_id", F.lit(True).alias("is_active"))
 
 
 def _hourly_for(states: DataFrame, dim: DataFrame) -> DataFrame:
@@ -134,84 +157,64 @@ def _write_hourly(hourly: DataFrame, warehouse: str, dynamic: bool) -> None:
     writer.parquet(mart_dir(warehouse, HOURLY))
 
 
-def _full_hourly(spark: SparkSession, warehouse: str, stations: DataFrame) -> None:
+def _all_states(spark: SparkSession, warehouse: str, mart: str) -> DataFrame:
+    """All classified readings, after writing the activity of every station."""
     states = staging.status_states(staging.stored_readings(read_log(spark, warehouse)))
-    activity = marts.station_activity(states)
-    write_new_version(conform(activity, ACTIVITY), activity_dir(warehouse))
-    dim = marts.station_dimension(staging.station_staging(stations),
-                                  read_versioned(spark, activity_dir(warehouse), ACTIVITY))
-    _write_hourly(_hourly_for(states, dim), warehouse, dynamic=False)
+    write_new_version(conform(marts.station_activity(states), ACTIVITY), activity_dir(warehouse, mart))
+    return states
 
 
-def merge_activity(spark: SparkSession, warehouse: str, stations: DataFrame,
-                   new: DataFrame) -> DataFrame | None:
-    """Merge the new rows into the activity table; the snapshot dates whose facts change.
+def _full_hourly(spark: SparkSession, warehouse: str, stations: DataFrame) -> None:
+    states = _all_states(spark, warehouse, HOURLY)
+    _write_hourly(_hourly_for(states, _scope(spark, warehouse, HOURLY, stations)), warehouse, dynamic=False)
+
+
+def note_changes(spark: SparkSession, warehouse: str, mart: str, new: DataFrame) -> DataFrame | None:
+    """Stations and dates whose facts the pending rows ``new`` change.
 
     Returns None when a full rebuild is needed: a new copy of a stored key
-    arrived earlier than the stored one and replaces it. Otherwise activity
-    only grows, writes its next version, and the changed dates are the ones
-    the new rows touch plus every date holding readings of a station that
-    just became active (its earlier readings enter the facts).
+    arrived before the stored one. Otherwise activity only grows. The changes
+    are written before the activity is, and those of failed attempts are
+    returned too, so a station's activation is never forgotten.
     """
-    old_activity = read_versioned(spark, activity_dir(warehouse), ACTIVITY)
-    dates = new.select(SNAPSHOT_DATE).distinct()
-    log = read_log(spark, warehouse).withColumn(SNAPSHOT_DATE, utc_date("snapshot_ts"))
-    touched = log.join(dates, SNAPSHOT_DATE, "left_semi")
     key = ["snapshot_ts", "station_id"]
     arrival = F.struct("landed_at", "batch_id", "pos")
-    new_ids = new.select(*key, "batch_id", "pos")
-    before = touched.join(new_ids, ["snapshot_ts", "station_id", "batch_id", "pos"], "left_anti")
+    touched = on_dates(read_log(spark, warehouse), new)
+    before = touched.join(new.select(*COPY_KEY), COPY_KEY, "left_anti")
     first_before = before.groupBy(*key).agg(F.min(arrival).alias("_first"))
     first_new = new.groupBy(*key).agg(F.min(arrival).alias("_new"))
     matched = first_new.join(first_before, key, "left")
-    replaced = matched.where(F.col("_first").isNotNull() & (F.col("_new") < F.col("_first"))).limit(1)
-    if not replaced.isEmpty():
+    if not matched.where(F.col("_new") < F.col("_first")).isEmpty():
         return None
     # Only new keys change the activity: merge their installed readings in.
-    fresh = staging.status_states(staging.stored_readings(new.join(
-        matched.where(F.col("_first").isNull()).select(*key), key, "left_semi").drop(SNAPSHOT_DATE)))
-    merged = (old_activity.unionByName(conform(marts.station_activity(fresh), ACTIVITY))
-              .groupBy("station_id")
-              .agg(F.sum("n_readings").cast("long").alias("n_readings"),
-                   F.max("max_bikes").alias("max_bikes"), F.max("max_docks").alias("max_docks")))
-
-    def is_active(t: str):
-        return F.coalesce((F.col(f"{t}.max_bikes") > 0) & (F.col(f"{t}.max_docks") > 0), F.lit(False))
-
-    flipped = (merged.alias("m").join(old_activity.alias("o"), "station_id", "left")
-               .where(is_active("m") & ~is_active("o")).select("station_id"))
-    past = log.join(flipped, "station_id", "left_semi").select(SNAPSHOT_DATE)
-    affected = dates.unionByName(past).distinct()
-    path = f"{batches_dir(warehouse)}/_affected-{uuid.uuid4().hex[:12]}"
-    affected.write.parquet(path)
-    write_new_version(merged, activity_dir(warehouse))
-    return spark.read.parquet(path)
-
-
-def _dim(spark: SparkSession, warehouse: str, stations: DataFrame) -> DataFrame:
-    return marts.station_dimension(staging.station_staging(stations),
-                                   read_versioned(spark, activity_dir(warehouse), ACTIVITY))
+    added = new.join(matched.where(F.col("_first").isNull()).select(*key), key, "left_semi")
+    activity = marts.station_activity(staging.status_states(staging.stored_readings(added)))
+    old = read_versioned(spark, activity_dir(warehouse, mart), ACTIVITY)
+    merged = (old.unionByName(conform(activity, ACTIVITY)).groupBy("station_id")
+              .agg(F.max("max_bikes").alias("max_bikes"), F.max("max_docks").alias("max_docks")))
+    activated = _in_use(merged).join(_in_use(old), "station_id", "left_anti")
+    changes = new.select(*CHANGES.names)
+    if not activated.isEmpty():
+        past = read_log(spark, warehouse).join(activated, "station_id", "left_semi")
+        changes = changes.unionByName(past.select(*CHANGES.names))
+    folder = changes_dir(warehouse, mart)
+    changes.distinct().write.parquet(f"{folder}/{uuid.uuid4().hex[:12]}")
+    write_new_version(merged, activity_dir(warehouse, mart))
+    return spark.read.schema(CHANGES).parquet(*pending(spark, folder, warehouse, mart)).distinct()
 
 
 def refresh_hourly(spark: SparkSession, warehouse: str, stations: DataFrame, new: DataFrame) -> str:
     """Bring the hourly fact up to date after ``new`` rows joined the log.
 
-    Rewrites the dates the new rows touch and, for stations that just became
-    active, every date holding their readings. Returns ``"full"`` or
-    ``"dates"``: which refresh ran.
+    Returns ``"full"`` or ``"dates"``: which refresh ran.
     """
-    if (not path_exists(spark, mart_dir(warehouse, HOURLY))
-            or read_versioned(spark, activity_dir(warehouse), ACTIVITY).isEmpty()):
-        _full_hourly(spark, warehouse, stations)
-        return "full"
-    affected = merge_activity(spark, warehouse, stations, new)
-    if affected is None:
+    built = path_exists(spark, f"{mart_dir(warehouse, HOURLY)}/_SUCCESS")
+    changes = note_changes(spark, warehouse, HOURLY, new) if built else None
+    if changes is None:
         _full_hourly(spark, warehouse, stations)
         return "full"
-    log = read_log(spark, warehouse).withColumn(SNAPSHOT_DATE, utc_date("snapshot_ts"))
-    window = log.join(affected, SNAPSHOT_DATE, "left_semi").drop(SNAPSHOT_DATE)
-    states = staging.status_states(staging.stored_readings(window))
-    _write_hourly(_hourly_for(states, _dim(spark, warehouse, stations)), warehouse, dynamic=True)
+    states = staging.status_states(staging.stored_readings(on_dates(read_log(spark, warehouse), changes)))
+    _write_hourly(_hourly_for(states, _scope(spark, warehouse, HOURLY, stations)), warehouse, dynamic=True)
     return "dates"
 
 
@@ -241,85 +244,76 @@ def summary_dir(warehouse: str) -> str:
     return f"{warehouse.rstrip('/')}/episode_buckets"
 
 
-def _episodes_from(local: DataFrame, summary: DataFrame, from_bucket: int | None = None) -> DataFrame:
-    edges = episodes.bucket_edges(summary)
-    if from_bucket is not None:
-        edges = edges.where(F.col("_bucket") >= from_bucket)
-    marks = episodes.with_row_end(episodes.assemble(local, edges, with_full=True), with_full=True)
-    return episodes.outage_episodes(marks)
+def _marks(local: DataFrame, summary: DataFrame) -> DataFrame:
+    joined = episodes.assemble(local, episodes.bucket_edges(summary), with_full=True)
+    return episodes.with_row_end(joined, with_full=True)
+
+
+def _local_windows(states: DataFrame, scope: DataFrame) -> DataFrame:
+    in_scope = marts.in_scope_readings(states, scope)
+    return episodes.local_windows(episodes.bucketed_states(in_scope, with_full=True))
 
 
 def _full_episodes(spark: SparkSession, warehouse: str, stations: DataFrame) -> None:
-    states = staging.status_states(staging.stored_readings(read_log(spark, warehouse)))
-    write_new_version(conform(marts.station_activity(states), ACTIVITY), activity_dir(warehouse))
-    in_scope = marts.in_scope_readings(states, _dim(spark, warehouse, stations))
-    local = episodes.local_windows(episodes.bucketed_states(in_scope, with_full=True))
+    states = _all_states(spark, warehouse, EPISODES)
+    local = _local_windows(states, _scope(spark, warehouse, EPISODES, stations))
     write_new_version(conform(episodes.bucket_summary(local), SUMMARY), summary_dir(warehouse))
     summary = read_versioned(spark, summary_dir(warehouse), SUMMARY)
-    write_new_version(conform(_episodes_from(local, summary), EPISODE), mart_dir(warehouse, EPISODES))
+    fact = episodes.outage_episodes(_marks(local, summary))
+    write_new_version(conform(fact, EPISODE), mart_dir(warehouse, EPISODES))
 
 
-def _safe_cut(old: DataFrame, first_day: int) -> int:
-    """The latest UTC day (days since epoch) at or before ``first_day`` that no kept episode crosses.
+def station_cuts(changes: DataFrame, old: DataFrame) -> DataFrame:
+    """Per changed station: the time from which its episodes are windowed anew.
 
-    An episode whose last readings lie within the gap threshold of the first
-    changed day may merge with its readings, so the cut moves back to its
-    start; repeated until no stored episode crosses the cut. Only single
-    minima come back to the driver.
+    That is the start of its first changed date or, if an episode in ``old``
+    reaches that date within the gap threshold, the start of that episode.
+    Earlier episodes of the station cannot change.
     """
-    start_us, end_us = F.unix_micros("start_ts"), F.unix_micros("end_ts")
-    reach = first_day * MICROS_PER_DAY - episodes.MAX_GAP_MIN * MICROS_PER_MINUTE
-    cut = first_day
-    near = old.where(end_us >= F.lit(reach)).agg(F.min(start_us)).first()[0]
-    if near is not None:
-        cut = min(cut, near // MICROS_PER_DAY)
-    while True:
-        cut_us = cut * MICROS_PER_DAY
-        across = (old.where((start_us < F.lit(cut_us)) & (end_us > F.lit(cut_us)))
-                  .agg(F.min(start_us)).first()[0])
-        if across is None:
-            return cut
-        cut = across // MICROS_PER_DAY
+    first = (changes.groupBy("station_id")
+             .agg((F.min(F.unix_date(SNAPSHOT_DATE)) * F.lit(MICROS_PER_DAY)).alias("_day_us")))
+    gap = F.lit(episodes.MAX_GAP_MIN * MICROS_PER_MINUTE)
+    reaching = (old.join(first, "station_id").where(F.unix_micros("end_ts") >= F.col("_day_us") - gap)
+                .groupBy("station_id").agg(F.min(F.unix_micros("start_ts")).alias("_start_us")))
+    cut = F.timestamp_micros(F.least("_day_us", "_start_us"))  # least() skips NULL
+    return (first.join(reaching, "station_id", "left")
+            .select("station_id", cut.alias("_cut_ts"), time_bucket(cut, episodes.BUCKET_HOURS).alias("_cut_bucket")))
 
 
 def refresh_episodes(spark: SparkSession, warehouse: str, stations: DataFrame, new: DataFrame) -> str:
     """Bring the episode fact up to date after ``new`` rows joined the log.
 
-    Readings are re-windowed only from a cut date on: the earliest changed
-    date, moved back so that no kept episode crosses it. Episode numbers of
-    the re-windowed part come from the per-(station, day) summary table, whose
-    running count of starts covers all history. Returns ``"full"``,
-    ``"tail"`` or ``"none"``.
+    Returns ``"full"``, ``"stations"`` or ``"none"``: which refresh ran.
     """
-    if (not path_exists(spark, mart_dir(warehouse, EPISODES))
-            or read_versioned(spark, activity_dir(warehouse), ACTIVITY).isEmpty()):
+    built = latest_version_path(spark, mart_dir(warehouse, EPISODES)) is not None
+    changes = note_changes(spark, warehouse, EPISODES, new) if built else None
+    if changes is None:
         _full_episodes(spark, warehouse, stations)
         return "full"
-    affected = merge_activity(spark, warehouse, stations, new)
-    if affected is None:
-        _full_episodes(spark, warehouse, stations)
-        return "full"
-    first_day = affected.agg(F.min(F.unix_date(SNAPSHOT_DATE))).first()[0]
-    if first_day is None:
-        return "none"
     old = read_versioned(spark, mart_dir(warehouse, EPISODES), EPISODE)
-    cut = _safe_cut(old, first_day)
-    cut_ts = F.timestamp_micros(F.lit(cut * MICROS_PER_DAY))
-    cut_bucket = cut * 24 // episodes.BUCKET_HOURS
-
-    log = read_log(spark, warehouse).withColumn(SNAPSHOT_DATE, utc_date("snapshot_ts"))
-    tail = log.where(F.col(SNAPSHOT_DATE) >= F.date_from_unix_date(F.lit(cut))).drop(SNAPSHOT_DATE)
-    states = staging.status_states(staging.stored_readings(tail))
-    in_scope = marts.in_scope_readings(states, _dim(spark, warehouse, stations))
-    local = episodes.local_windows(episodes.bucketed_states(in_scope, with_full=True))
-    kept = read_versioned(spark, summary_dir(warehouse), SUMMARY).where(F.col("_bucket") < cut_bucket)
-    write_new_version(kept.unionByName(conform(episodes.bucket_summary(local), SUMMARY)),
+    path = f"{warehouse.rstrip('/')}/_cuts/{uuid.uuid4().hex[:12]}"
+    station_cuts(changes, old).write.parquet(path)
+    cuts = spark.read.parquet(path)
+    earliest = cuts.agg(F.min(utc_date("_cut_ts"))).first()[0]
+    if earliest is None:
+        return "none"
+
+    recent = read_log(spark, warehouse).where(F.col(SNAPSHOT_DATE) >= F.lit(earliest))
+    rows = (recent.join(cuts, "station_id")
+            .where(time_bucket("snapshot_ts", episodes.BUCKET_HOURS) >= F.col("_cut_bucket")))
+    states = staging.status_states(staging.stored_readings(rows))
+    local = _local_windows(states, _scope(spark, warehouse, EPISODES, stations))
+    known = read_versioned(spark, summary_dir(warehouse), SUMMARY).join(cuts, "station_id", "left")
+    kept = known.where(F.col("_cut_bucket").isNull() | (F.col("_bucket") < F.col("_cut_bucket")))
+    write_new_version(conform(kept, SUMMARY).unionByName(conform(episodes.bucket_summary(local), SUMMARY)),
                       summary_dir(warehouse))
-    summary = read_versioned(spark, summary_dir(warehouse), SUMMARY)
-    fresh = _episodes_from(local, summary, cut_bucket)
-    write_new_version(old.where(F.col("start_ts") < cut_ts).unionByName(conform(fresh, EPISODE)),
-                      mart_dir(warehouse, EPISODES))
-    return "tail"
+    summary = read_versioned(spark, summary_dir(warehouse), SUMMARY).join(cuts, "station_id", "left_semi")
+    marks = _marks(local, summary).join(cuts, "station_id").where(F.col("snapshot_ts") >= F.col("_cut_ts"))
+    unchanged = (old.join(cuts, "station_id", "left")
+                 .where(F.col("_cut_ts").isNull() | (F.col("start_ts") < F.col("_cut_ts"))))
+    fact = conform(unchanged, EPISODE).unionByName(conform(episodes.outage_episodes(marks), EPISODE))
+    write_new_version(fact, mart_dir(warehouse, EPISODES))
+    return "stations"
 
 
 def _run(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append") -> None:
@@ -330,31 +324,22 @@ def _run(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append
 
 
 def stream_mart(spark: SparkSession, rows_path: str, stations: DataFrame, warehouse: str,
-                checkpoint: str, name: str, max_files_per_trigger: int = 100) -> DataFrame:
+                checkpoint: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep mart ``name`` (hourly or episode fact) current over the landed-row stream."""
+    refresh = {HOURLY: refresh_hourly, EPISODES: refresh_episodes}[name]
+
     def handler(batch: DataFrame, _epoch: int) -> None:
         session = batch.sparkSession
         append_landed(batch, warehouse)
-        # Every staged batch not yet refreshed, including one left by a failed attempt.
-        pending = [f"{batches_dir(warehouse)}/{b}" for b in list_children(session, batches_dir(warehouse))
-                   if not b.startswith("_")
-                   and not path_exists(session, f"{batches_dir(warehouse)}/{b}/{REFRESHED}")]
-        new = session.read.schema(_staged_schema()).parquet(*pending)
-        if name == HOURLY:
-            refresh_hourly(session, warehouse, stations, new)
-        else:
-            refresh_episodes(session, warehouse, stations, new)
-        for b in pending:
-            touch(session, f"{b}/{REFRESHED}")
+        batches = pending(session, batches_dir(warehouse), warehouse, name)
+        refresh(session, warehouse, stations, session.read.schema(LOG).parquet(*batches))
+        for path in batches + pending(session, changes_dir(warehouse, name), warehouse, name):
+            touch(session, f"{refreshed_dir(warehouse, name)}/{path.rsplit('/', 1)[1]}")
 
     _run(landed_rows_stream(spark, rows_path, max_files_per_trigger), handler, checkpoint)
     return read_mart(spark, warehouse, name)
 
 
-def _staged_schema() -> StructType:
-    return StructType(schemas.LANDED_READINGS.fields + [StructField(SNAPSHOT_DATE, DateType())])
-
-
 def read_mart(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
     if name == EPISODES:
         return read_versioned(spark, mart_dir(warehouse, EPISODES), EPISODE)

@@ -9,7 +9,7 @@ import oracle
 from dockpulse import jobs
 from dockpulse.operators import staging
 from dockpulse.plans import ingest
-from dockpulse.sources.tables import new_run_dir, read_input, read_readings
+from dockpulse.sources.tables import new_run_dir, on_dates, read_input, read_reading_copies, read_readings
 
 
 @pytest.fixture(scope="module")
@@ -73,3 +73,29 @@ def test_raw_tables_open_empty_and_typed(spark):
     assert readings.count() == 0 and stations.count() == 0
     assert readings.columns[:2] == ["snapshot_ts", "station_id"]
     assert stations.columns[0] == "station_id"
+
+
+def test_files_processed_in_reverse_give_the_same_tables(spark, folder):
+    """One file per micro-batch, newest first, against all files at once."""
+    landing = new_run_dir(spark, "test-reversed")
+    warehouses = [new_run_dir(spark, "test-order") for _ in range(2)]
+    for kind, job in (("status", ingest.ingest_status_files), ("info", ingest.ingest_information_files)):
+        files = read_input(spark, folder, f"{kind}_payloads")
+        some = files.orderBy("landed_at", "file_id").limit(6)
+        some.write.parquet(f"{landing}/{kind}")
+        some = spark.read.parquet(f"{landing}/{kind}")
+        job(some, warehouses[0])
+        for row in some.select("file_id", "landed_at").orderBy(F.desc("landed_at"), F.desc("file_id")).collect():
+            job(some.where(F.col("file_id") == row.file_id), warehouses[1])
+    whole, single = warehouses
+    assert oracle.spark_rows(read_readings(spark, whole)) == oracle.spark_rows(read_readings(spark, single))
+    assert oracle.spark_rows(ingest.read_stations(spark, whole)) == oracle.spark_rows(ingest.read_stations(spark, single))
+    assert oracle.spark_rows(ingest.read_receipts(spark, whole)) == oracle.spark_rows(ingest.read_receipts(spark, single))
+
+
+def test_ingest_reads_only_the_dates_that_files_carry(spark, folder, capsys):
+    warehouse = new_run_dir(spark, "test-dates")
+    ingest.seed_tables(warehouse, readings=staging.stored_readings(read_input(spark, folder, "status_rows")))
+    stored = read_reading_copies(spark, warehouse)
+    on_dates(stored, stored.limit(1)).explain("formatted")
+    assert "PartitionFilters: [isnotnull(snapshot_date" in capsys.readouterr().out

@@ -1,12 +1,16 @@
 """Streamed hourly and episode facts over several micro-batches equal the batch facts."""
 
 import os
+from datetime import timedelta
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+import fixtures
 import oracle
 from dockpulse import jobs
+from dockpulse.sources import schemas
 from dockpulse.sources.tables import new_run_dir, read_input
 from dockpulse.streaming import marts as stream_marts
 
@@ -40,3 +44,31 @@ def test_streamed_facts_equal_batch_over_several_batches(spark, data_dir, shuffl
         got = stream_marts.stream_mart(spark, f"{landing}/*", stations, warehouse,
                                        f"{warehouse}/_checkpoints", mart, max_files_per_trigger=1)
         assert oracle.spark_rows(got) == oracle.spark_rows(getattr(jobs, batch)(spark, folder))
+
+
+def test_failed_write_keeps_the_past_of_a_station_that_became_active(spark, tmp_path, monkeypatch):
+    # Made-up station B has no free dock until its second day.
+    first = [(fixtures.at(8, 0), "B", 0, 10, 10, 0), (fixtures.at(8, 5), "B", 0, 10, 10, 0)]
+    second = [(fixtures.at(8, 0) + timedelta(days=1), "B", 0, 4, 4, 6)]
+    for number, part in enumerate([first, second]):
+        rows = [(ts, sid, *counts, 1, 1, 1, ts, ts, number, i) for i, (ts, sid, *counts) in enumerate(part)]
+        spark.createDataFrame(rows, schemas.LANDED_READINGS).coalesce(1).write.parquet(f"{tmp_path}/rows/part={number}")
+    stations = spark.createDataFrame(fixtures.station_info(), schemas.STATIONS)
+
+    def run(mart):
+        return stream_marts.stream_mart(spark, f"{tmp_path}/rows/*", stations, f"{tmp_path}/warehouse",
+                                        f"{tmp_path}/progress-{mart}", mart, max_files_per_trigger=1)
+
+    def fail(*args, **kwargs):
+        raise OSError("made-up failure of the write")
+
+    for mart, step, expected in ((stream_marts.HOURLY, "_hourly_for", 2), (stream_marts.EPISODES, "station_cuts", 1)):
+        with monkeypatch.context() as broken:
+            whole = getattr(stream_marts, step)
+            calls = []
+            # The hourly fact passes this step in the first batch too; the episode fact only in the second.
+            broken.setattr(stream_marts, step, lambda *a: fail() if calls or mart == stream_marts.EPISODES
+                           else calls.append(1) or whole(*a))
+            with pytest.raises(StreamingQueryException):
+                run(mart)
+        assert run(mart).count() == expected
