@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from dockpulse import DEFAULT_START
-from dockpulse.operators import approx, diagnostics, episodes, marts, quality, reports, staging
+from dockpulse.operators import approx, diagnostics, episodes, marts, quality, reports, rounds, staging
 from dockpulse.plans import build, ingest, report_job
 from dockpulse.sources import feed
 from dockpulse.sources.tables import new_run_dir, read_input, read_readings, table_path
@@ -470,3 +470,35 @@ def station_capacity_drift(spark, root, start=DEFAULT_START):
 
 def recurring_outage_hours(spark, root, start=DEFAULT_START):
     return reports.recurring_outage_hours(model(spark, root).hourly, start)
+
+
+# ---------------------------------------------------------------- rounds and maintenance
+
+
+def standstill_stations(spark, root, start=DEFAULT_START):
+    m = model(spark, root)
+    return rounds.standstill_stations(m.in_scope, m.dim, start)
+
+
+def profile_regularity(spark, root, start=DEFAULT_START, time_zone="Europe/Brussels"):
+    return rounds.profile_regularity(model(spark, root).hourly, start, time_zone)
+
+
+def station_rebalancing_sheet(spark, root, start=DEFAULT_START, min_share_pct=50):
+    m = model(spark, root)
+    return rounds.station_rebalancing_sheet(m.hourly, m.dim, start, min_share_pct)
+
+
+def outages_without_alternative(spark, root, start=DEFAULT_START, radius_m=rounds.WALK_M):
+    m = model(spark, root)
+    return rounds.outages_without_alternative(m.in_scope, m.dim, start, radius_m)
+
+
+def reports_from_build(spark, root, start=DEFAULT_START, warehouse=None):
+    """The report job over the finished build in ``warehouse``; without one, a build is made first."""
+    m = model(spark, root)
+    if warehouse is None:
+        done = build.build_marts(m.keyed, m.station_info, new_run_dir(spark, "reports_from_build"))
+    else:
+        done = build.Build(warehouse)
+    return report_job.reports_from_build(done, m.readings, start)
