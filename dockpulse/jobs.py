@@ -12,7 +12,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from dockpulse import DEFAULT_START
-from dockpulse.operators import approx, diagnostics, episodes, marts, quality, reports, rounds, staging
+from dockpulse.operators import (alerts, approx, diagnostics, episodes, forecast, marts, quality, reports, rounds,
+                                 staging)
 from dockpulse.plans import build, ingest, report_job
 from dockpulse.sources import feed
 from dockpulse.sources.tables import new_run_dir, read_input, read_readings, table_path
@@ -21,10 +22,16 @@ from dockpulse.streaming import collect, marts as stream_marts
 
 @dataclass
 class Model:
-    """The staging views and marts over one folder of tables, built lazily."""
+    """The staging views and marts over one folder of tables, built lazily.
+
+    With ``start``, in-scope readings and the hourly fact only cover readings from
+    then on, and nothing older is read for them. The dimension always counts the
+    whole past. Episodes may begin before ``start``, so they need a model without it.
+    """
 
     spark: SparkSession
     root: str
+    start: object = None
 
     @cached_property
     def status_rows(self) -> DataFrame:
@@ -77,7 +84,8 @@ class Model:
 
     @cached_property
     def activity(self) -> DataFrame:
-        return marts.station_activity(self.states)
+        """Read from the landed rows where no other table needs all keyed readings."""
+        return marts.station_activity(self.states if self.start is None else self.states_once)
 
     @cached_property
     def dim(self) -> DataFrame:
@@ -86,7 +94,9 @@ class Model:
 
     @cached_property
     def in_scope(self) -> DataFrame:
-        return marts.in_scope_readings(self.states, self.dim)
+        if self.start is None:
+            return marts.in_scope_readings(self.states, self.dim)
+        return marts.in_scope_readings(reports.since(self.states_once, "snapshot_ts", self.start), self.dim)
 
     def _written(self, name: str, df: DataFrame) -> DataFrame:
         path = f"{self.run_dir}/{name}"
@@ -101,6 +111,8 @@ class Model:
     @cached_property
     def episodes(self) -> DataFrame:
         """The episode fact, written once for the same reason."""
+        if self.start is not None:
+            raise ValueError("episodes need the readings before the start time too")
         return self._written("fct_outage_episode", episodes.episodes_from_readings(self.in_scope))
 
     def logical_tables(self) -> dict[str, DataFrame]:
@@ -116,9 +128,9 @@ class Model:
         }
 
 
-def model(spark: SparkSession, root: str) -> Model:
+def model(spark: SparkSession, root: str, start=None) -> Model:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    return Model(spark, root)
+    return Model(spark, root, start)
 
 
 # ---------------------------------------------------------------- keyed tables and staging
@@ -190,7 +202,7 @@ def oversampling_factor(spark, root, start=DEFAULT_START):
 
 def top_outage_stations(spark, root, start=DEFAULT_START, min_hours=reports.MIN_HOURS,
                         k=reports.TOP_K):
-    m = model(spark, root)
+    m = model(spark, root, start)
     return reports.top_outage_stations(m.hourly, m.dim, start, min_hours, k)
 
 
@@ -203,30 +215,30 @@ def episode_duration_stats(spark, root, start=DEFAULT_START):
 
 
 def hourly_outage_profile(spark, root, start=DEFAULT_START):
-    return reports.hourly_outage_profile(model(spark, root).hourly, start)
+    return reports.hourly_outage_profile(model(spark, root, start).hourly, start)
 
 
 def peak_hours(spark, root, start=DEFAULT_START):
-    return reports.peak_hours(reports.hourly_outage_profile(model(spark, root).hourly, start))
+    return reports.peak_hours(reports.hourly_outage_profile(model(spark, root, start).hourly, start))
 
 
 def rebalancing_plan(spark, root, start=DEFAULT_START):
-    m = model(spark, root)
+    m = model(spark, root, start)
     priorities = reports.rebalancing_priorities(reports.top_outage_stations(m.hourly, m.dim, start))
     peaks = reports.peak_hours(reports.hourly_outage_profile(m.hourly, start))
     return reports.rebalancing_plan(priorities, m.hourly, m.dim, peaks, start)
 
 
 def network_rates(spark, root, start=DEFAULT_START):
-    return reports.network_rates(model(spark, root).in_scope, start)
+    return reports.network_rates(model(spark, root, start).in_scope, start)
 
 
 def rate_by_basis(spark, root, start=DEFAULT_START):
-    return reports.rate_by_basis(model(spark, root).in_scope, start)
+    return reports.rate_by_basis(model(spark, root, start).in_scope, start)
 
 
 def published_states(spark, root, start=DEFAULT_START):
-    return reports.published_states(model(spark, root).in_scope, start)
+    return reports.published_states(model(spark, root, start).in_scope, start)
 
 
 def reporting_diagnostics(spark, root, start=DEFAULT_START):
@@ -429,6 +441,13 @@ def stream_outage_episodes(spark, root):
     return _mart_stream(spark, root, "stream_outage_episodes", stream_marts.EPISODES)
 
 
+def stream_outage_alerts(spark, root, min_minutes=alerts.MIN_MINUTES):
+    """Stations that stayed empty or full for ``min_minutes``, kept current while readings land."""
+    warehouse = new_run_dir(spark, "stream_outage_alerts")
+    return stream_marts.stream_outage_alerts(spark, _stream_path(root, "status_rows"), model(spark, root).station_info,
+                                             warehouse, f"{warehouse}/_checkpoints/alerts", min_minutes)
+
+
 def stream_source_freshness(spark, root, as_of=None):
     model(spark, root)
     warehouse = new_run_dir(spark, "stream_source_freshness")
@@ -469,31 +488,42 @@ def station_capacity_drift(spark, root, start=DEFAULT_START):
 
 
 def recurring_outage_hours(spark, root, start=DEFAULT_START):
-    return reports.recurring_outage_hours(model(spark, root).hourly, start)
+    return reports.recurring_outage_hours(model(spark, root, start).hourly, start)
 
 
 # ---------------------------------------------------------------- rounds and maintenance
 
 
 def standstill_stations(spark, root, start=DEFAULT_START):
-    m = model(spark, root)
+    m = model(spark, root, start)
     return rounds.standstill_stations(m.in_scope, m.dim, start)
 
 
 def profile_regularity(spark, root, start=DEFAULT_START, time_zone="Europe/Brussels"):
-    return rounds.profile_regularity(model(spark, root).hourly, start, time_zone)
+    return rounds.profile_regularity(model(spark, root, start).hourly, start, time_zone)
 
 
 def station_rebalancing_sheet(spark, root, start=DEFAULT_START, min_share_pct=50):
-    m = model(spark, root)
+    m = model(spark, root, start)
     return rounds.station_rebalancing_sheet(m.hourly, m.dim, start, min_share_pct)
 
 
 def outages_without_alternative(spark, root, start=DEFAULT_START, radius_m=rounds.WALK_M):
-    m = model(spark, root)
+    m = model(spark, root, start)
     return rounds.outages_without_alternative(m.in_scope, m.dim, start, radius_m)
 
 
+def outage_forecast(spark, root, start=DEFAULT_START, cutoff=None):
+    """Chance of an outage within two hours for the newest station-hours, learnt from those before ``cutoff``."""
+    m = model(spark, root, start)
+    hourly = reports.since(m.hourly, "hour_ts", start)
+    cutoff = forecast.default_cutoff(hourly) if cutoff is None else cutoff
+    healthy = m._written("healthy_hours", forecast.healthy_hours(hourly))
+    if cutoff is None:  # too few hours to learn from and to forecast
+        return forecast.outage_forecast(healthy.limit(0), healthy.limit(0), start)
+    return forecast.outage_forecast(healthy, m._written("learning_hours", forecast.learning_hours(healthy, cutoff)), cutoff)
+
+
 def reports_from_build(spark, root, start=DEFAULT_START, warehouse=None):
     """The report job over the finished build in ``warehouse``; without one, a build is made first."""
     m = model(spark, root)

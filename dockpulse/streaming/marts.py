@@ -39,7 +39,7 @@ from pyspark.sql.types import (
 )
 
 from dockpulse.functions.timecols import MICROS_PER_DAY, MICROS_PER_MINUTE, time_bucket, utc_date
-from dockpulse.operators import episodes, marts, quality, staging
+from dockpulse.operators import alerts, episodes, marts, quality, staging
 from dockpulse.sources import schemas
 from dockpulse.sources.tables import (
     SNAPSHOT_DATE,
@@ -58,6 +58,7 @@ from dockpulse.sources.tables import (
 
 HOURLY = "fct_station_hour"
 EPISODES = "fct_outage_episode"
+ALERTS = "outage_alerts"
 COPY_KEY = [SNAPSHOT_DATE, "batch_id", "pos"]
 
 
@@ -203,19 +204,15 @@ def note_changes(spark: SparkSession, warehouse: str, mart: str, new: DataFrame)
     return spark.read.schema(CHANGES).parquet(*pending(spark, folder, warehouse, mart)).distinct()
 
 
-def refresh_hourly(spark: SparkSession, warehouse: str, stations: DataFrame, new: DataFrame) -> str:
-    """Bring the hourly fact up to date after ``new`` rows joined the log.
-
-    Returns ``"full"`` or ``"dates"``: which refresh ran.
-    """
+def refresh_hourly(spark: SparkSession, warehouse: str, stations: DataFrame, new: DataFrame) -> None:
+    """Bring the hourly fact up to date after ``new`` rows joined the log."""
     built = path_exists(spark, f"{mart_dir(warehouse, HOURLY)}/_SUCCESS")
     changes = note_changes(spark, warehouse, HOURLY, new) if built else None
     if changes is None:
         _full_hourly(spark, warehouse, stations)
-        return "full"
+        return
     states = staging.status_states(staging.stored_readings(on_dates(read_log(spark, warehouse), changes)))
     _write_hourly(_hourly_for(states, _scope(spark, warehouse, HOURLY, stations)), warehouse, dynamic=True)
-    return "dates"
 
 
 # ---------------------------------------------------------------- episodes
@@ -280,23 +277,24 @@ def station_cuts(changes: DataFrame, old: DataFrame) -> DataFrame:
             .select("station_id", cut.alias("_cut_ts"), time_bucket(cut, episodes.BUCKET_HOURS).alias("_cut_bucket")))
 
 
-def refresh_episodes(spark: SparkSession, warehouse: str, stations: DataFrame, new: DataFrame) -> str:
+def refresh_episodes(spark: SparkSession, warehouse: str, stations: DataFrame, new: DataFrame) -> DataFrame | None:
     """Bring the episode fact up to date after ``new`` rows joined the log.
 
-    Returns ``"full"``, ``"stations"`` or ``"none"``: which refresh ran.
+    Returns the cut of each changed station (see :func:`station_cuts`), or None
+    when the fact was rebuilt in full.
     """
     built = latest_version_path(spark, mart_dir(warehouse, EPISODES)) is not None
     changes = note_changes(spark, warehouse, EPISODES, new) if built else None
     if changes is None:
         _full_episodes(spark, warehouse, stations)
-        return "full"
+        return None
     old = read_versioned(spark, mart_dir(warehouse, EPISODES), EPISODE)
     path = f"{warehouse.rstrip('/')}/_cuts/{uuid.uuid4().hex[:12]}"
     station_cuts(changes, old).write.parquet(path)
     cuts = spark.read.parquet(path)
     earliest = cuts.agg(F.min(utc_date("_cut_ts"))).first()[0]
     if earliest is None:
-        return "none"
+        return cuts
 
     recent = read_log(spark, warehouse).where(F.col(SNAPSHOT_DATE) >= F.lit(earliest))
     rows = (recent.join(cuts, "station_id")
@@ -313,7 +311,54 @@ def refresh_episodes(spark: SparkSession, warehouse: str, stations: DataFrame, n
                  .where(F.col("_cut_ts").isNull() | (F.col("start_ts") < F.col("_cut_ts"))))
     fact = conform(unchanged, EPISODE).unionByName(conform(episodes.outage_episodes(marks), EPISODE))
     write_new_version(fact, mart_dir(warehouse, EPISODES))
-    return "stations"
+    return cuts
+
+
+# ---------------------------------------------------------------- alerts
+
+ALERT = StructType([
+    StructField("station_id", StringType()),
+    StructField("start_ts", TimestampType()),
+    StructField("end_ts", TimestampType()),
+    StructField("alert_ts", TimestampType()),
+    StructField("alert_type", StringType()),
+    StructField("bikes", IntegerType()),
+    StructField("docks", IntegerType()),
+])
+
+
+def refresh_alerts(spark: SparkSession, warehouse: str, cuts: DataFrame | None, min_minutes: int) -> None:
+    """Look anew for the alerts of the episodes that a refresh has changed.
+
+    Only the quarter hours in which an alert can fall are read from the log.
+    """
+    fact = read_versioned(spark, mart_dir(warehouse, EPISODES), EPISODE)
+    old = read_versioned(spark, mart_dir(warehouse, ALERTS), ALERT)
+    if cuts is None:
+        kept = old.limit(0)
+    else:
+        kept = old.join(cuts, "station_id", "left").where(F.col("_cut_ts").isNull() | (F.col("start_ts") < F.col("_cut_ts")))
+        fact = fact.join(cuts, "station_id").where(F.col("start_ts") >= F.col("_cut_ts"))
+    due = alerts.alert_windows(fact, min_minutes)
+    rows = on_dates(read_log(spark, warehouse), due.withColumn(SNAPSHOT_DATE, utc_date("window_ts")))
+    states = staging.status_states(staging.stored_readings(rows)).where("is_operating")
+    found = alerts.first_due_readings(due, states)
+    write_new_version(conform(kept, ALERT).unionByName(conform(found, ALERT)), mart_dir(warehouse, ALERTS))
+
+
+def stream_outage_alerts(spark: SparkSession, rows_path: str, stations: DataFrame, warehouse: str, checkpoint: str,
+                         min_minutes: int = alerts.MIN_MINUTES, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep the outage alerts current over the landed-row stream, and the episode fact with them.
+
+    An alert follows its episode: late rows may move, merge or cancel it.
+    """
+    def refresh(session: SparkSession, folder: str, known: DataFrame, new: DataFrame) -> None:
+        refresh_alerts(session, folder, refresh_episodes(session, folder, known, new), min_minutes)
+
+    _stream_refresh(spark, rows_path, stations, warehouse, checkpoint, EPISODES, refresh, max_files_per_trigger)
+    latest = (read_versioned(spark, summary_dir(warehouse), SUMMARY)
+              .groupBy("station_id").agg(F.max("_last_ts").alias("latest_ts")))
+    return alerts.with_ongoing(read_versioned(spark, mart_dir(warehouse, ALERTS), ALERT), latest)
 
 
 def _run(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append") -> None:
@@ -327,6 +372,13 @@ def stream_mart(spark: SparkSession, rows_path: str, stations: DataFrame, wareho
                 checkpoint: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep mart ``name`` (hourly or episode fact) current over the landed-row stream."""
     refresh = {HOURLY: refresh_hourly, EPISODES: refresh_episodes}[name]
+    _stream_refresh(spark, rows_path, stations, warehouse, checkpoint, name, refresh, max_files_per_trigger)
+    return read_mart(spark, warehouse, name)
+
+
+def _stream_refresh(spark: SparkSession, rows_path: str, stations: DataFrame, warehouse: str, checkpoint: str,
+                    name: str, refresh, max_files_per_trigger: int | None) -> None:
+    """Log each micro-batch, refresh with all rows pending for mart ``name``, then note them as taken in."""
 
     def handler(batch: DataFrame, _epoch: int) -> None:
         session = batch.sparkSession
@@ -337,7 +389,6 @@ def stream_mart(spark: SparkSession, rows_path: str, stations: DataFrame, wareho
             touch(session, f"{refreshed_dir(warehouse, name)}/{path.rsplit('/', 1)[1]}")
 
     _run(landed_rows_stream(spark, rows_path, max_files_per_trigger), handler, checkpoint)
-    return read_mart(spark, warehouse, name)
 
 
 def read_mart(spark: SparkSession, warehouse: str, name: str) -> DataFrame:

@@ -17,7 +17,7 @@ BATCH_QUERIES = [
     "quality_report", "parse_status_payloads", "parse_information_payloads", "rejected_payloads",
     "append_status_rows", "approx_episode_duration_median", "approx_published_states",
     "approx_station_hour_states", "exploration_reports", "collection_gaps",
-    "station_capacity_drift", "recurring_outage_hours",
+    "station_capacity_drift", "recurring_outage_hours", "outage_forecast",
 ]
 
 
@@ -32,9 +32,10 @@ def test_no_python_and_no_cartesian(spark, data_dir, name):
         assert bad not in text, f"{name} plans {bad}"
 
 
-def test_start_filter_reaches_the_scan(spark, data_dir):
+@pytest.mark.parametrize("name", ["collection_coverage", "network_rates", "published_states"])
+def test_start_filter_reaches_the_scan(spark, data_dir, name):
     root = os.path.join(data_dir, "sf0.001")
-    text = plan(jobs.collection_coverage(spark, root))
+    text = plan(getattr(jobs, name)(spark, root))
     assert "PushedFilters: [IsNotNull(snapshot_ts), GreaterThanOrEqual(snapshot_ts" in text
 
 

@@ -101,3 +101,13 @@ def test_reports_read_a_finished_build(spark, root, tmp_path, monkeypatch):
     assert got["collection_coverage", "", "first_ts"] == 1704096000
     assert got["episode_duration_stats", "full", "mean_min"] == 12.5
     assert got["hourly_outage_profile", "8", "empty_pct"] == 21.43
+
+
+def test_reports_since_a_start_equal_those_over_all_history(spark, root):
+    late = "2024-01-01 08:30:00"
+    m = jobs.model(spark, root)
+    got = jobs.hourly_outage_profile(spark, root, late).collect()
+    assert got == jobs.reports.hourly_outage_profile(m.hourly, late).collect()
+    assert [r.hour_of_day for r in got] == [9]  # the hour that holds the start is left out
+    with pytest.raises(ValueError, match="start time"):
+        _ = jobs.model(spark, root, late).episodes
