@@ -180,7 +180,12 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
 
 
 def with_known_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
-    """The rows, with all their columns, whose text is not ``und``."""
+    """The rows, with all their columns, whose text is not ``und``.
+
+    If nothing could be learnt, every text with a letter stays.
+    """
+    if model is None:
+        return docs.where(whole_text(F.col("text")).rlike(r"\p{L}"))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -155,6 +155,13 @@ def test_languages_of_unseen_texts(spark):
     assert kept.columns == df.columns and kept.count() == 240
 
 
+def test_texts_without_any_label_stay(spark):
+    table = [(1, "some words", None), (2, "12 !?", None), (3, "é", None), (4, None, None), (None, "no id", None)]
+    df = spark.createDataFrame(table, "doc_id long, text string, lang string")
+    kept = language.with_known_language(df, language.fit(df))
+    assert kept.columns == df.columns and {r["text"] for r in kept.collect()} == {"some words", "é", "no id"}
+
+
 def test_benchmark_leaks(spark):
     items = made_up_texts(30, seed=9)
     items = [(i, t) for i, t in enumerate(items) if 120 < len(t) < 2000 and t not in items[:i]][:6]
