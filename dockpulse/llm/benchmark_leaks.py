@@ -24,9 +24,10 @@ EDIT_SHARE = 0.1
 #: Evaluation texts are searched in blocks of about this many characters, so what a
 #: task holds does not grow with the evaluation set.
 BLOCK_CHARS = 4_000_000
-#: A passage longer than this is searched by excerpts of this length, each starting
-#: half a length after the one before.
-EXCERPT_CHARS = 160
+#: Passages are searched by excerpts of this length, one of which starts every ``STEP_CHARS``,
+#: so a quote of ``EXCERPT_CHARS + STEP_CHARS`` from anywhere in a passage holds a whole one.
+EXCERPT_CHARS = 69
+STEP_CHARS = 23
 _TABLE_BITS = 22
 
 
@@ -47,6 +48,17 @@ def _slot(codes: np.ndarray) -> np.ndarray:
     return (codes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _TABLE_BITS)
 
 
+def _cuts(length: int) -> list[tuple[int, int]]:
+    """Where the excerpts of a passage start and end.
+
+    Besides the overlapping ones, some of even length cover the passage without
+    overlap. If the whole passage has few enough edits, so has one of these.
+    """
+    last, parts = max(0, length - EXCERPT_CHARS), max(1, length // EXCERPT_CHARS)
+    overlapping = {(start, min(start + EXCERPT_CHARS, length)) for start in (*range(0, last, STEP_CHARS), last)}
+    return sorted(overlapping | {(i * length // parts, (i + 1) * length // parts) for i in range(parts)})
+
+
 class ExcerptIndex:
     """The q-grams of excerpts, for looking up texts."""
 
@@ -54,14 +66,10 @@ class ExcerptIndex:
         self.items, self.excerpts = [], []
         for item, text in items:
             data = np.frombuffer(text.strip().encode(), dtype=np.uint8)
-            step = EXCERPT_CHARS // 2
-            for start in range(0, max(1, len(data) - step), step):
-                end = len(data) if start + EXCERPT_CHARS + step > len(data) else start + EXCERPT_CHARS
+            for start, end in _cuts(len(data)):
                 if end - start >= 3 * Q:
                     self.items.append(item)
                     self.excerpts.append(data[start:end])
-                if end == len(data):
-                    break
         lengths = np.array([len(x) for x in self.excerpts], dtype=np.int64)
         self.edits = (lengths * EDIT_SHARE).astype(np.int64)
         self.needed = np.maximum(lengths + 1 - Q * (self.edits + 1), 3)

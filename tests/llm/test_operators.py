@@ -175,6 +175,23 @@ def test_benchmark_leaks(spark):
     assert {d for d, _ in pairs} == {0, 1}
 
 
+def test_quotes_from_benchmark_items_are_found(spark):
+    # Invented items of 95 to 900 characters, quoted in part or with an edit every eleven characters.
+    draw, texts, quoted = random.Random(4), [], set()
+    word = lambda: "".join(draw.choices("abcdefghijklmnop", k=draw.randint(2, 8)))
+    prose = lambda size: " ".join(word() for _ in range(size))[:size].strip()
+    items = [(i, prose(size)) for i, size in enumerate((95, 130, 205, 239, 300, 900))]
+    for item, text in items:
+        quotes = [text[at:at + size] for size in (95, 100, 130, 170) for at in range(0, len(text) - size + 1, 17)]
+        for quote in [*quotes, "".join("z" if i % 11 == 5 else c for i, c in enumerate(text))]:
+            quoted.add((len(texts), item))
+            texts.append(prose(150) + quote + prose(150))
+    texts += [prose(2000) for _ in range(50)]
+    found = benchmark_leaks.find_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                                       spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == quoted
+
+
 def test_quality_separates_labelled_kinds(spark, run_dir):
     draw = random.Random(5)
     good, bad = "careful method result measured shows", "click now free win prize"
