@@ -5,14 +5,13 @@ sources they belong to, a small table however large the corpus is; a min-cost
 flow routes the words of each set to the quotas of its sources, where every
 further repetition of the same words costs more than the one before. The flow
 fixes how often each set is used, and a seeded order picks the documents of the
-last, partial pass.
+last, partial pass, in which a document too long for what is left is passed over.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict, deque
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -103,22 +102,27 @@ def _cheapest(cost: dict, room: dict, near: dict) -> list:
     return path
 
 
-def _near_cut(draws: DataFrame, quotas: dict[int, int]) -> dict[int, tuple[float, float, int]]:
+def _near_cut(draws: DataFrame, open_: dict[int, tuple[float, int]]) -> dict[int, tuple[float, float, int]]:
     """For each set, the stretch of draws around its cut and the words still to take in it.
 
-    Each step counts the words in 256 bins of the stretches and goes on with the
-    bin in which a quota runs out, so the driver only sees a few sums per set.
+    ``open_`` has where each set goes on and the words it still needs; documents
+    larger than that are passed over. Each step counts the words in 256 bins of the
+    stretches and goes on with the bin in which a quota runs out, so the driver only
+    sees a few sums per set.
     """
-    cuts = {k: (0.0, 1.0, quota) for k, quota in quotas.items()}
-    open_ = dict(cuts)
+    most = {k: left for k, (_, left) in open_.items()}
+    open_ = {k: (lo, 1.0, left) for k, (lo, left) in open_.items()}
+    cuts = {}
     for _ in range(6):
         if not open_:
             break
         width = lambda k: (open_[k][1] - open_[k][0]) / _BINS
         ranges = draws.sparkSession.createDataFrame(
-            [(k, *open_[k][:2], width(k)) for k in open_], "set_no int, lo double, hi double, width double")
+            [(k, *open_[k][:2], width(k), most[k]) for k in open_],
+            "set_no int, lo double, hi double, width double, most long")
         # One row per set of sources, as many as the flow had.
-        sums = (draws.join(F.broadcast(ranges), "set_no").where("draw >= lo and draw < hi")
+        sums = (draws.join(F.broadcast(ranges), "set_no")
+                .where("draw >= lo and draw < hi and size > 0 and size <= most")
                 .groupBy("set_no", F.least(F.floor((F.col("draw") - F.col("lo")) / F.col("width")),
                                            F.lit(_BINS - 1)).alias("bin"))
                 .agg(F.sum("size").alias("words"), F.count(F.lit(1)).alias("n")).collect())
@@ -138,28 +142,60 @@ def _near_cut(draws: DataFrame, quotas: dict[int, int]) -> dict[int, tuple[float
                     break
                 left -= words
             else:
-                cuts[k] = (hi, hi, 0)
+                cuts[k] = (hi, hi, left)
                 open_.pop(k)
     return cuts | open_
 
 
-def _filler(repeats: int):
-    def fill(pdf: pd.DataFrame) -> pd.DataFrame:
-        """Take documents in seeded order as long as they fit, again where repeats are left,
-        then one more if that is nearer."""
-        pdf = pdf.sort_values(["draw", "doc_id"]).drop_duplicates("doc_id")
-        sizes, left, room = pdf["size"].to_numpy(), int(pdf["left"].iloc[0]), repeats - int(pdf["passes"].iloc[0])
-        extra = [0] * len(sizes)
-        for _ in range(room):
-            for i, size in enumerate(sizes):
-                if 0 < size <= left:
-                    extra[i] += 1
-                    left -= size
-        rest = [i for i, size in enumerate(sizes) if size > 0 and extra[i] < room]
-        if rest and sizes[least := min(rest, key=lambda i: sizes[i])] < 2 * left:
-            extra[least] += 1
-        return pdf[["doc_id"]].assign(extra=extra)
-    return fill
+def _fill(draws: DataFrame, quotas: dict[int, int], room: dict[int, int]) -> tuple[list, list, dict]:
+    """Take the documents of each set in the order of their draws wherever they fit.
+
+    A document larger than what is left of the quota is passed over and the ones
+    after it are still tried. Only when all were tried does the next pass take
+    documents again, up to ``room`` times. Returns stretches of draws (set, from,
+    to, largest size) and single draws (set, draw, largest size) to take once more,
+    and the words each set still lacks.
+    """
+    spark, stretches, single = draws.sparkSession, [], []
+    at = {k: (0.0, left) for k, left in quotas.items() if left > 0 and room[k] > 0}
+    passes, lacking = dict.fromkeys(at, 1), {}
+    while at:
+        cuts = _near_cut(draws, at)
+        stretches += [(k, at[k][0], lo, at[k][1]) for k, (lo, _, _) in cuts.items() if lo > at[k][0]]
+        table = spark.createDataFrame([(k, lo, hi, at[k][1]) for k, (lo, hi, _) in cuts.items()],
+                                      "set_no int, lo double, hi double, most long")
+        # About AROUND_CUT documents of each set. Repeated rows share their draw and are taken alike.
+        around = defaultdict(list)
+        for row in (draws.join(F.broadcast(table), "set_no")
+                    .where("draw >= lo and draw < hi and size > 0 and size <= most")
+                    .groupBy("set_no", "draw").agg(F.sum("size").alias("words")).collect()):
+            around[row["set_no"]].append((row["draw"], row["words"]))
+        for k, (_, hi, left) in cuts.items():
+            most = at[k][1]
+            for draw, words in sorted(around[k]):
+                if words <= left:
+                    single.append((k, draw, most))
+                    left -= words
+            at[k] = (hi, left)
+            if hi >= 1.0:
+                at[k], passes[k] = (0.0, left), passes[k] + 1
+            if left <= 0 or passes[k] > room[k]:
+                lacking[k] = at.pop(k)[1]
+    return stretches, single, lacking
+
+
+def _taken(draws: DataFrame, stretches: list, single: list) -> DataFrame:
+    """``draws`` with ``repeats``: the full passes and what :func:`_fill` takes besides."""
+    spark = draws.sparkSession
+    ranges = (spark.createDataFrame(stretches, "set_no int, lo double, hi double, most long").groupBy("set_no")
+              .agg(F.collect_list(F.struct("lo", "hi", "most")).alias("ranges")))
+    picks = (spark.createDataFrame(single, "set_no int, draw double, most long").groupBy("set_no", "draw")
+             .agg(F.collect_list("most").alias("picks")))
+    times = F.expr("""passes
+        + coalesce(cardinality(filter(ranges, r -> draw >= r.lo and draw < r.hi and size > 0 and size <= r.most)), 0)
+        + coalesce(cardinality(filter(picks, most -> size > 0 and size <= most)), 0)""")
+    return (draws.join(F.broadcast(ranges), "set_no", "left").join(F.broadcast(picks), ["set_no", "draw"], "left")
+            .select(*draws.columns, times.alias("repeats")))
 
 
 def select_documents(members: DataFrame, quotas: dict, run_dir: str, seed: int = 0,
@@ -184,15 +220,17 @@ def select_documents(members: DataFrame, quotas: dict, run_dir: str, seed: int =
                                     "set_no int, members array<string>, passes int")
     draws = stage(members.withColumn("draw", draw).join(F.broadcast(numbers), F.expr("sources <=> members"))
                   .select("doc_id", "size", "sources", "draw", "set_no", "passes"), run_dir, "draws")
-    cuts = _near_cut(draws, {i: int(left) for i, _, _, left in plan})
-    table = spark.createDataFrame([(i, *cut) for i, cut in cuts.items()],
-                                  "set_no int, lo double, hi double, left long")
-    cut = draws.join(F.broadcast(table), "set_no")
-    extra = stage(cut.where("draw >= lo and draw < hi and left > 0").groupBy("set_no")
-                  .applyInPandas(_filler(repeats), "doc_id long, extra int"), run_dir, "extra")
-    more = (F.col("draw") < F.col("lo")).cast("int") + F.coalesce("extra", F.lit(0))
-    return cut.join(extra, "doc_id", "left").select(
-        "doc_id", "size", "sources", (F.col("passes") + more).alias("repeats"))
+    stretches, single, lacking = _fill(draws, {i: int(left) for i, _, _, left in plan},
+                                       {i: repeats - int(passes) for i, _, passes, _ in plan})
+    # What is left fits no document. The smallest one is taken all the same if that is nearer.
+    lacks = spark.createDataFrame([(k, int(left)) for k, left in lacking.items() if left > 0], "set_no int, left long")
+    least = (_taken(draws, stretches, single).join(F.broadcast(lacks), "set_no")
+             .where(F.col("size").between(1, 2 * F.col("left") - 1) & (F.col("repeats") < repeats))
+             .groupBy("set_no", "draw", "left").agg(F.sum("size").alias("words"), F.max("repeats").alias("had"))
+             .where("words < 2 * left")
+             .groupBy("set_no", "left").agg(F.min(F.struct("words", "had", "draw")).alias("least")).collect())
+    single += [(r["set_no"], r["least"]["draw"], 2 * r["left"] - 1) for r in least]
+    return _taken(draws, stretches, single).select("doc_id", "size", "sources", "repeats")
 
 
 def mix_sources(docs: DataFrame, run_dir: str, weights: tuple[int, ...] = WEIGHTS, seed: int = 0,

@@ -138,6 +138,16 @@ def test_source_mix(docs, run_dir, tmp_path):
         assert abs(sum(r["size"] * r["repeats"] for r in own) - own[0]["target"]) <= 0.05 * own[0]["target"] + 20
 
 
+def test_long_document_at_the_cut_is_passed_over(spark, tmp_path):
+    # 600 documents of 30 words and one of 18,000, of which half the words are wanted.
+    members = spark.createDataFrame([(i, 18_000 if i == 600 else 30, ["a"]) for i in range(601)],
+                                    "doc_id long, size long, sources array<string>")
+    for seed in range(4):
+        got = mixture.select_documents(members, {"a": 17_990}, str(tmp_path / str(seed)), seed).collect()
+        assert abs(sum(r["size"] * r["repeats"] for r in got) - 17_990) <= 15
+        assert len(got) == 601 and max(r["repeats"] for r in got) == 1
+
+
 def test_languages_of_unseen_texts(spark):
     draw = random.Random(3)
     words = {"en": "the and with that from have this will your which their",
