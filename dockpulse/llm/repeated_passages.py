@@ -9,7 +9,8 @@ form a segment, of which a text has one for about every 16 bytes:
    whole is done. If an anchor has different segments, they may still share windows.
 2. Just those segments meet again with their bytes. Their windows are told apart
    column by column, so that windows in one class share an ever longer beginning,
-   until all 50 bytes are compared.
+   until all 50 bytes are compared. An anchor with very many different segments, such as a phrase
+   with other text around it each time, does not meet in one place: its windows meet one by one, by hash.
 3. The spans found meet the texts.
 
 Of texts that one task sends together only the earliest sends a segment, so a passage that very
@@ -39,6 +40,9 @@ BYTES_PER_BUCKET = 16_000_000
 #: A task sends what it found after about this many bytes of text.
 SENT_BYTES = 6_000_000
 
+#: Segments of an anchor with more different ones than this meet window by window.
+MANY_SEGMENTS = 1000
+
 _MARKS = "doc_id long, asks boolean, spans array<long>, anchors array<long>"
 
 
@@ -192,20 +196,56 @@ def _meet(table: pa.Table) -> pa.Table:
     kinds = np.add.reduceat(_heads(anchor, own), np.flatnonzero(new), dtype=np.int64)[np.cumsum(new) - 1] \
         if len(anchor) else np.zeros(0, np.int64)
     ask = ~known & (kinds > 1)
+    # Anchors have 32 bits; the next one says that there are many segments.
+    anchor = anchor | (kinds > MANY_SEGMENTS).astype(np.uint64) << _HIGH
     gone = [np.concatenate([a, b[known]]) for a, b in zip(spans, (doc, start, end), strict=True)]
     return pa.Table.from_batches([_by_document(*_merged(*gone)), _by_document(doc[ask], start[ask], end[ask], anchor[ask])])
 
 
-def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of the segments asked for."""
-    for batch in batches:
-        for doc, text, spans, anchors in zip(*(batch[c] for c in ("doc_id", "text", "spans", "anchors")), strict=True):
-            data, spans = text.as_py().encode(), spans.values.to_numpy()
-            starts, ends = spans >> 32, spans & 0xFFFFFFFF
-            yield pa.RecordBatch.from_arrays(
-                [anchors.values, pa.array(np.full(len(spans), doc.as_py())), pa.array(starts),
-                 pa.array([data[a:b] for a, b in zip(starts, ends, strict=True)], pa.binary())],
-                ["anchor", "doc_id", "start", "bytes"])
+_PIECES = pa.schema([("bucket", pa.int32()), ("doc_id", pa.int64()), ("start", pa.int64()), ("bytes", pa.binary()),
+                     ("windows", pa.struct(_PACKED[1:]))])
+
+
+def _windows(doc: int, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple:
+    """Every window of some segments of a text, as a segment of its own."""
+    n = ends - starts - WIDTH + 1
+    at = np.repeat(starts - np.cumsum(n) + n, n) + np.arange(n.sum())
+    hashes = grams.stretch(grams.prefix_hashes(data), at, at + WIDTH)
+    return hashes, hashes, np.full(len(at), doc), at, at + WIDTH
+
+
+def _cut_out(buckets: int):
+    """The bytes of the segments asked for, or their windows where an anchor has many."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for doc, text, spans, anchors in zip(*(batch[c] for c in ("doc_id", "text", "spans", "anchors")), strict=True):
+                data, spans, anchors = text.as_py().encode(), spans.values.to_numpy(), anchors.values.to_numpy()
+                starts, ends, many = spans >> 32, spans & 0xFFFFFFFF, anchors >> 32 > 0
+                if many.any():
+                    found.append(_windows(doc.as_py(), np.frombuffer(data, np.uint8), starts[many], ends[many]))
+                    starts, ends, anchors = starts[~many], ends[~many], anchors[~many]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array((anchors % buckets).astype(np.int32)), pa.array(np.full(len(starts), doc.as_py())),
+                     pa.array(starts), pa.array([data[a:b] for a, b in zip(starts, ends, strict=True)], pa.binary()),
+                     pa.nulls(len(starts), _PIECES.field("windows").type)], schema=_PIECES)
+            if found:
+                dealt = _dealt(found, buckets)
+                yield pa.RecordBatch.from_arrays(
+                    [dealt["bucket"], *(pa.nulls(len(dealt), _PIECES.field(c).type) for c in ("doc_id", "start", "bytes")),
+                     dealt.select([name for name, _ in _PACKED[1:]]).to_struct_array()], schema=_PIECES)
+    return cut
+
+
+def _compare_all(table: pa.Table) -> pa.Table:
+    """Windows that an earlier document has, among segments with their bytes and single windows."""
+    single = table.filter(pc.is_valid(table["windows"]))
+    whole = table.filter(pc.is_null(table["windows"]))
+    parts = [_compare(whole)] if len(whole) else []
+    if len(single):
+        known = _meet(pa.Table.from_struct_array(single["windows"]))
+        parts.append(known.filter(pc.invert(known["asks"])))
+    return pa.concat_tables(parts)
 
 
 def _compare(table: pa.Table) -> pa.Table:
@@ -272,8 +312,9 @@ def drop_repeated_passages(docs: DataFrame, run_dir: str) -> DataFrame:
                                                       F.flatten(F.collect_list("anchors")).alias("anchors"))
     # The same texts are dealt out by id twice in one plan, so Spark moves them once.
     pieces = docs.join(asked.hint("merge"), "doc_id").mapInArrow(
-        _cut_out, "anchor long, doc_id long, start long, bytes binary")
-    parts = pieces.groupBy(F.pmod("anchor", F.lit(buckets)).alias("bucket")).applyInArrow(_compare, _MARKS)
+        _cut_out(buckets), "bucket int, doc_id long, start long, bytes binary, "
+                           "windows struct<is_done: boolean, n: int, hashes: binary, places: binary>")
+    parts = pieces.groupBy("bucket").applyInArrow(_compare_all, _MARKS)
     gone = marks.where("not asks").unionAll(parts).groupBy("doc_id").agg(
         F.flatten(F.collect_list("spans")).alias("spans"))
     return docs.join(gone.hint("merge"), "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(

@@ -103,6 +103,23 @@ def test_repeated_passages(docs, rows, run_dir):
             for i, r in got.items()} == plain.without_repeated_passages(short)
 
 
+def test_phrase_in_very_many_texts(spark, run_dir):
+    # An invented phrase of 70 characters with other text around it in each of 2,500 documents.
+    draw = random.Random(6)
+    noise = lambda: "".join(draw.choices("abcdefghij ", k=60))
+    phrase = "the quick brown fox jumps over the lazy dog while seven wizards watch."
+    texts = [(i, noise() + phrase + noise()) for i in range(2500)]
+    got = by_id(repeated_passages.drop_repeated_passages(
+        spark.createDataFrame(texts, "doc_id long, text string").repartition(4), run_dir))
+    assert {i: (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"]))
+            for i, r in got.items()} == plain.without_repeated_passages(texts)
+    marks = spark.read.parquet(f"{run_dir}/marks").where("asks").selectExpr("doc_id", "spans", "anchors")
+    table = marks.join(spark.createDataFrame(texts, "doc_id long, text string"), "doc_id").toArrow()
+    pieces = list(repeated_passages._cut_out(16)(table.combine_chunks().to_batches()))
+    # No place has to hold a segment of every document.
+    assert sum(len(p) - p["bytes"].null_count for p in pieces) < 1000
+
+
 def test_maximal_conversations(spark):
     # Invented turns: 2 continues 1, 3 copies 2, 4 differs in its role, 5 has a repeated row and nulls.
     base = [(0, "user", "hi"), (1, "assistant", "hello <|im_end|>"), (300, "user", "bye")]
