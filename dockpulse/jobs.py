@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from dockpulse import DEFAULT_START
+from dockpulse.functions.timecols import plus_minutes, ts_literal
 from dockpulse.operators import (alerts, approx, diagnostics, episodes, forecast, marts, quality, reports, rounds,
                                  staging)
 from dockpulse.plans import build, ingest, report_job
@@ -25,8 +26,8 @@ class Model:
     """The staging views and marts over one folder of tables, built lazily.
 
     With ``start``, in-scope readings and the hourly fact only cover readings from
-    then on, and nothing older is read for them. The dimension always counts the
-    whole past. Episodes may begin before ``start``, so they need a model without it.
+    then on, and nothing older is read for them; episodes are those that begin from
+    then on, numbered from there. The dimension always counts the whole past.
     """
 
     spark: SparkSession
@@ -96,7 +97,10 @@ class Model:
     def in_scope(self) -> DataFrame:
         if self.start is None:
             return marts.in_scope_readings(self.states, self.dim)
-        return marts.in_scope_readings(reports.since(self.states_once, "snapshot_ts", self.start), self.dim)
+        return self._in_scope_since(self.start)
+
+    def _in_scope_since(self, start) -> DataFrame:
+        return marts.in_scope_readings(reports.since(self.states_once, "snapshot_ts", start), self.dim)
 
     def _written(self, name: str, df: DataFrame) -> DataFrame:
         path = f"{self.run_dir}/{name}"
@@ -110,10 +114,16 @@ class Model:
 
     @cached_property
     def episodes(self) -> DataFrame:
-        """The episode fact, written once for the same reason."""
-        if self.start is not None:
-            raise ValueError("episodes need the readings before the start time too")
-        return self._written("fct_outage_episode", episodes.episodes_from_readings(self.in_scope))
+        """The episode fact, written once for the same reason.
+
+        Whether a reading begins an episode depends on the readings up to one gap
+        before it, so with a start time nothing older than that is read.
+        """
+        if self.start is None:
+            return self._written("fct_outage_episode", episodes.episodes_from_readings(self.in_scope))
+        readings = self._in_scope_since(plus_minutes(ts_literal(self.start), -episodes.MAX_GAP_MIN))
+        found = reports.since(episodes.episodes_from_readings(readings), "start_ts", self.start)
+        return self._written("fct_outage_episode", found)
 
     def logical_tables(self) -> dict[str, DataFrame]:
         """The model's tables under the names its data checks use."""
@@ -184,16 +194,20 @@ def outage_episodes(spark, root):
 # ---------------------------------------------------------------- reports
 
 
+# Which snapshots were collected, and when the last one was, shows in the landed rows as
+# they are: every one of them leaves a reading. So nothing is keyed for these reports.
+
+
 def collection_coverage(spark, root, start=DEFAULT_START):
-    return reports.collection_coverage(model(spark, root).readings, start)
+    return reports.collection_coverage(model(spark, root).status_rows, start)
 
 
 def coverage_rate(spark, root, start=DEFAULT_START):
-    return reports.coverage_rate(reports.collection_coverage(model(spark, root).readings, start))
+    return reports.coverage_rate(reports.collection_coverage(model(spark, root).status_rows, start))
 
 
 def collection_bursts(spark, root, start=DEFAULT_START):
-    return reports.collection_bursts(model(spark, root).readings, start)
+    return reports.collection_bursts(model(spark, root).status_rows, start)
 
 
 def oversampling_factor(spark, root, start=DEFAULT_START):
@@ -211,7 +225,7 @@ def rebalancing_priorities(spark, root, start=DEFAULT_START):
 
 
 def episode_duration_stats(spark, root, start=DEFAULT_START):
-    return reports.episode_duration_stats(model(spark, root).episodes, start)
+    return reports.episode_duration_stats(model(spark, root, start).episodes, start)
 
 
 def hourly_outage_profile(spark, root, start=DEFAULT_START):
@@ -246,8 +260,8 @@ def reporting_diagnostics(spark, root, start=DEFAULT_START):
 
 
 def scope_summary(spark, root, start=DEFAULT_START):
-    m = model(spark, root)
-    return reports.scope_summary(m.dim, m.keyed, m.hourly, m.episodes, start)
+    m = model(spark, root, start)
+    return reports.scope_summary(m.dim, m.readings, m.hourly, m.episodes, start)
 
 
 # ---------------------------------------------------------------- diagnostics
@@ -308,7 +322,7 @@ def check_station_relationship(spark, root):
 
 
 def source_freshness(spark, root, as_of=None):
-    return quality.source_freshness(model(spark, root).readings, "snapshot_ts", as_of)
+    return quality.source_freshness(model(spark, root).status_rows, "snapshot_ts", as_of)
 
 
 # ---------------------------------------------------------------- feed files
@@ -363,10 +377,15 @@ def ingest_information_files(spark, root):
 # ---------------------------------------------------------------- model build
 
 
-def build_marts(spark, root):
-    """Full rebuild of the marts from ``status_rows`` and ``station_info``; row counts written."""
+def build_marts(spark, root, skip_failed_dependants=False):
+    """Full rebuild of the marts from ``status_rows`` and ``station_info``; row counts written.
+
+    With ``skip_failed_dependants``, a failed check skips the tables that depend on
+    the one it looks at, and only those that were built are returned.
+    """
     m = model(spark, root)
-    done = build.build_marts(m.keyed, m.station_info, new_run_dir(spark, "build_marts"))
+    done = build.build_marts(m.keyed, m.station_info, new_run_dir(spark, "build_marts"),
+                             skip_failed_dependants=skip_failed_dependants)
     return done.counts(spark)
 
 
@@ -459,7 +478,7 @@ def stream_source_freshness(spark, root, as_of=None):
 
 
 def approx_episode_duration_median(spark, root, start=DEFAULT_START):
-    return approx.approx_episode_duration_median(model(spark, root).episodes, start)
+    return approx.approx_episode_duration_median(model(spark, root, start).episodes, start)
 
 
 def approx_published_states(spark, root, start=DEFAULT_START):
@@ -479,7 +498,7 @@ def exploration_reports(spark, root, start=DEFAULT_START):
 
 
 def collection_gaps(spark, root, start=DEFAULT_START):
-    return diagnostics.collection_gaps(model(spark, root).readings, start)
+    return diagnostics.collection_gaps(model(spark, root).status_rows, start)
 
 
 def station_capacity_drift(spark, root, start=DEFAULT_START):

@@ -45,7 +45,8 @@ def since(df: DataFrame, ts_col: str, start) -> DataFrame:
 def collection_coverage(readings: DataFrame, start, cadence_s: int = CADENCE_S) -> DataFrame:
     """Distinct snapshots since ``start`` against the count a fixed cadence gives.
 
-    ``n_expected = round(span / cadence)``, with no ``+ 1``; all readings count.
+    ``n_expected = round(span / cadence)``, with no ``+ 1``; all readings count,
+    and further copies of one change nothing.
     """
     agg = since(readings, "snapshot_ts", start).agg(
         F.count_distinct("snapshot_ts").alias("n_snapshots"),

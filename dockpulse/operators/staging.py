@@ -45,7 +45,8 @@ def status_states(readings: DataFrame) -> DataFrame:
 
     NULL counters become 0 and NULL flags stay NULL, so ``is_operating`` follows
     three-valued logic. A NULL bike count with free docks is empty; 0 bikes and
-    0 docks is empty, full and in outage, but not operating. No row is dropped.
+    0 docks is empty, full and in outage, but not operating. Counters whose sum
+    is out of range give no ``active_slots``. No row is dropped.
     """
     bikes = F.coalesce(F.col("num_bikes_total"), F.lit(0))
     docks = F.coalesce(F.col("num_docks_available"), F.lit(0))
@@ -61,8 +62,7 @@ def status_states(readings: DataFrame) -> DataFrame:
         (F.col("is_returning") == 1).alias("accepts_returns"),
         "last_reported",
     )
-    active = F.col("bikes") + F.col("docks")
-    staged = staged.withColumn("active_slots", active.cast("int"))
+    staged = staged.withColumn("active_slots", F.try_add("bikes", "docks"))
     staged = staged.withColumn("in_service", F.col("active_slots") > 0)
     return staged.withColumns(
         {

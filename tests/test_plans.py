@@ -1,10 +1,12 @@
 """Plan checks: no Python in the hot path, no cartesian products, time filters pushed down."""
 
 import os
+import re
 
 import pytest
 
 from dockpulse import jobs
+from dockpulse.functions.timecols import ts_literal
 
 BATCH_QUERIES = [
     "stored_readings", "status_states", "station_dimension", "in_scope_readings",
@@ -42,3 +44,15 @@ def test_start_filter_reaches_the_scan(spark, data_dir, name):
 def test_scans_read_only_needed_columns(spark, data_dir):
     text = plan(jobs.namesake_stations(spark, os.path.join(data_dir, "sf0.001")))
     assert "ReadSchema: struct<station_id:string,name:string>" in text
+
+
+@pytest.mark.parametrize("name", ["collection_coverage", "coverage_rate", "collection_bursts", "collection_gaps",
+                                  "source_freshness"])
+def test_collection_reports_key_no_readings(spark, data_dir, name):
+    assert not re.search(r"hashpartitioning\(snapshot_ts#\d+, station_id#", plan(getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.001"))))
+
+
+def test_episodes_since_a_start_read_nothing_older_than_one_gap(spark, data_dir):
+    m = jobs.model(spark, os.path.join(data_dir, "sf0.001"), "2026-03-03 12:00:00")
+    readings = m._in_scope_since(ts_literal("2026-03-03 11:45:00"))
+    assert "GreaterThanOrEqual(snapshot_ts,2026-03-03T11:45:00Z)" in plan(readings)

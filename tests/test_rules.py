@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 import fixtures
 from dockpulse import jobs
-from dockpulse.operators import quality
+from dockpulse.operators import quality, reports
 from fixtures import at
 
 START = "2024-01-01 08:00:00"
@@ -197,3 +197,18 @@ def test_corrupted_rows_are_found(spark, column, value, name):
     found = (quality.check_accepted_values(table, "outage_type", ["empty", "full"]) if name == "accepted"
              else quality.check_relationship(table, "station_id", known, "station_id"))
     assert found.count() == 1
+
+
+@pytest.mark.parametrize("start", ["2024-01-01 08:05:01", "2024-01-01 08:20:00", "2024-01-01 08:45:03"])
+def test_episodes_since_a_start_equal_those_of_the_whole_past(spark, root, start):
+    """Starts on an episode's first reading, inside one, and exactly one gap after a reading."""
+    columns = ["station_id", "start_ts", "end_ts", "outage_type", "n_readings", "duration_min"]
+    whole = reports.since(jobs.outage_episodes(spark, root), "start_ts", start)
+    assert rows(jobs.model(spark, root, start).episodes, *columns) == rows(whole, *columns)
+
+
+def test_build_job_can_skip_what_depends_on_a_failed_check(spark, tmp_path):
+    """Station F has no name here, which fails a check on the staged stations."""
+    nameless = fixtures.write_tables(spark, tmp_path, stations=fixtures.station_info({"F": None}))
+    assert jobs.build_marts(spark, nameless).count() == 3
+    assert jobs.build_marts(spark, nameless, skip_failed_dependants=True).collect() == []
