@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockpulse.llm import (benchmark_leaks, chat, exact_copies, language, license_scan, mixture, near_copies,
-                           quality, repeated_lines, repeated_passages)
+from dockpulse.llm import (benchmark_leaks, chat, exact_copies, hard_negatives, language, license_scan, mixture,
+                           near_copies, quality, repeated_lines, repeated_passages, source_divergence, token_files)
 from dockpulse.sources.tables import new_run_dir, read_input
 
 
@@ -67,3 +69,24 @@ def quality_sample(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its quality and whether it enters the sample."""
     return quality.resample(read_input(spark, root, "documents"), read_input(spark, root, "labels"),
                             new_run_dir(spark, "quality"))
+
+
+def token_index(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write the token ids of all documents, and list where each document lies, with a checksum of its ids."""
+    folder = new_run_dir(spark, "tokens")
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    token_files.write_token_files(read_input(spark, root, "documents"), folder, tokenizer, end_id=2, space_splits=True)
+    return token_files.with_checksum(token_files.read_token_files(spark, folder))
+
+
+def source_audit(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language differ in wording, and by which terms."""
+    return source_divergence.source_divergence(read_input(spark, root, "documents"), new_run_dir(spark, "divergence"))
+
+
+def training_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives for one vector in a hundred, with some labels moved on by one to stand for label noise."""
+    vectors = hard_negatives.usable_vectors(read_input(spark, root, "embeddings"))
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.hard_negatives(vectors.withColumn("label", moved), F.col("vec_id") % 100 == 0,
+                                         new_run_dir(spark, "negatives"))
