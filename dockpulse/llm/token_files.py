@@ -22,9 +22,11 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,10 +34,8 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, Str
 
 from dockpulse.llm.columns import whole_text
 
-#: Bytes of token ids that a task holds before it passes them on.
-BATCH_BYTES = 16 << 20
-#: Words whose ids a task remembers; beyond them it starts anew.
-KNOWN_WORDS = 500_000
+#: Bytes of text that a task encodes at once (or one longer text), and words that the tokenizer gets at once.
+TEXT_BYTES, WORDS = 32 << 20, 10_000
 
 ENCODINGS = {
     "compression": "zstd",
@@ -46,65 +46,66 @@ ENCODINGS = {
 }
 
 
-class _Encoder(dict):
-    """The ids of words, as little-endian 32-bit integers, found when first asked for."""
-
-    def __init__(self, definition: str):
-        from tokenizers import Tokenizer
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
-        self.tokenizer = Tokenizer.from_str(definition)
-
-    def __missing__(self, text: str) -> bytes:
-        if len(self) >= KNOWN_WORDS:
-            self.clear()
-        found = self[text] = self.whole(text)
-        return found
-
-    def whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<i4").tobytes()
-
-    def by_word(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
-
-
 @lru_cache(maxsize=1)
-def _encoder(definition: str) -> _Encoder:
-    return _Encoder(definition)
-
-
-def _lists(chunks: list[bytes]) -> pa.ListArray:
-    ends = np.cumsum([0, *(len(c) // 4 for c in chunks)], dtype=np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(chunks), "<i4").astype(np.int32, copy=False)))
+def _tokenizer(definition: str):
+    from tokenizers import Tokenizer
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
+    return Tokenizer.from_str(definition)
+
+
+def _encode_texts(tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts in a row, and how many each text has."""
+    found = [np.array(tokenizer.encode(t.as_py(), add_special_tokens=False).ids, np.int32) for t in texts]
+    return np.concatenate(found), np.array([len(f) for f in found], np.int64)
+
+
+def _encode_distinct(tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """As :func:`_encode_texts`, for words without spaces: joined, since one long text takes far less time than many short ones."""
+    ids, sizes = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+    for at in range(0, len(words), WORDS):
+        some = words.slice(at, WORDS)
+        found = tokenizer.encode(" ".join(some.to_pylist()), add_special_tokens=False)
+        ends = np.cumsum(pc.utf8_length(some).to_numpy() + 1)  # with the space after each word
+        places = np.fromiter(chain.from_iterable(found.offsets), np.int64, 2 * len(found))[::2]
+        ids.append(np.array(found.ids, np.int32))
+        sizes.append(np.bincount(np.searchsorted(ends, places, "right"), minlength=len(some)))
+    return np.concatenate(ids), np.concatenate(sizes)
+
+
+def _encode_by_word(tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """As :func:`_encode_texts`, each distinct word a single time."""
+    split = pc.ascii_split_whitespace(texts)
+    words = split.flatten().dictionary_encode()
+    ids, sizes = _encode_distinct(tokenizer, words.dictionary)
+    word = words.indices.to_numpy()
+    ends = np.r_[0, np.cumsum(sizes[word])]
+    places = np.repeat((np.cumsum(sizes) - sizes)[word] - ends[:-1], sizes[word]) + np.arange(ends[-1])
+    return ids[places], np.diff(ends[np.r_[0, np.cumsum(split.value_lengths().to_numpy())]])
+
+
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in parts of bounded text size; a longer text is a part of its own."""
+    ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy().astype(np.int64))
+    at = 0
+    while at < len(ends):
+        upto = np.searchsorted(ends, (ends[at - 1] if at else 0) + TEXT_BYTES, "right")
+        yield batch.slice(at, max(1, int(upto) - at))
+        at = max(at + 1, int(upto))
 
 
 def _encoding(definition: str, end_id: int, space_splits: bool):
-    end = np.array([end_id], "<i4").tobytes()
-
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(definition)
-        ids_of = encoder.by_word if space_splits else encoder.whole
+        tokenizer, find = _tokenizer(definition), _encode_by_word if space_splits else _encode_texts
         shard, before = TaskContext.get().partitionId(), 0
-
-        def rows(batch: pa.RecordBatch, at: int, chunks: list[bytes]) -> pa.RecordBatch:
-            nonlocal before
-            sizes = np.array([len(c) // 4 for c in chunks], np.int64)
-            offsets = before + np.cumsum(sizes) - sizes
-            before += int(sizes.sum())
-            part = batch.slice(at, len(chunks))
-            columns = {"doc_id": part["doc_id"], "shard": pa.array(np.full(len(chunks), shard, np.int32)),
-                       "offset": pa.array(offsets), "n_tokens": pa.array(sizes), "tokens": _lists(chunks)}
-            return pa.RecordBatch.from_pydict(columns | ({"metadata": part["metadata"]} if "metadata" in batch.schema.names else {}))
-
-        for batch in batches:
-            chunks, held, start = [], 0, 0
-            for at, text in enumerate(batch["text"]):
-                chunks.append(ids_of(text.as_py()) + end)
-                held += len(chunks[-1])
-                if held >= BATCH_BYTES:
-                    yield rows(batch, start, chunks)
-                    chunks, held, start = [], 0, at + 1
-            if chunks:
-                yield rows(batch, start, chunks)
+        for part in (p for batch in batches for p in _slices(batch)):
+            ids, sizes = find(tokenizer, part["text"])
+            ids, sizes = np.insert(ids, np.cumsum(sizes), end_id), sizes + 1
+            ends = np.r_[0, np.cumsum(sizes)]
+            columns = {"doc_id": part["doc_id"], "shard": pa.array(np.full(len(part), shard, np.int32)),
+                       "offset": pa.array(before + ends[:-1]), "n_tokens": pa.array(sizes),
+                       "tokens": pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids))}
+            before += int(ends[-1])
+            yield pa.RecordBatch.from_pydict(columns | ({"metadata": part["metadata"]} if "metadata" in part.schema.names else {}))
 
     return encode
 
@@ -114,8 +115,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     """Encode the whole ``text`` of each document, add ``end_id`` and write the ids under ``folder``.
 
     ``space_splits`` says that the tokenizer drops white space and never joins what stands on
-    either side of it. Each distinct word is then encoded once by a task, not once per place,
-    and the longest text needs memory for its ids alone.
+    either side of it. Each distinct word of some megabytes of text is then encoded once, not
+    once per place.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
