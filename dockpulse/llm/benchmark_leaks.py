@@ -28,6 +28,8 @@ BLOCK_CHARS = 4_000_000
 #: so a quote of ``EXCERPT_CHARS + STEP_CHARS`` from anywhere in a passage holds a whole one.
 EXCERPT_CHARS = 69
 STEP_CHARS = 23
+#: Shorter items are searched word for word, without edits: with some they would turn up anywhere.
+SHORT_BYTES = 3 * Q
 _TABLE_BITS = 22
 
 
@@ -59,6 +61,37 @@ def _cuts(length: int) -> list[tuple[int, int]]:
     return sorted(overlapping | {(i * length // parts, (i + 1) * length // parts) for i in range(parts)})
 
 
+class PhraseIndex:
+    """Short items by the hash of their words, for finding them word for word."""
+
+    def __init__(self, items: list[tuple[int, str]]):
+        self.by_length = {}
+        for item, text in items:
+            data = text.strip().encode()
+            if 0 < len(data) < SHORT_BYTES:
+                _, found = self._grams(np.frombuffer(data, np.uint8), np.array([0, len(data)]), n := data.count(b" ") + 1)
+                self.by_length.setdefault(n, []).append((int(found[0]), item))
+        for n, pairs in self.by_length.items():
+            hashes, owners = zip(*sorted(pairs))
+            self.by_length[n] = np.array(hashes, np.uint64), np.array(owners, np.int64)
+
+    @staticmethod
+    def _grams(data: np.ndarray, bounds: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+        starts, ends, rows = grams.words(data, bounds)
+        found, owner = grams.word_grams(grams.stretch(grams.prefix_hashes(data), starts, ends), rows, n)
+        return owner, found
+
+    def places(self, data: np.ndarray, bounds: np.ndarray) -> list[tuple[int, int]]:
+        """Row and item of each short item that a text holds."""
+        found = set()
+        for n, (hashes, owners) in self.by_length.items():
+            rows, own = self._grams(data, bounds, n)
+            low, high = (np.searchsorted(hashes, own, side) for side in ("left", "right"))
+            for at in np.flatnonzero(high > low):
+                found.update((int(rows[at]), int(item)) for item in owners[low[at]:high[at]])
+        return sorted(found)
+
+
 class ExcerptIndex:
     """The q-grams of excerpts, for looking up texts."""
 
@@ -67,12 +100,13 @@ class ExcerptIndex:
         for item, text in items:
             data = np.frombuffer(text.strip().encode(), dtype=np.uint8)
             for start, end in _cuts(len(data)):
-                if end - start >= 3 * Q:
+                if end - start >= SHORT_BYTES:
                     self.items.append(item)
                     self.excerpts.append(data[start:end])
         lengths = np.array([len(x) for x in self.excerpts], dtype=np.int64)
-        self.edits = (lengths * EDIT_SHARE).astype(np.int64)
-        self.needed = np.maximum(lengths + 1 - Q * (self.edits + 1), 3)
+        # No more edits than leave one q-gram whole.
+        self.edits = np.minimum((lengths * EDIT_SHARE).astype(np.int64), lengths // Q - 1)
+        self.needed = lengths + 1 - Q * (self.edits + 1)
         codes = [_codes(x) for x in self.excerpts]
         flat = np.concatenate(codes) if codes else np.zeros(0, dtype=np.uint64)
         order = np.argsort(flat, kind="stable")
@@ -139,9 +173,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Returns ``doc_id``, ``item_id``, ``similarity`` (1 less the edits per
     character of the excerpt) and ``n_excerpts`` for each pair found. Texts are
-    compared by letters and digits only, without case. Null or empty texts, and
-    items under 24 characters, match nothing; documents without an id are left
-    out. Repeated rows count once.
+    compared by letters and digits only, without case. Items under 24 bytes are
+    found as whole words without edits. Null or empty texts match nothing;
+    documents without an id are left out. Repeated rows count once.
     """
     items = benchmark.where("item_id is not null").select("item_id", plain(F.col("text")).alias("text")).distinct()
     chars = items.agg(F.sum(F.char_length("text"))).first()[0] or 0
@@ -150,9 +184,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     found = None
     for block in range(max(1, n_blocks)):
         # One block of bounded size at a time; all documents meet every block.
-        index = ExcerptIndex([(r["item_id"], r["text"]) for r in items.where(
-            F.pmod(F.xxhash64("item_id"), F.lit(max(1, n_blocks))) == block).collect()])
-        part = texts.mapInArrow(_searcher(docs.sparkSession.sparkContext.broadcast(index)),
+        own = [(r["item_id"], r["text"]) for r in items.where(
+            F.pmod(F.xxhash64("item_id"), F.lit(max(1, n_blocks))) == block).collect()]
+        part = texts.mapInArrow(_searcher(docs.sparkSession.sparkContext.broadcast((ExcerptIndex(own), PhraseIndex(own)))),
                                 "doc_id long, item_id long, similarity double, excerpt int")
         found = part if found is None else found.unionAll(part)
     return found.groupBy("doc_id", "item_id").agg(
@@ -161,10 +195,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def _searcher(shared):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = shared.value
+        index, phrases = shared.value
         for batch in batches:
             ids, rows = batch["doc_id"], []
             for first, data, bounds in grams.pieces(batch["text"]):
+                rows += [(ids[first + row].as_py(), item, 1.0, -1) for row, item in phrases.places(data, bounds)]
                 row, excerpt, place = index.regions(data, bounds)
                 for some in np.array_split(np.arange(len(row)), len(row) // 500 + 1):
                     edits = index.distances(data, bounds, row[some], excerpt[some], place[some])

@@ -126,16 +126,42 @@ def _may_be_similar(percent: int) -> Column:
 
 #: Bytes of each shingle hash that travel to the comparison.
 _SENT = 5
+#: Bits of the table that tells which texts are in no pair. It has one size for every corpus;
+#: where it fills up, more texts travel than need to, and the result stays the same.
+_ID_BITS = 1 << 26
+
+
+def _in_pairs(pairs: DataFrame, side: str):
+    """A test whether ids may stand on one side of ``pairs``, for dropping the other texts where they lie."""
+    bit = F.pmod(side, F.lit(_ID_BITS))
+    words = pairs.select(F.floor(bit / 64).cast("int").alias("word"), F.pmod(bit, F.lit(64)).cast("int").alias("bit"))
+    rows = words.groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toArrow()
+    table = np.zeros(_ID_BITS // 64, np.int64)
+    table[rows["word"].to_numpy()] = rows["bits"].to_numpy()
+    shared = pairs.sparkSession.sparkContext.broadcast(table)
+
+    def test(ids: pa.Array) -> pa.Array:
+        at = ids.to_numpy() & (_ID_BITS - 1)
+        return pa.array((shared.value[at >> 6] >> (at & 63)) & 1 == 1)
+
+    return test
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, n_words: int, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose sets are similar enough, by intersecting sorted arrays.
 
     Only the sets of ``b`` travel, to the texts of ``a``; many pairs may have the same ``b``.
+    Texts in no pair stay where they are.
     """
+    is_a, is_b = _in_pairs(pairs, "a"), _in_pairs(pairs, "b")
+
+    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(is_a(batch["a"]))
 
     def arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(is_b(batch["b"]))
             sent = [own.byteswap().view(np.uint8).reshape(-1, 8)[:, :_SENT].tobytes()
                     for _, own in shingle_sets(batch["text"], n_words)]
             yield pa.RecordBatch.from_arrays([batch["b"], pa.array(sent, pa.binary())], ["b", "shingles"])
@@ -152,11 +178,9 @@ def _verified(pairs: DataFrame, docs: DataFrame, n_words: int, percent: int) ->
             yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
     # The hints keep the plan the same at every size: texts are moved, never sent to all.
-    asked = pairs.select("b").distinct().hint("shuffle_hash")
-    sets = docs.select(F.col("doc_id").alias("b"), "text").join(asked, "b", "left_semi").mapInArrow(
-        arrays, "b long, shingles binary")
-    sent = pairs.join(sets.hint("merge"), "b")
-    both = docs.select(F.col("doc_id").alias("a"), "text").join(sent.hint("merge"), "a")
+    sets = docs.select(F.col("doc_id").alias("b"), "text").mapInArrow(arrays, "b long, shingles binary")
+    sent = pairs.hint("merge").join(sets.hint("merge"), "b")
+    both = docs.select(F.col("doc_id").alias("a"), "text").mapInArrow(texts, "a long, text string").join(sent.hint("merge"), "a")
     return both.select("a", "b", "text", "shingles").mapInArrow(intersect, "a long, b long")
 
 
@@ -194,14 +218,19 @@ def near_copies(docs: DataFrame, run_dir: str, n_words: int = 5, percent: int =
         "id", "n", "bits", "rare", F.coalesce("component", "id").alias("component"),
         # A little wider than the ratio of sizes, so that rounding never puts two bands between a pair.
         F.floor(F.log("n") / F.lit(-1.01 * np.log(percent / 100))).alias("band")), run_dir, "labelled")
-    posts = labelled.select("id", "component", F.explode("rare").alias("shingle"))
-    mixed = posts.groupBy("shingle").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
+    # The smaller set of a pair shares more of itself than the larger one, so fewer of its rarest
+    # shingles must be tried. This keeps short texts from one template apart that differ in a word.
+    needed = F.ceil(F.lit(2 * percent) * F.col("n") / F.lit(100 + percent) - 1e-9)
+    posts = labelled.select("id", "component", "n", F.posexplode("rare").alias("place", "shingle")).withColumn(
+        "first", F.col("place") <= F.col("n") - needed)
+    mixed = posts.groupBy("shingle").agg(F.min("component").alias("lo"), F.max("component").alias("hi"),
+                                         F.bool_or("first").alias("tried")).where("lo < hi and tried")
     open_ = stage(posts.join(mixed.select("shingle"), "shingle").groupBy("id").agg(
-        F.collect_set("shingle").alias("shingles")).join(labelled.drop("rare"), "id"), run_dir, "open")
-    tiles = open_.select("id", "n", "bits", "component", "band", F.explode("shingles").alias("shingle"))
-    near = tiles.withColumn("band", F.explode(F.array("band", F.col("band") + 1)))
-    apart = (tiles.alias("x").join(near.alias("y"), ["shingle", "band"])
-             .where((F.col("x.component") != F.col("y.component")) & _may_be_similar(percent))
+        F.collect_set(F.struct("shingle", "first")).alias("shingles")).join(labelled.drop("rare"), "id"), run_dir, "open")
+    tiles = open_.select("id", "n", "bits", "component", "band", F.explode("shingles").alias("_")).select("*", "_.*").drop("_")
+    smaller = tiles.where("first").withColumn("band", F.explode(F.array("band", F.col("band") + 1)))
+    apart = (tiles.alias("x").join(smaller.alias("y"), ["shingle", "band"])
+             .where((F.col("x.component") != F.col("y.component")) & (F.col("x.n") >= F.col("y.n")) & _may_be_similar(percent))
              .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
     more = _verified(stage(apart, run_dir, "other-pairs"), docs, n_words, percent)
     joined = components(links.unionAll(more), run_dir, "all")

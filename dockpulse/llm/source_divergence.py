@@ -147,7 +147,7 @@ def source_divergence(docs: DataFrame, run_dir: str, min_docs: int = 30, top_ter
                            F.lit(None).cast("string").alias("term"), _share("0", "total", "n_terms").alias("p"))
     columns_of_runs = cells.select("lang", block.alias("block"), "source", "term", "p").unionByName(absent.na.fill(0, ["p"]))
     pairs = (columns_of_runs.groupBy("lang", "block").applyInArrow(_compare_block, "lang string, a string, b string, value long")
-             .groupBy("lang", "a", "b").agg(F.sum("value").alias("value")))
+             .groupBy("lang", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.sum("value").alias("value")))
     both = F.explode(F.array(F.struct(F.col("a").alias("source"), F.col("b").alias("item")),
                              F.struct(F.col("b").alias("source"), F.col("a").alias("item"))))
     pairs = pairs.select("lang", both.alias("_"), "value").select("lang", "_.source", F.lit("pair").alias("part"), "_.item", "value")

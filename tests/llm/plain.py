@@ -2,7 +2,7 @@
 
 import hashlib
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 SPACE = " \t\n\x0b\x0c\r"
 UPPER = {c: c + 32 for c in range(65, 91)}
@@ -113,3 +113,52 @@ def maximal_conversations(rows):
     return {min(c): len(c) for c in stay.values()}
 
 
+
+
+def source_divergence(docs, min_docs=30, top=50):
+    """Rows as the audit returns them, from (lang, source, text)."""
+    used, holders = defaultdict(Counter), defaultdict(Counter)
+    for lang, source, text in docs:
+        terms = re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", (text or "").translate(UPPER))
+        used[lang or "", source or ""].update(terms)
+        holders[lang or ""].update(set(terms))
+    rows = []
+    for lang, held in holders.items():
+        kept = [t for t, n in held.items() if n >= min_docs]
+        own = {s: c for (other, s), c in used.items() if other == lang}
+        whole = sum(own.values(), Counter())
+
+        def shares(count):
+            total = sum(count[t] for t in kept)
+            return [1 + 10**9 * (count[t] + 5) // (total + 5 * len(kept)) for t in kept]
+
+        p, q = {s: shares(c) for s, c in own.items()}, shares(whole)
+        for s in own:
+            pairs = sorted((-sum(abs(a - b) for a, b in zip(p[s], p[o])), o.encode(), o) for o in own if o != s)
+            terms = sorted((b - a, t.encode(), t) for a, b, t in zip(p[s], q, kept) if own[s][t] and a > b)[:top]
+            rows += [(lang, s, part, item, -value, rank) for part, found in (("pair", pairs), ("term", terms))
+                     for rank, (value, _, item) in enumerate(found, 1)]
+    return sorted(rows)
+
+
+def hard_negatives(rows, is_anchor, percent=80, k=5):
+    """Rows as the operator returns them, from (vec_id, label, vector of integers)."""
+    found, score = [], lambda a, b: sum(x * y for x, y in zip(a, b))
+    for anchor, label, vector in rows:
+        if not is_anchor(anchor):
+            continue
+        scored = sorted((-score(vector, v), i, own) for i, own, v in rows if i != anchor)
+        for high, positive, _ in [x for x in scored if x[2] == label][:k]:
+            fits = [(s, i) for s, i, own in scored if own != label and -percent * high <= -100 * s <= -100 * high]
+            found += [(anchor, positive, rank, i, -high, -s) for rank, (s, i) in enumerate(fits[:k], 1)]
+    return sorted(found)
+
+
+def fewest_edits(text, phrase):
+    """Edits that turn ``phrase`` into some stretch of ``text``."""
+    row = [0] * (len(text) + 1)
+    for i, a in enumerate(phrase, 1):
+        last, row = row, [i]
+        for j, b in enumerate(text, 1):
+            row.append(min(last[j - 1] + (a != b), last[j] + 1, row[-1] + 1))
+    return min(row)
