@@ -7,6 +7,7 @@ read back, so a failed run can be followed to the stage where it stopped.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dockpulse.llm import benchmark_leaks, exact_copies, language, mixture, near_copies
 from dockpulse.llm.columns import stage
@@ -40,9 +41,15 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents of the mix, with ``repeats``: how often training sees each."""
-    mix = mixture.mix_sources(docs, new_run_dir(spark, "mix")).where("repeats > 0").select("doc_id", "repeats")
-    return docs.join(mix.distinct().hint("shuffle_hash"), "doc_id").select(*docs.columns, "repeats")
+    """The documents of the mix, with ``repeats``: how often training sees each.
+
+    Documents are drawn by their ids, so those without one are neither counted nor
+    taken, and rows with the same id are taken alike. A column that is already
+    called ``repeats`` gives way.
+    """
+    docs = docs.where("doc_id is not null").drop("repeats")
+    mix = mixture.mix_sources(docs, new_run_dir(spark, "mix")).groupBy("doc_id").agg(F.max("repeats").alias("repeats"))
+    return docs.join(mix.where("repeats > 0").hint("shuffle_hash"), "doc_id").select(*docs.columns, "repeats")
 
 
 STAGES = [
