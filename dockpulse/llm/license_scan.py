@@ -55,8 +55,8 @@ def _templates(spark, phrases: dict[str, str], notices: dict[str, str]) -> DataF
     for is_phrase, texts in ((True, phrases), (False, notices)):
         for phrase, label in texts.items():
             parts = re.split(_BREAKS, phrase)
-            if not 2 <= len(parts) <= 64:
-                raise ValueError(f"a template needs 2 to 64 words: {phrase!r}")
+            if len(parts) < 2:
+                raise ValueError(f"a template needs 2 words or more: {phrase!r}")
             rows += [(a, b, label, i, len(parts) - 1, is_phrase)
                      for i, (a, b) in enumerate(zip(parts, parts[1:], strict=False))]
     table = spark.createDataFrame(
@@ -75,6 +75,7 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES,
     apart cover ``min_cover`` of its word pairs. Null and empty texts have no
     words and no spans. Repeated rows of one id are one document.
     """
+    # Which pairs of a template were found is kept as bits, in as many numbers as its length takes.
     text = docs.select("doc_id", words(F.col("text")).alias("w"))
     # Pair i is words i-1 and i; pair 0 is there for every document, even an empty one.
     pairs = text.select("doc_id", F.size("w").alias("n_words"), F.posexplode(
@@ -88,18 +89,18 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES,
     hits = keyed.join(F.broadcast(_templates(docs.sparkSession, phrases, notices)), "pair").where(
         "(pos = 0 and at < 0) or (l = a and r = b)")
     diagonals = (hits.groupBy("doc_id", "label", "is_phrase", "n_pairs",
-                              (F.col("pos") - 1 - F.col("at")).alias("start"))
-                 .agg(F.max("n_words").alias("n_words"),
-                      F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.greatest("at", F.lit(0))))
-                      .alias("found")))
+                              (F.col("pos") - 1 - F.col("at")).alias("start"), F.expr("greatest(at, 0) div 64").alias("part"))
+                 .agg(F.max("n_words").alias("n_words"), F.expr("bit_or(shiftleft(1L, greatest(at, 0) % 64))").alias("found")))
     along = Window.partitionBy("doc_id", "label", "is_phrase").orderBy("start")
     # A phrase must stand word for word, so its diagonals stay apart.
-    is_new = F.col("is_phrase") | (F.col("start") - F.lag("start").over(along) > slack)
+    is_new = F.col("start") - F.lag("start").over(along) > F.when(F.col("is_phrase"), 0).otherwise(slack)
     regions = diagonals.withColumn("is_new", F.coalesce(is_new, F.lit(True)).cast("int")).withColumn(
         "region", F.sum("is_new").over(along.rowsBetween(Window.unboundedPreceding, 0)))
-    spans = (regions.groupBy("doc_id", "label", "is_phrase", "n_pairs", "region")
+    region = ["doc_id", "label", "is_phrase", "n_pairs", "region"]
+    spans = (regions.groupBy(*region, "part")
              .agg(F.min("start").alias("start"), F.max("n_words").alias("n_words"),
-                  F.bit_count(F.bit_or("found")).alias("n_found")))
+                  F.bit_count(F.bit_or("found")).alias("n_found"))
+             .groupBy(*region).agg(F.min("start").alias("start"), F.max("n_words").alias("n_words"), F.sum("n_found").alias("n_found")))
     cover = F.col("n_found") / F.when(F.col("n_pairs") > 0, F.col("n_pairs"))
     is_whole = F.when(F.col("is_phrase"), F.col("n_found") == F.col("n_pairs")).otherwise(cover >= min_cover)
     span = F.struct("start", "label", cover.alias("cover"), "is_phrase")

@@ -53,8 +53,43 @@ def capped_targets(sizes: dict, weights: dict, repeats: int = 3) -> dict:
     return targets
 
 
+def _groups(supply: dict[tuple, int]) -> list[list[tuple]]:
+    """The sets of sources in groups that have no source in common."""
+    above = {}
+
+    def top(source):
+        while above.setdefault(source, source) != source:
+            above[source] = source = above[above[source]]
+        return source
+
+    for members in supply:
+        for source in members[1:]:
+            above[top(source)] = top(members[0])
+    groups = defaultdict(list)
+    for members in supply:
+        groups[top(members[0])].append(members)
+    return list(groups.values())
+
+
 def route(supply: dict[tuple, int], quotas: dict, repeats: int = 3) -> dict[tuple, int]:
-    """Words to take from each set of sources: a min-cost flow from sets to quotas.
+    """Words to take from each set of sources, so that repetitions cost least.
+
+    Sources that no document ties together are served apart, so the work grows with
+    the sizes of tied groups and not with the number of sources. A source on its own
+    gets its quota, as far as its words last.
+    """
+    taken = {}
+    for group in _groups(supply):
+        if len(group) == 1 and len(group[0]) == 1:
+            taken[group[0]] = min(repeats * supply[group[0]], round(quotas[group[0][0]]))
+        else:
+            own = {source: quotas[source] for members in group for source in members}
+            taken |= _flow({members: supply[members] for members in group}, own, repeats)
+    return taken
+
+
+def _flow(supply: dict[tuple, int], quotas: dict, repeats: int) -> dict[tuple, int]:
+    """A min-cost flow from sets of sources to the quotas of these sources.
 
     The first pass over a set's words is free, the second costs 1 a word, the third
     2. Cheapest augmenting paths are followed until the quotas are met or nothing

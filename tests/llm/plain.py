@@ -162,3 +162,23 @@ def fewest_edits(text, phrase):
         for j, b in enumerate(text, 1):
             row.append(min(last[j - 1] + (a != b), last[j] + 1, row[-1] + 1))
     return min(row)
+
+
+def notices(words, templates, slack=2, cover=0.85):
+    """Labels of templates whose word pairs stand in a text, at offsets no more than ``slack`` apart."""
+    labels = set()
+    for template, label in templates.items():
+        own = template.split()
+        wanted = list(zip(own, own[1:]))
+        offsets = defaultdict(set)
+        for at, pair in enumerate(zip(words, words[1:])):
+            for place, other in enumerate(wanted):
+                if pair == other:
+                    offsets[at - place].add(place)
+        found, last = set(), None
+        for offset in sorted(offsets):
+            found = found | offsets[offset] if last is not None and offset - last <= slack else offsets[offset]
+            last = offset
+            if len(found) >= cover * len(wanted):
+                labels.add(label)
+    return sorted(labels)

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from test_operators import made_up_texts
 
 import corpus_pipeline
-from dockpulse.llm import benchmark_leaks, hard_negatives, near_copies, source_divergence, token_files
+from dockpulse.llm import (benchmark_leaks, hard_negatives, license_scan, mixture, near_copies, source_divergence,
+                           token_files)
 
 ODD = [None, "", " \n\t ", "don't  STOP\x1cé É́ ß Σας 12345", "<|endoftext|> x", "a" * 5000, "　wide\xa0spaces\x85", "😀" * 40]
 
@@ -121,3 +122,34 @@ def test_pipeline_end_to_end(spark, tmp_path):
     got = {r.doc_id: r for r in mix.collect()}
     assert not {None, len(texts), len(texts) + 1, len(texts) + 2} & set(got)
     assert len({r.text for r in got.values()}) == len(got) > 10 and all(1 <= r.repeats <= 3 for r in got.values())
+
+
+def test_long_licence_texts_are_found_with_small_changes(spark):
+    """Invented licence texts of 20 to 300 words, whole, with words left out, added or replaced, and cut in half."""
+    draw = random.Random(6)
+    prose = lambda n: [f"w{draw.randrange(400)}" for _ in range(n)]
+    notices = {" ".join(prose(n)): f"long-{n}" for n in (20, 63, 66, 130, 300)}
+    texts = []
+    for notice in notices:
+        own = notice.split()
+        texts += [own, own[:9] + own[10:], own[:9] + ["new"] + own[9:], own[:9] + ["new"] + own[10:], own[:len(own) // 2], own[::-1]]
+    docs = [(i, prose(40) + own + prose(40)) for i, own in enumerate(texts)]
+    found = license_scan.scan_licenses(spark.createDataFrame([(i, " ".join(t)) for i, t in docs], "doc_id long, text string"), {"cc by": "cc-by"}, notices)
+    got = {r.doc_id: r.labels for r in license_scan.license_summary(found).collect()}
+    assert got == {i: ",".join(plain.notices(t, notices)) for i, t in docs}
+    assert sum(bool(labels) for labels in got.values()) == 4 * len(notices)
+
+
+def test_very_many_sources_are_routed(spark):
+    supply = {(f"s{i}",): 100 + i for i in range(10_000)} | {("s1", "s2"): 50}
+    taken = mixture.route(supply, {f"s{i}": 3 * i for i in range(10_000)})
+    assert taken[("s200",)] == 600 and taken[("s9",)] == 27 and taken[("s9000",)] == 27_000
+
+
+def test_documents_of_several_sources_fill_the_quotas(spark, tmp_path):
+    members = spark.createDataFrame([(i, 10 + i % 7, [["a"], ["a", "b"], ["b", "c"]][i % 3]) for i in range(900)],
+                                    "doc_id long, size long, sources array<string>")
+    got = mixture.select_documents(members, {"a": 3000, "b": 5000, "c": 4000}, str(tmp_path)).collect()
+    assert abs(sum(r["size"] * r["repeats"] for r in got) - 12_000) <= 30
+    # Words that only a can use are at most a quota of a.
+    assert sum(r["size"] * r["repeats"] for r in got if r["sources"] == ["a"]) <= 3000 + 10
