@@ -36,6 +36,8 @@ from dockpulse.llm.columns import whole_text
 
 #: Bytes of text that a task encodes at once (or one longer text), and words that the tokenizer gets at once.
 TEXT_BYTES, WORDS = 32 << 20, 10_000
+#: Distinct words whose ids a worker remembers; beyond them it starts anew.
+KNOWN_WORDS = 1_000_000
 
 ENCODINGS = {
     "compression": "zstd",
@@ -72,15 +74,45 @@ def _encode_distinct(tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray
     return np.concatenate(ids), np.concatenate(sizes)
 
 
+class _Vocabulary:
+    """The ids of the words met so far, each encoded once."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer = tokenizer
+        self.forget()
+
+    def forget(self) -> None:
+        self.words, self.ids, self.sizes = pa.array([], pa.string()), np.zeros(0, np.int32), np.zeros(0, np.int64)
+
+    def places(self, words: pa.Array) -> np.ndarray:
+        """Where distinct words stand in the vocabulary, which takes up the new ones."""
+        if len(self.words) + len(words) > KNOWN_WORDS:
+            self.forget()
+        found = pc.index_in(words, value_set=self.words)
+        is_new = pc.is_null(found)
+        new = words.filter(is_new)
+        places = pc.fill_null(found, 0).to_numpy().astype(np.int64)
+        places[is_new.to_numpy(zero_copy_only=False)] = len(self.words) + np.arange(len(new))
+        ids, sizes = _encode_distinct(self.tokenizer, new)
+        self.words = pa.concat_arrays([self.words, new])
+        self.ids, self.sizes = np.concatenate([self.ids, ids]), np.concatenate([self.sizes, sizes])
+        return places
+
+
+@lru_cache(maxsize=1)
+def _vocabulary(tokenizer) -> _Vocabulary:
+    return _Vocabulary(tokenizer)
+
+
 def _encode_by_word(tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """As :func:`_encode_texts`, each distinct word a single time."""
-    split = pc.ascii_split_whitespace(texts)
+    split, known = pc.ascii_split_whitespace(texts), _vocabulary(tokenizer)
     words = split.flatten().dictionary_encode()
-    ids, sizes = _encode_distinct(tokenizer, words.dictionary)
-    word = words.indices.to_numpy()
-    ends = np.r_[0, np.cumsum(sizes[word])]
-    places = np.repeat((np.cumsum(sizes) - sizes)[word] - ends[:-1], sizes[word]) + np.arange(ends[-1])
-    return ids[places], np.diff(ends[np.r_[0, np.cumsum(split.value_lengths().to_numpy())]])
+    word = known.places(words.dictionary)[words.indices.to_numpy()]
+    sizes, starts = known.sizes[word], (np.cumsum(known.sizes) - known.sizes)[word]
+    ends = np.r_[0, np.cumsum(sizes)]
+    ids = known.ids[np.repeat(starts - ends[:-1], sizes) + np.arange(ends[-1])]
+    return ids, np.diff(ends[np.r_[0, np.cumsum(split.value_lengths().to_numpy())]])
 
 
 def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -115,8 +147,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     """Encode the whole ``text`` of each document, add ``end_id`` and write the ids under ``folder``.
 
     ``space_splits`` says that the tokenizer drops white space and never joins what stands on
-    either side of it. Each distinct word of some megabytes of text is then encoded once, not
-    once per place.
+    either side of it. A worker then encodes each distinct word once, not once per place.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
