@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MICROS_PER_SECOND = 1_000_000
@@ -71,3 +71,9 @@ def time_bucket(ts, bucket_hours: int) -> Column:
 
 def plus_minutes(ts, minutes: int) -> Column:
     return F.timestamp_micros(micros(ts) + F.lit(minutes * MICROS_PER_MINUTE))
+
+
+def local_time(table: DataFrame, ts: str, time_zone: str) -> Column:
+    """The wall-clock time of column ``ts`` in ``time_zone``, whatever the session's own zone."""
+    session_zone = table.sparkSession.conf.get("spark.sql.session.timeZone")
+    return F.convert_timezone(F.lit(session_zone), F.lit(time_zone), F.col(ts).cast("timestamp_ntz"))

@@ -10,11 +10,12 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dockpulse import DEFAULT_START
 from dockpulse.functions.timecols import plus_minutes, ts_literal
-from dockpulse.operators import (alerts, approx, diagnostics, episodes, forecast, marts, quality, reports, rounds,
-                                 staging)
+from dockpulse.operators import (alerts, approx, changes, diagnostics, episodes, forecast, marts, quality, reports,
+                                 rounds, staging, station_types as types, survival, traffic, transfers)
 from dockpulse.plans import build, ingest, report_job
 from dockpulse.sources import feed
 from dockpulse.sources.tables import new_run_dir, read_input, read_readings, table_path
@@ -121,10 +122,14 @@ class Model:
         """
         if self.start is None:
             return self._written("fct_outage_episode", episodes.episodes_from_readings(self.in_scope))
-        readings = self._in_scope_since(plus_minutes(ts_literal(self.start), -episodes.MAX_GAP_MIN))
-        found = reports.since(episodes.episodes_from_readings(readings), "start_ts", self.start)
+        found = reports.since(episodes.episodes_from_readings(self.in_scope_with_run_up), "start_ts", self.start)
         return self._written("fct_outage_episode", found)
 
+    @cached_property
+    def in_scope_with_run_up(self) -> DataFrame:
+        """In-scope readings from one episode gap before the start time."""
+        return self._in_scope_since(plus_minutes(ts_literal(self.start), -episodes.MAX_GAP_MIN))
+
     def logical_tables(self) -> dict[str, DataFrame]:
         """The model's tables under the names its data checks use."""
         return {
@@ -551,3 +556,51 @@ def reports_from_build(spark, root, start=DEFAULT_START, warehouse=None):
     else:
         done = build.Build(warehouse)
     return report_job.reports_from_build(done, m.readings, start)
+
+
+# ---------------------------------------------------------------- traffic, durations, changes
+
+
+def bike_flows(spark, root, start=DEFAULT_START):
+    m = model(spark, root, start)
+    counted = staging.status_states(reports.since(m.readings, "snapshot_ts", start).where("num_bikes_total is not null"))
+    return traffic.bike_flows(marts.in_scope_readings(counted, m.dim), start)
+
+
+def outage_survival(spark, root, start=DEFAULT_START):
+    return survival.outage_survival(survival.watched_episodes(model(spark, root, start).in_scope_with_run_up, start))
+
+
+def station_history(spark, root):
+    m = model(spark, root)
+    return changes.station_history(m.station_info, feed.information_entries(feed.classify_information_files(m.info_payloads)))
+
+
+def restated_results(spark, root):
+    """What the landed files change in the marts over the tables as they stand, per table and station."""
+    before, after = model(spark, root), model(spark, root)
+    warehouse = new_run_dir(spark, "restated_results")
+    ingest.seed_tables(warehouse, readings=before.keyed, stations=before.station_info)
+    ingest.ingest_status_files(before.status_payloads, warehouse)
+    ingest.ingest_information_files(before.info_payloads, warehouse)
+    after.readings, after.station_info = read_readings(spark, warehouse), ingest.read_stations(spark, warehouse)
+    known_until = before.keyed.agg(F.unix_micros(F.max("snapshot_ts"))).first()[0]
+    compared = [changes.restated_rows(name, old, new, known_until) for name, old, new in (
+        ("dim_station", before.dim, after.dim), ("fct_station_hour", before.hourly, after.hourly),
+        ("fct_outage_episode", before.episodes, after.episodes))]
+    return compared[0].unionAll(compared[1]).unionAll(compared[2])
+
+
+def transfer_plan(spark, root, start=DEFAULT_START, min_share_pct=50, radius_m=transfers.REACH_M):
+    """Van transfers for each hour of day, settled nearest pair first."""
+    m = model(spark, root, start)
+    sheet = m._written("sheet", rounds.station_rebalancing_sheet(m.hourly, m.dim, start, min_share_pct))
+    return transfers.transfer_plan(transfers.transfer_pairs(sheet, m.dim, radius_m), f"{m.run_dir}/transfers")
+
+
+def station_types(spark, root, start=DEFAULT_START, k=types.TYPES, profiles_path=None):
+    """Each station's type; the daily profile of every type is written to ``profiles_path``, by default in the run's folder."""
+    m = model(spark, root, start)
+    typed = m._written("station_types", types.station_types(m._written("profiles", types.fill_profiles(m.hourly, start)), k))
+    types.type_profiles(typed).write.parquet(profiles_path or f"{m.run_dir}/station_type_profiles")
+    return typed.select("station_id", "station_type")

@@ -24,7 +24,7 @@ The result equals the single window over the whole station, exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockpulse.functions.rounding import micros_to_minutes
@@ -183,20 +183,22 @@ def episode_markers(readings: DataFrame, max_gap_min: int = MAX_GAP_MIN,
     return with_row_end(n, max_gap_min, nominal_min, with_full)
 
 
-def outage_episodes(markers: DataFrame) -> DataFrame:
+def outage_episodes(markers: DataFrame, **measures: Column) -> DataFrame:
     """The episode fact: one row per station and episode number.
 
     ``markers`` is :func:`episode_markers` output with ``is_full``. A flip
     between empty and full does not split an episode; a mixed episode is
     ``full``. Durations are minutes rounded exactly, half up, to 1 place. The
     grouping combines map-side, so a long episode never gathers in one task.
+    ``measures`` are further aggregates over an episode's markers, by column name.
     """
     return (markers.where(F.col("is_outage"))
                    .groupBy("station_id", "episode_no")
                    .agg(F.bool_or("is_full").alias("_any_full"),
                         F.min("snapshot_ts").alias("start_ts"),
                         F.max("row_end").alias("end_ts"),
-                        F.count(F.lit(1)).alias("n_readings"))
+                        F.count(F.lit(1)).alias("n_readings"),
+                        *(m.alias(name) for name, m in measures.items()))
                    .select("station_id",
                            "episode_no",
                            F.when(F.col("_any_full"), F.lit("full")).otherwise(F.lit("empty"))
@@ -205,7 +207,8 @@ def outage_episodes(markers: DataFrame) -> DataFrame:
                            "end_ts",
                            F.col("n_readings").cast("long").alias("n_readings"),
                            micros_to_minutes(micros_between("start_ts", "end_ts"), 1)
-                           .alias("duration_min")))
+                           .alias("duration_min"),
+                           *measures))
 
 
 def episodes_from_readings(readings: DataFrame, max_gap_min: int = MAX_GAP_MIN,

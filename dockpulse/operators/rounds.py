@@ -17,7 +17,7 @@ from dockpulse.functions.rounding import (
     signed_half_up_ratio,
     to_units,
 )
-from dockpulse.functions.timecols import micros_between, utc_hour_of_day
+from dockpulse.functions.timecols import local_time, micros_between, utc_hour_of_day
 from dockpulse.operators.reports import since
 
 EARTH_RADIUS_M = 6_371_000
@@ -55,10 +55,7 @@ def profile_regularity(hourly: DataFrame, start, time_zone: str = "Europe/Brusse
     Each local date and hour has one daily rate, the mean of its stations'
     hourly rates. A profile that rests on one odd day shows a wide spread.
     """
-    # The shift by the zone's offset is taken in UTC, whatever the session's own zone.
-    session_zone = hourly.sparkSession.conf.get("spark.sql.session.timeZone")
-    local = F.convert_timezone(F.lit(session_zone), F.lit(time_zone), F.col("hour_ts").cast("timestamp_ntz"))
-    daily = (since(hourly, "hour_ts", start).withColumn("_local", local)
+    daily = (since(hourly, "hour_ts", start).withColumn("_local", local_time(hourly, "hour_ts", time_zone))
              .groupBy(F.to_date("_local").alias("_date"), F.hour("_local").alias("hour_of_day"))
              .agg(mean_of_rounded("empty_pct", 2, 2).alias("_empty"), mean_of_rounded("full_pct", 2, 2).alias("_full")))
     spread = [c for name in ("empty", "full") for c in (
@@ -96,7 +93,7 @@ def station_rebalancing_sheet(hourly: DataFrame, dim: DataFrame, start, min_shar
                         "capacity", "n_days", "outage_pct", "mean_bikes", "bikes_to_move")
 
 
-def _distance_m(lat_a, lon_a, lat_b, lon_b):
+def distance_m(lat_a, lon_a, lat_b, lon_b):
     """Great-circle distance in metres (haversine)."""
     half = lambda a, b: F.pow(F.sin((F.radians(b) - F.radians(a)) / 2), F.lit(2))
     h = half(lat_a, lat_b) + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * half(lon_a, lon_b)
@@ -130,7 +127,7 @@ def neighbour_stations(stations: DataFrame, radius_m: float) -> DataFrame:
     there = stations.select(F.col("station_id").alias("other_id"), F.col("latitude").alias("_lat"),
                             F.col("longitude").alias("_lon"), band.alias("_band"),
                             _column("longitude", _columns_of(band, height_deg)).alias("_cell"))
-    near = _distance_m(F.col("latitude"), F.col("longitude"), F.col("_lat"), F.col("_lon")) <= F.lit(radius_m)
+    near = distance_m(F.col("latitude"), F.col("longitude"), F.col("_lat"), F.col("_lon")) <= F.lit(radius_m)
     return (here.join(there, ["_band", "_cell"]).where((F.col("station_id") != F.col("other_id")) & near)
             .select("station_id", "other_id"))
 

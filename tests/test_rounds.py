@@ -109,5 +109,7 @@ def test_reports_since_a_start_equal_those_over_all_history(spark, root):
     got = jobs.hourly_outage_profile(spark, root, late).collect()
     assert got == jobs.reports.hourly_outage_profile(m.hourly, late).collect()
     assert [r.hour_of_day for r in got] == [9]  # the hour that holds the start is left out
-    with pytest.raises(ValueError, match="start time"):
-        _ = jobs.model(spark, root, late).episodes
+    for start in (late, "2024-01-01 08:50:00"):  # at 8:50 an episode is already going on
+        since_start = jobs.model(spark, root, start).episodes.drop("episode_no")
+        expected = jobs.reports.since(m.episodes, "start_ts", start).drop("episode_no")
+        assert sorted(since_start.collect()) == sorted(expected.collect())
