@@ -9,10 +9,13 @@ form a segment, of which a text has one for about every 16 bytes:
    whole is done. If an anchor has different segments, they may still share windows.
 2. Just those segments meet again with their bytes. Their windows are told apart
    column by column, so that windows in one class share an ever longer beginning,
-   until all 50 bytes are compared. An anchor with very many different segments, such as a phrase
+   until all 50 bytes are compared. An anchor with many different segments, such as a phrase
    with other text around it each time, does not meet in one place: its windows meet one by one, by hash.
 3. The spans found meet the texts.
 
+Anchors that a sample of the documents shows to be crowded skip the first step's meeting: their
+windows are sent one by one from the start. The sample decides only where windows meet.
+
 Of texts that one task sends together only the earliest sends a segment, so a passage that very
 many documents share stays a few rows.
 """
@@ -43,6 +46,15 @@ SENT_BYTES = 6_000_000
 #: Segments of an anchor with more different ones than this meet window by window.
 MANY_SEGMENTS = 1000
 
+#: An anchor expected to have more different segments than this, or than there are buckets, is crowded.
+CROWDED = 10_000
+
+#: Crowded anchors are found in this share of the documents, or about so many bytes if that is more.
+SAMPLE_SHARE, SAMPLE_BYTES = 0.001, 16_000_000
+
+#: So many different segments in the sample at least make an anchor crowded.
+SAMPLE_SEGMENTS = 100
+
 _MARKS = "doc_id long, asks boolean, spans array<long>, anchors array<long>"
 
 
@@ -153,13 +165,38 @@ def _unpacked(table: pa.Table) -> list[np.ndarray]:
     return [np.concatenate(c) for c in zip(*found, strict=True)]
 
 
-def _send(buckets: int):
+def _kinds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for _, data, bounds in grams.pieces(batch["text"]):
+            _, anchor, own, _, _ = segments(data, bounds)
+            yield pa.RecordBatch.from_arrays([pa.array((anchor >> _HIGH).view(np.int64)), pa.array(own.view(np.int64))],
+                                             ["anchor", "own"])
+
+
+def crowded_anchors(docs: DataFrame, size: int, buckets: int) -> np.ndarray:
+    """Anchors (the upper half of their hashes) with so many different segments that one task should not hold them.
+
+    Buckets hold about a million segments each and a crowded anchor has more
+    than there are buckets, so there are at most about a million such anchors.
+    """
+    share = min(1.0, max(SAMPLE_SHARE, SAMPLE_BYTES / max(size, 1)))
+    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    kinds = sample.mapInArrow(_kinds, "anchor long, own long").groupBy("anchor").agg(F.count_distinct("own").alias("n"))
+    least = max(SAMPLE_SEGMENTS, share * max(CROWDED, buckets))
+    return kinds.where(F.col("n") > least).select("anchor").toArrow()["anchor"].to_numpy().astype(np.uint64)
+
+
+def _send(buckets: int, crowded: np.ndarray):
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, found, held = batch["doc_id"].to_numpy(), [], 0
             for first, data, bounds in grams.pieces(batch["text"]):
-                row, *rest = segments(data, bounds)
-                found.append((*rest[:2], ids[first + row], *rest[2:]))
+                row, anchor, own, start, end = segments(data, bounds)
+                many = np.isin(anchor >> _HIGH, crowded)
+                if many.any():
+                    found.append(_windows(ids[first + row[many]], data, start[many], end[many], bounds[row[many]]))
+                    row, anchor, own, start, end = (c[~many] for c in (row, anchor, own, start, end))
+                found.append((anchor, own, ids[first + row], start, end))
                 held += len(data)
                 if held >= SENT_BYTES or first + len(bounds) > len(ids):
                     yield _dealt(found, buckets)
@@ -206,12 +243,13 @@ _PIECES = pa.schema([("bucket", pa.int32()), ("doc_id", pa.int64()), ("start", p
                      ("windows", pa.struct(_PACKED[1:]))])
 
 
-def _windows(doc: int, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple:
-    """Every window of some segments of a text, as a segment of its own."""
+def _windows(docs: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, texts: np.ndarray) -> tuple:
+    """Every window of some segments, as a segment of its own; ``texts`` are the places in ``data`` where their texts start."""
     n = ends - starts - WIDTH + 1
     at = np.repeat(starts - np.cumsum(n) + n, n) + np.arange(n.sum())
-    hashes = grams.stretch(grams.prefix_hashes(data), at, at + WIDTH)
-    return hashes, hashes, np.full(len(at), doc), at, at + WIDTH
+    place = at + np.repeat(texts, n)
+    hashes = grams.stretch(grams.prefix_hashes(data), place, place + WIDTH)
+    return hashes, hashes, np.repeat(docs, n), at, at + WIDTH
 
 
 def _cut_out(buckets: int):
@@ -223,7 +261,8 @@ def _cut_out(buckets: int):
                 data, spans, anchors = text.as_py().encode(), spans.values.to_numpy(), anchors.values.to_numpy()
                 starts, ends, many = spans >> 32, spans & 0xFFFFFFFF, anchors >> 32 > 0
                 if many.any():
-                    found.append(_windows(doc.as_py(), np.frombuffer(data, np.uint8), starts[many], ends[many]))
+                    found.append(_windows(np.full(many.sum(), doc.as_py()), np.frombuffer(data, np.uint8), starts[many],
+                                          ends[many], np.zeros(many.sum(), np.int64)))
                     starts, ends, anchors = starts[~many], ends[~many], anchors[~many]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array((anchors % buckets).astype(np.int32)), pa.array(np.full(len(starts), doc.as_py())),
@@ -306,7 +345,7 @@ def drop_repeated_passages(docs: DataFrame, run_dir: str) -> DataFrame:
     known = docs.where("doc_id is not null")
     size = known.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // BYTES_PER_BUCKET)
-    sent = known.mapInArrow(_send(buckets), "bucket int, is_done boolean, n int, hashes binary, places binary")
+    sent = known.mapInArrow(_send(buckets, crowded_anchors(known, size, buckets)), "bucket int, is_done boolean, n int, hashes binary, places binary")
     marks = stage(sent.groupBy("bucket").applyInArrow(_meet, _MARKS), run_dir, "marks")
     asked = marks.where("asks").groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans"),
                                                       F.flatten(F.collect_list("anchors")).alias("anchors"))

@@ -4,6 +4,8 @@ import random
 
 import numpy as np
 import plain
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from dockpulse.llm import (benchmark_leaks, chat, exact_copies, fuse_filter, language, license_scan, mixture,
@@ -120,6 +122,30 @@ def test_phrase_in_very_many_texts(spark, run_dir):
     assert sum(len(p) - p["bytes"].null_count for p in pieces) < 1000
 
 
+def test_crowded_phrase_meets_window_by_window(spark, run_dir, monkeypatch):
+    # An invented phrase with other text around it each time, and a passage that stays the same.
+    draw = random.Random(8)
+    noise = lambda: "".join(draw.choices("abcdefghij ", k=60))
+    phrase = "pack my box with five dozen liquor jugs before the sphinx of quartz judges the vow."
+    same = "".join(draw.choices("klmnopqrst ", k=200))
+    texts = [(i, noise() + phrase + noise() + (same if i % 3 else "")) for i in range(900)]
+    table = spark.createDataFrame(texts, "doc_id long, text string").repartition(4)
+    monkeypatch.setattr(repeated_passages, "CROWDED", 300)
+    crowded = repeated_passages.crowded_anchors(table, sum(len(t) for _, t in texts), 16)
+    assert 0 < len(crowded) < 10
+    got = by_id(repeated_passages.drop_repeated_passages(table, run_dir))
+    assert {i: (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"]))
+            for i, r in got.items()} == plain.without_repeated_passages(texts)
+    # In the first step no anchor has more segments than a crowded one, as it would without the sample.
+    batches = table.toArrow().combine_chunks().to_batches(max_chunksize=90)
+
+    def fullest(apart):
+        sent = pa.Table.from_batches(repeated_passages._send(16, apart)(batches)).filter(~pc.field("is_done"))
+        return np.unique(repeated_passages._unpacked(sent)[0], return_counts=True)[1].max()
+
+    assert fullest(crowded) <= 300 < fullest(crowded[:0])
+
+
 def test_maximal_conversations(spark):
     # Invented turns: 2 continues 1, 3 copies 2, 4 differs in its role, 5 has a repeated row and nulls.
     base = [(0, "user", "hi"), (1, "assistant", "hello <|im_end|>"), (300, "user", "bye")]
