@@ -103,9 +103,10 @@ def without_repeated_passages(docs, width=50):
 def maximal_conversations(rows):
     turns = defaultdict(set)
     for conv, turn, role, text in rows:
-        turns[conv].add((turn, role or "unknown", text or ""))
+        turns[conv].add((-1 if turn is None else turn, "unknown" if role is None else role, text or ""))
     whole = {conv: tuple(sorted(t)) for conv, t in turns.items()}
-    beginnings = {t[:n] for t in set(whole.values()) for n in range(1, len(t))}
+    # Rows with one turn number belong together, so a beginning ends between numbers.
+    beginnings = {t[:n] for t in set(whole.values()) for n in range(1, len(t)) if t[n - 1][0] < t[n][0]}
     stay = defaultdict(list)
     for conv, t in whole.items():
         if t not in beginnings:
@@ -113,8 +114,6 @@ def maximal_conversations(rows):
     return {min(c): len(c) for c in stay.values()}
 
 
-
-
 def source_divergence(docs, min_docs=30, top=50):
     """Rows as the audit returns them, from (lang, source, text)."""
     used, holders = defaultdict(Counter), defaultdict(Counter)

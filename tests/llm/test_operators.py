@@ -160,6 +160,25 @@ def test_maximal_conversations(spark):
     assert texts[5] == "<|im_start|>unknown\n<|im_end|>\n<|im_start|>user\nx<|im_end|>\n"
 
 
+def test_conversations_equal_plain_version(spark):
+    # Invented dialogues of few different turns: snapshots, copies, forks, missing values, repeated turn numbers.
+    draw = random.Random(4)
+    logs, table = [], []
+    for conv in range(400):
+        turns = list(draw.choice(logs)) if logs and draw.random() < 0.7 else []
+        turns = turns[:draw.randint(0, len(turns))] if draw.random() < 0.5 else turns
+        at = max((t for t, _, _ in turns if t is not None), default=-1)
+        for _ in range(draw.choice([0, 1, 2, 5]) or not turns):
+            at += draw.choice([0, 1, 1, 1, 300])
+            turns.append((draw.choice([None] + [at] * 20), draw.choice(["user", "assistant", "", None]), draw.choice(["a", "b", "", None])))
+        logs.append(turns)
+        table += [(conv, *t) for t in turns + turns[:draw.randint(0, 1)]]
+    df = spark.createDataFrame(table, "conv_id long, turn long, role string, text string")
+    got = {r.conv_id: r.n_copies for r in chat.maximal_conversations(df).collect()}
+    assert got == plain.maximal_conversations(table)
+    assert 50 < len(got) < 350 and max(got.values()) > 1
+
+
 def test_flow_serves_overlapping_sources():
     # b has no words of its own and can only use those it shares with a.
     taken = mixture.route({("a",): 100, ("a", "b"): 50}, {"a": 100, "b": 80})
