@@ -10,7 +10,10 @@ root that the caller names:
   are partitioned by ``snapshot_date``, so an ingest only reads the dates it lands;
 * tables derived from them are written as numbered versions
   (``<table>/version=000001``); a new version never overwrites the one being
-  read, and readers take the newest version that finished (``_SUCCESS``).
+  read, and readers take the newest version that finished (``_SUCCESS``);
+* large derived tables are replaced day by day. The rows of a day lie in the
+  folder of the run that wrote them, and a small versioned index names the
+  run of each day, so readers see all days of a change or none.
 
 Nothing here deletes data.
 """
@@ -19,10 +22,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from dockpulse.functions.timecols import utc_date
 from dockpulse.sources import schemas
@@ -122,6 +126,44 @@ def write_new_version(df: DataFrame, table_dir: str) -> str:
     return path
 
 
+# ---------------------------------------------------------------- tables replaced by day
+
+DAY_INDEX = StructType([StructField("day", DateType()), StructField("run", StringType())])
+
+
+def _day_index(spark: SparkSession, table_dir: str) -> dict[date, str]:
+    """The run that wrote each day of the table: one entry per calendar day."""
+    return {r.day: r.run for r in read_versioned(spark, f"{table_dir}/days", DAY_INDEX).collect()}
+
+
+def has_days(spark: SparkSession, table_dir: str) -> bool:
+    """Whether the table was ever written, be it without rows."""
+    return latest_version_path(spark, f"{table_dir}/days") is not None
+
+
+def read_days(spark: SparkSession, table_dir: str, schema: StructType, days: set[date] | None = None) -> DataFrame:
+    """The rows of a table replaced by day, of all ``days`` unless some are named."""
+    paths = [f"{table_dir}/rows/{run}/day={day}" for day, run in sorted(_day_index(spark, table_dir).items())
+             if days is None or day in days]
+    if not paths:
+        return empty_frame(spark, schema)
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def replace_days(rows: DataFrame, time_col: str, table_dir: str, days: set[date] | None = None) -> None:
+    """Let ``rows`` take the place of what the table holds for ``days`` (all, unless named).
+
+    A row belongs to the UTC day of ``time_col``. A day that gets no row is empty afterwards.
+    """
+    spark, run = rows.sparkSession, uuid.uuid4().hex[:12]
+    dated = clustered_by_date(rows.withColumn("day", utc_date(time_col)), "day")
+    dated.write.partitionBy("day").parquet(f"{table_dir}/rows/{run}")
+    written = [c[len("day="):] for c in list_children(spark, f"{table_dir}/rows/{run}") if c.startswith("day=")]
+    kept = {} if days is None else {d: r for d, r in _day_index(spark, table_dir).items() if d not in days}
+    index = kept | {date.fromisoformat(day): run for day in written}
+    write_new_version(spark.createDataFrame(list(index.items()), DAY_INDEX).coalesce(1), f"{table_dir}/days")
+
+
 # ---------------------------------------------------------------- collected tables
 
 

@@ -4,17 +4,19 @@ The landed rows are appended to a log (partitioned by snapshot date, one copy
 of each ``(batch_id, pos)``). No watermark is used, so no late row is dropped.
 
 Each micro-batch first notes which stations changed on which dates. That covers
-the new rows and, for a station that just became active, its whole past. The
-notes stay pending until the fact is written, so an attempt that fails half-way
-loses nothing: the next one takes up all that is pending.
+the new rows and, for a station that became active or stopped being so, its
+whole past. The notes stay pending until the fact is written, so an attempt that
+fails half-way loses nothing: the next one takes up all that is pending.
 
-The hourly fact rewrites the noted dates (dynamic partition overwrite). The
-episode fact windows each changed station anew, from the episode that reaches
-its first changed date on; a per-(station, day) summary keeps the running count
-of episode starts, so numbers stay those of a rebuild over all history.
+The hourly fact replaces the noted dates. The episode fact windows each changed
+station anew, from the episode that reaches its first changed date on; a
+per-(station, day) summary keeps the running count of episode starts, so numbers
+stay those of a rebuild over all history. Only days on which an episode comes or
+goes are written again.
 
-Both are rebuilt in full when a copy of a stored key lands that arrived before
-the stored one, since this can take activity away.
+A copy of a stored key may land that arrived before the stored one and takes its
+place. This can lower what is known of the station's activity, which is then
+counted anew from all its rows. Only the first batch reads all history.
 
 The freshness of the source is a plain streaming aggregate: the running
 maximum of ``snapshot_ts``, kept in the query's state, which a late file with
@@ -25,7 +27,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
@@ -45,12 +47,14 @@ from dockpulse.sources.tables import (
     SNAPSHOT_DATE,
     clustered_by_date,
     conform,
-    latest_version_path,
+    has_days,
     list_children,
     on_dates,
     path_exists,
+    read_days,
     read_runs,
     read_versioned,
+    replace_days,
     run_folder,
     touch,
     write_new_version,
@@ -129,7 +133,20 @@ ACTIVITY = StructType([
     StructField("max_docks", IntegerType()),
 ])
 CHANGES = StructType([StructField("station_id", StringType()), StructField(SNAPSHOT_DATE, DateType())])
-HOUR_DATE = "hour_date"
+STATION_HOUR = StructType([
+    StructField("station_id", StringType()),
+    StructField("hour_ts", TimestampType()),
+    StructField("n_readings", LongType()),
+    StructField("n_published_states", LongType()),
+    StructField("avg_bikes", DoubleType()),
+    StructField("avg_docks", DoubleType()),
+    StructField("n_empty", LongType()),
+    StructField("n_full", LongType()),
+    StructField("n_outage", LongType()),
+    StructField("empty_pct", DoubleType()),
+    StructField("full_pct", DoubleType()),
+    StructField("outage_pct", DoubleType()),
+])
 
 
 def activity_dir(warehouse: str, mart: str) -> str:
@@ -147,15 +164,7 @@ def _scope(spark: SparkSession, warehouse: str, mart: str, stations: DataFrame)
 
 
 def _hourly_for(states: DataFrame, dim: DataFrame) -> DataFrame:
-    hourly = marts.station_hour_rates(marts.in_scope_readings(states, dim))
-    return hourly.withColumn(HOUR_DATE, utc_date("hour_ts"))
-
-
-def _write_hourly(hourly: DataFrame, warehouse: str, dynamic: bool) -> None:
-    writer = clustered_by_date(hourly, HOUR_DATE).write.mode("overwrite").partitionBy(HOUR_DATE)
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(mart_dir(warehouse, HOURLY))
+    return conform(marts.station_hour_rates(marts.in_scope_readings(states, dim)), STATION_HOUR)
 
 
 def _all_states(spark: SparkSession, warehouse: str, mart: str) -> DataFrame:
@@ -167,16 +176,15 @@ def _all_states(spark: SparkSession, warehouse: str, mart: str) -> DataFrame:
 
 def _full_hourly(spark: SparkSession, warehouse: str, stations: DataFrame) -> None:
     states = _all_states(spark, warehouse, HOURLY)
-    _write_hourly(_hourly_for(states, _scope(spark, warehouse, HOURLY, stations)), warehouse, dynamic=False)
+    hourly = _hourly_for(states, _scope(spark, warehouse, HOURLY, stations))
+    replace_days(hourly, "hour_ts", mart_dir(warehouse, HOURLY))
 
 
-def note_changes(spark: SparkSession, warehouse: str, mart: str, new: DataFrame) -> DataFrame | None:
+def note_changes(spark: SparkSession, warehouse: str, mart: str, new: DataFrame) -> DataFrame:
     """Stations and dates whose facts the pending rows ``new`` change.
 
-    Returns None when a full rebuild is needed: a new copy of a stored key
-    arrived before the stored one. Otherwise activity only grows. The changes
-    are written before the activity is, and those of failed attempts are
-    returned too, so a station's activation is never forgotten.
+    The changes are written before the activity is, and those of failed
+    attempts are returned too, so no change of activity is ever forgotten.
     """
     key = ["snapshot_ts", "station_id"]
     arrival = F.struct("landed_at", "batch_id", "pos")
@@ -185,34 +193,43 @@ def note_changes(spark: SparkSession, warehouse: str, mart: str, new: DataFrame)
     first_before = before.groupBy(*key).agg(F.min(arrival).alias("_first"))
     first_new = new.groupBy(*key).agg(F.min(arrival).alias("_new"))
     matched = first_new.join(first_before, key, "left")
-    if not matched.where(F.col("_new") < F.col("_first")).isEmpty():
-        return None
-    # Only new keys change the activity: merge their installed readings in.
+    # New keys only add to the activity: merge their installed readings in.
     added = new.join(matched.where(F.col("_first").isNull()).select(*key), key, "left_semi")
-    activity = marts.station_activity(staging.status_states(staging.stored_readings(added)))
     old = read_versioned(spark, activity_dir(warehouse, mart), ACTIVITY)
-    merged = (old.unionByName(conform(activity, ACTIVITY)).groupBy("station_id")
-              .agg(F.max("max_bikes").alias("max_bikes"), F.max("max_docks").alias("max_docks")))
-    activated = _in_use(merged).join(_in_use(old), "station_id", "left_anti")
+    activity = (old.unionByName(_activity_of(added)).groupBy("station_id")
+                .agg(F.max("max_bikes").alias("max_bikes"), F.max("max_docks").alias("max_docks")))
+    replaced = matched.where(F.col("_new") < F.col("_first")).select("station_id").distinct()
+    if not replaced.isEmpty():
+        past = read_log(spark, warehouse).join(replaced, "station_id", "left_semi")
+        activity = activity.join(replaced, "station_id", "left_anti").unionByName(_activity_of(past))
+    write_new_version(activity, f"{activity_dir(warehouse, mart)}/next")
+    activity = read_versioned(spark, f"{activity_dir(warehouse, mart)}/next", ACTIVITY)
+    now, then = _in_use(activity), _in_use(old)
+    turned = now.join(then, "station_id", "left_anti").unionByName(then.join(now, "station_id", "left_anti"))
     changes = new.select(*CHANGES.names)
-    if not activated.isEmpty():
-        past = read_log(spark, warehouse).join(activated, "station_id", "left_semi")
+    if not turned.isEmpty():
+        past = read_log(spark, warehouse).join(turned, "station_id", "left_semi")
         changes = changes.unionByName(past.select(*CHANGES.names))
     folder = changes_dir(warehouse, mart)
     changes.distinct().write.parquet(f"{folder}/{uuid.uuid4().hex[:12]}")
-    write_new_version(merged, activity_dir(warehouse, mart))
+    write_new_version(activity, activity_dir(warehouse, mart))
     return spark.read.schema(CHANGES).parquet(*pending(spark, folder, warehouse, mart)).distinct()
 
 
+def _activity_of(rows: DataFrame) -> DataFrame:
+    return conform(marts.station_activity(staging.status_states(staging.stored_readings(rows))), ACTIVITY)
+
+
 def refresh_hourly(spark: SparkSession, warehouse: str, stations: DataFrame, new: DataFrame) -> None:
     """Bring the hourly fact up to date after ``new`` rows joined the log."""
-    built = path_exists(spark, f"{mart_dir(warehouse, HOURLY)}/_SUCCESS")
-    changes = note_changes(spark, warehouse, HOURLY, new) if built else None
-    if changes is None:
+    if not has_days(spark, mart_dir(warehouse, HOURLY)):
         _full_hourly(spark, warehouse, stations)
         return
+    changes = note_changes(spark, warehouse, HOURLY, new)
+    days = {r[0] for r in changes.select(SNAPSHOT_DATE).distinct().collect()}
     states = staging.status_states(staging.stored_readings(on_dates(read_log(spark, warehouse), changes)))
-    _write_hourly(_hourly_for(states, _scope(spark, warehouse, HOURLY, stations)), warehouse, dynamic=True)
+    hourly = _hourly_for(states, _scope(spark, warehouse, HOURLY, stations))
+    replace_days(hourly, "hour_ts", mart_dir(warehouse, HOURLY), days)
 
 
 # ---------------------------------------------------------------- episodes
@@ -254,10 +271,27 @@ def _local_windows(states: DataFrame, scope: DataFrame) -> DataFrame:
 def _full_episodes(spark: SparkSession, warehouse: str, stations: DataFrame) -> None:
     states = _all_states(spark, warehouse, EPISODES)
     local = _local_windows(states, _scope(spark, warehouse, EPISODES, stations))
-    write_new_version(conform(episodes.bucket_summary(local), SUMMARY), summary_dir(warehouse))
-    summary = read_versioned(spark, summary_dir(warehouse), SUMMARY)
+    replace_days(conform(episodes.bucket_summary(local), SUMMARY), "_first_ts", summary_dir(warehouse))
+    summary = read_days(spark, summary_dir(warehouse), SUMMARY)
     fact = episodes.outage_episodes(_marks(local, summary))
-    write_new_version(conform(fact, EPISODE), mart_dir(warehouse, EPISODES))
+    replace_days(conform(fact, EPISODE), "start_ts", mart_dir(warehouse, EPISODES))
+
+
+def _replace_from_cuts(table_dir: str, time_col: str, cuts: DataFrame, gone: Column, new: DataFrame) -> None:
+    """Let the rows ``new`` take the place of those that are ``gone``, a condition on a row and its station's cut.
+
+    Only days on which a row comes or goes are read whole and written again.
+    """
+    spark, schema = new.sparkSession, new.schema
+    staged = f"{table_dir}/new/{uuid.uuid4().hex[:12]}"
+    new.write.parquet(staged)
+    new = spark.read.schema(schema).parquet(staged)
+    going = read_days(spark, table_dir, schema).join(cuts, "station_id").where(gone)
+    changed = going.select(utc_date(time_col)).union(new.select(utc_date(time_col))).distinct()
+    days = {r[0] for r in changed.collect()}
+    held = read_days(spark, table_dir, schema, days).join(cuts, "station_id", "left")
+    kept = held.where(~F.coalesce(gone, F.lit(False))).select(*schema.names)
+    replace_days(kept.unionByName(new), time_col, table_dir, days)
 
 
 def station_cuts(changes: DataFrame, old: DataFrame) -> DataFrame:
@@ -281,14 +315,13 @@ def refresh_episodes(spark: SparkSession, warehouse: str, stations: DataFrame, n
     """Bring the episode fact up to date after ``new`` rows joined the log.
 
     Returns the cut of each changed station (see :func:`station_cuts`), or None
-    when the fact was rebuilt in full.
+    when the fact was built for the first time.
     """
-    built = latest_version_path(spark, mart_dir(warehouse, EPISODES)) is not None
-    changes = note_changes(spark, warehouse, EPISODES, new) if built else None
-    if changes is None:
+    if not has_days(spark, mart_dir(warehouse, EPISODES)):
         _full_episodes(spark, warehouse, stations)
         return None
-    old = read_versioned(spark, mart_dir(warehouse, EPISODES), EPISODE)
+    changes = note_changes(spark, warehouse, EPISODES, new)
+    old = read_days(spark, mart_dir(warehouse, EPISODES), EPISODE)
     path = f"{warehouse.rstrip('/')}/_cuts/{uuid.uuid4().hex[:12]}"
     station_cuts(changes, old).write.parquet(path)
     cuts = spark.read.parquet(path)
@@ -301,16 +334,12 @@ def refresh_episodes(spark: SparkSession, warehouse: str, stations: DataFrame, n
             .where(time_bucket("snapshot_ts", episodes.BUCKET_HOURS) >= F.col("_cut_bucket")))
     states = staging.status_states(staging.stored_readings(rows))
     local = _local_windows(states, _scope(spark, warehouse, EPISODES, stations))
-    known = read_versioned(spark, summary_dir(warehouse), SUMMARY).join(cuts, "station_id", "left")
-    kept = known.where(F.col("_cut_bucket").isNull() | (F.col("_bucket") < F.col("_cut_bucket")))
-    write_new_version(conform(kept, SUMMARY).unionByName(conform(episodes.bucket_summary(local), SUMMARY)),
-                      summary_dir(warehouse))
-    summary = read_versioned(spark, summary_dir(warehouse), SUMMARY).join(cuts, "station_id", "left_semi")
+    _replace_from_cuts(summary_dir(warehouse), "_first_ts", cuts, F.col("_bucket") >= F.col("_cut_bucket"),
+                       conform(episodes.bucket_summary(local), SUMMARY))
+    summary = read_days(spark, summary_dir(warehouse), SUMMARY).join(cuts, "station_id", "left_semi")
     marks = _marks(local, summary).join(cuts, "station_id").where(F.col("snapshot_ts") >= F.col("_cut_ts"))
-    unchanged = (old.join(cuts, "station_id", "left")
-                 .where(F.col("_cut_ts").isNull() | (F.col("start_ts") < F.col("_cut_ts"))))
-    fact = conform(unchanged, EPISODE).unionByName(conform(episodes.outage_episodes(marks), EPISODE))
-    write_new_version(fact, mart_dir(warehouse, EPISODES))
+    _replace_from_cuts(mart_dir(warehouse, EPISODES), "start_ts", cuts, F.col("start_ts") >= F.col("_cut_ts"),
+                       conform(episodes.outage_episodes(marks), EPISODE))
     return cuts
 
 
@@ -332,18 +361,17 @@ def refresh_alerts(spark: SparkSession, warehouse: str, cuts: DataFrame | None,
 
     Only the quarter hours in which an alert can fall are read from the log.
     """
-    fact = read_versioned(spark, mart_dir(warehouse, EPISODES), EPISODE)
-    old = read_versioned(spark, mart_dir(warehouse, ALERTS), ALERT)
-    if cuts is None:
-        kept = old.limit(0)
-    else:
-        kept = old.join(cuts, "station_id", "left").where(F.col("_cut_ts").isNull() | (F.col("start_ts") < F.col("_cut_ts")))
+    fact = read_days(spark, mart_dir(warehouse, EPISODES), EPISODE)
+    if cuts is not None:
         fact = fact.join(cuts, "station_id").where(F.col("start_ts") >= F.col("_cut_ts"))
     due = alerts.alert_windows(fact, min_minutes)
     rows = on_dates(read_log(spark, warehouse), due.withColumn(SNAPSHOT_DATE, utc_date("window_ts")))
     states = staging.status_states(staging.stored_readings(rows)).where("is_operating")
-    found = alerts.first_due_readings(due, states)
-    write_new_version(conform(kept, ALERT).unionByName(conform(found, ALERT)), mart_dir(warehouse, ALERTS))
+    found = conform(alerts.first_due_readings(due, states), ALERT)
+    if cuts is None:
+        replace_days(found, "start_ts", mart_dir(warehouse, ALERTS))
+    else:
+        _replace_from_cuts(mart_dir(warehouse, ALERTS), "start_ts", cuts, F.col("start_ts") >= F.col("_cut_ts"), found)
 
 
 def stream_outage_alerts(spark: SparkSession, rows_path: str, stations: DataFrame, warehouse: str, checkpoint: str,
@@ -356,9 +384,9 @@ def stream_outage_alerts(spark: SparkSession, rows_path: str, stations: DataFram
         refresh_alerts(session, folder, refresh_episodes(session, folder, known, new), min_minutes)
 
     _stream_refresh(spark, rows_path, stations, warehouse, checkpoint, EPISODES, refresh, max_files_per_trigger)
-    latest = (read_versioned(spark, summary_dir(warehouse), SUMMARY)
+    latest = (read_days(spark, summary_dir(warehouse), SUMMARY)
               .groupBy("station_id").agg(F.max("_last_ts").alias("latest_ts")))
-    return alerts.with_ongoing(read_versioned(spark, mart_dir(warehouse, ALERTS), ALERT), latest)
+    return alerts.with_ongoing(read_days(spark, mart_dir(warehouse, ALERTS), ALERT), latest)
 
 
 def _run(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append") -> None:
@@ -392,9 +420,7 @@ def _stream_refresh(spark: SparkSession, rows_path: str, stations: DataFrame, wa
 
 
 def read_mart(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
-    if name == EPISODES:
-        return read_versioned(spark, mart_dir(warehouse, EPISODES), EPISODE)
-    return spark.read.parquet(mart_dir(warehouse, name)).drop(HOUR_DATE)
+    return read_days(spark, mart_dir(warehouse, name), {HOURLY: STATION_HOUR, EPISODES: EPISODE}[name])
 
 
 def stream_source_freshness(spark: SparkSession, rows_path: str, warehouse: str, checkpoint: str,

@@ -11,7 +11,7 @@ import fixtures
 import oracle
 from dockpulse import jobs
 from dockpulse.sources import schemas
-from dockpulse.sources.tables import new_run_dir, read_input
+from dockpulse.sources.tables import has_days, new_run_dir, read_days, read_input, replace_days
 from dockpulse.streaming import marts as stream_marts
 
 
@@ -72,3 +72,46 @@ def test_failed_write_keeps_the_past_of_a_station_that_became_active(spark, tmp_
             with pytest.raises(StreamingQueryException):
                 run(mart)
         assert run(mart).count() == expected
+
+
+def test_late_copy_takes_a_stations_activity_away_without_a_rebuild(spark, tmp_path, monkeypatch):
+    # Made-up station B seems to have a free dock on its first day, until an older copy of that reading lands.
+    next_day = fixtures.at(8, 0) + timedelta(days=1)
+    files = [(2, [("A", fixtures.at(8, 0), 0, 5), ("A", fixtures.at(8, 5), 5, 0), ("A", next_day, 0, 9), ("B", fixtures.at(9, 0), 1, 1)]),
+             (3, [("B", next_day, 0, 4), ("A", next_day + timedelta(minutes=5), 3, 6)]),
+             (1, [("B", fixtures.at(9, 0), 0, 1)])]
+    for number, (batch, part) in enumerate(files):
+        rows = [(ts, sid, bikes, 0, bikes, docks, 1, 1, 1, ts, fixtures.at(10, batch), batch, i)
+                for i, (sid, ts, bikes, docks) in enumerate(part)]
+        spark.createDataFrame(rows, schemas.LANDED_READINGS).coalesce(1).write.parquet(f"{tmp_path}/rows/part={number}")
+    stations = spark.createDataFrame(fixtures.station_info(), schemas.STATIONS)
+    rebuilds = []
+    whole = stream_marts._all_states
+    monkeypatch.setattr(stream_marts, "_all_states", lambda *a: rebuilds.append(a[2]) or whole(*a))
+    facts = {mart: stream_marts.stream_mart(spark, f"{tmp_path}/rows/*", stations, f"{tmp_path}/warehouse",
+                                            f"{tmp_path}/progress-{mart}", mart, max_files_per_trigger=1)
+             for mart in (stream_marts.HOURLY, stream_marts.EPISODES)}
+    assert rebuilds == [stream_marts.HOURLY, stream_marts.EPISODES]
+    assert {(r.station_id, r.hour_ts, r.n_readings) for r in facts[stream_marts.HOURLY].collect()} == {
+        ("A", fixtures.at(8, 0), 2), ("A", next_day, 2)}
+    assert sorted((r.station_id, r.episode_no, r.start_ts) for r in facts[stream_marts.EPISODES].collect()) == [
+        ("A", 1, fixtures.at(8, 0)), ("A", 2, next_day)]
+
+
+def test_days_are_replaced_one_by_one(spark, tmp_path):
+    table, schema = f"{tmp_path}/table", "station_id string, at timestamp"
+
+    def held():
+        return {tuple(r) for r in read_days(spark, table, rows([]).schema).collect()}
+
+    def rows(data):
+        return spark.createDataFrame(data, schema)
+
+    days = [fixtures.at(8, 0) + timedelta(days=i) for i in range(3)]
+    assert not has_days(spark, table) and held() == set()
+    replace_days(rows([("A", day) for day in days]), "at", table)
+    replace_days(rows([("B", days[1])]), "at", table, {days[1].date(), days[2].date()})
+    assert held() == {("A", days[0]), ("B", days[1])}
+    assert read_days(spark, table, rows([]).schema, {days[0].date()}).count() == 1
+    replace_days(rows([]), "at", table)
+    assert has_days(spark, table) and held() == set()
