@@ -495,8 +495,8 @@ def approx_station_hour_states(spark, root):
 
 
 def exploration_reports(spark, root, start=DEFAULT_START):
-    m = model(spark, root)
-    return report_job.exploration_reports(m.keyed, m.states, m.hourly, m.dim, m.episodes, start)
+    m = model(spark, root, start)
+    return report_job.exploration_reports(m.status_rows, m.states_once, m.hourly, m.dim, m.episodes, start)
 
 
 # ---------------------------------------------------------------- added domain queries

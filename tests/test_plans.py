@@ -6,6 +6,7 @@ import re
 import pytest
 
 from dockpulse import jobs
+from dockpulse.plans import report_job
 from dockpulse.functions.timecols import ts_literal
 
 BATCH_QUERIES = [
@@ -56,3 +57,12 @@ def test_episodes_since_a_start_read_nothing_older_than_one_gap(spark, data_dir)
     m = jobs.model(spark, os.path.join(data_dir, "sf0.001"), "2026-03-03 12:00:00")
     readings = m._in_scope_since(ts_literal("2026-03-03 11:45:00"))
     assert "GreaterThanOrEqual(snapshot_ts" in plan(readings)
+
+
+def test_exploration_reports_equal_those_over_all_history(spark, data_dir):
+    folder, start = os.path.join(data_dir, "sf0.001"), jobs.DEFAULT_START
+    m = jobs.model(spark, folder)
+    whole = report_job.exploration_reports(m.keyed, m.states, m.hourly, m.dim, m.episodes, start)
+    got = {tuple(r) for r in jobs.exploration_reports(spark, folder).collect()}
+    assert {r[0] for r in got} == set(report_job.REPORTS)
+    assert got == {tuple(r) for r in whole.collect()}
