@@ -8,13 +8,14 @@ shows up as one snapshot carried by many files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockpulse.functions.rounding import micros_to_minutes, percent
 from dockpulse.functions.timecols import MICROS_PER_SECOND, micros_between
 from dockpulse.operators.episodes import MAX_GAP_MIN, episode_markers
 from dockpulse.operators.reports import since
+from dockpulse.operators.staging import READING_KEY, by_station_day
 from dockpulse.sources import schemas
 
 
@@ -49,13 +50,21 @@ def duplicate_key_conflicts(status_rows: DataFrame) -> DataFrame:
 
     NULL equals NULL when values are compared. Keys landed repeatedly with
     identical values give no row.
+
+    The rows of a key are sorted by their values, so that each change begins a
+    version. Files are only counted for the keys in conflict.
     """
-    values = F.struct(*[F.col(c) for c in schemas.READING_VALUE_COLUMNS])
-    return (status_rows.groupBy("snapshot_ts", "station_id")
-            .agg(F.count(F.lit(1)).alias("n_rows"),
-                 F.count_distinct(values).alias("n_versions"),
-                 F.count_distinct("batch_id").alias("n_batches"))
-            .where(F.col("n_versions") > 1)
+    columns = schemas.READING_VALUE_COLUMNS
+    rows = by_station_day(status_rows.select(*READING_KEY, *columns, "batch_id"))
+    of_key = Window.partitionBy(*READING_KEY, "_day")
+    values = F.struct(*columns)
+    # The first row of a key follows none, and NULL differs from every struct.
+    is_new = ~values.eqNullSafe(F.lag(values).over(of_key.orderBy(*columns)))
+    versions = (rows.withColumn("_is_new", is_new.cast("int"))
+                .withColumn("n_versions", F.sum("_is_new").over(of_key)))
+    return (versions.where(F.col("n_versions") > 1)
+            .groupBy(*READING_KEY, "n_versions")
+            .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("batch_id").alias("n_batches"))
             .select("snapshot_ts", "station_id",
                     *[F.col(c).cast("long").alias(c) for c in ("n_rows", "n_versions", "n_batches")]))
 

@@ -1,7 +1,7 @@
 """How landed rows are keyed: each row is shuffled once, and not sorted before that."""
 
 import fixtures
-from dockpulse.operators import staging
+from dockpulse.operators import diagnostics, staging
 from dockpulse.sources import schemas
 
 
@@ -32,3 +32,10 @@ def test_readings_are_shuffled_once_and_not_sorted_before(spark):
 def test_unused_columns_of_readings_are_not_shuffled(spark):
     plan = plan_of(staging.stored_readings(landed(spark, ROWS)).select("station_id", "is_installed"))
     assert "last_reported" not in plan[plan.index("Exchange"):].split("Scan")[0]
+
+
+def test_conflicts_count_versions_without_copying_rows(spark):
+    found = diagnostics.duplicate_key_conflicts(landed(spark, ROWS))
+    assert "Expand" not in plan_of(found)
+    assert {(r.station_id, r.snapshot_ts.minute, r.n_rows, r.n_versions, r.n_batches) for r in found.collect()} == {
+        ("A", 0, 4, 3, 4), ("A", 59, 2, 2, 1)}
