@@ -1,6 +1,7 @@
 """How landed rows are keyed: each row is shuffled once, and not sorted before that."""
 
 import fixtures
+from dockpulse import jobs
 from dockpulse.operators import diagnostics, staging
 from dockpulse.sources import schemas
 
@@ -39,3 +40,15 @@ def test_conflicts_count_versions_without_copying_rows(spark):
     assert "Expand" not in plan_of(found)
     assert {(r.station_id, r.snapshot_ts.minute, r.n_rows, r.n_versions, r.n_batches) for r in found.collect()} == {
         ("A", 0, 4, 3, 4), ("A", 59, 2, 2, 1)}
+
+
+def test_reports_since_a_start_key_the_readings_once(spark, tmp_path, monkeypatch):
+    landed(spark, ROWS).write.parquet(f"{tmp_path}/status_rows.parquet")
+    spark.createDataFrame(fixtures.station_info(), schemas.STATIONS).write.parquet(f"{tmp_path}/station_info.parquet")
+    calls, key = [], staging.stored_readings
+    monkeypatch.setattr(staging, "stored_readings", lambda rows: calls.append(1) or key(rows))
+    model = jobs.model(spark, str(tmp_path), fixtures.at(9, 0))
+    assert model.in_scope.count() == 1
+    assert model.keyed.inputFiles() and set(model.in_scope.inputFiles()) <= set(
+        model.keyed.inputFiles() + model.dim.inputFiles())
+    assert len(calls) == 1
