@@ -27,7 +27,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
@@ -45,7 +45,6 @@ from dockpulse.operators import alerts, episodes, marts, quality, staging
 from dockpulse.sources import schemas
 from dockpulse.sources.tables import (
     SNAPSHOT_DATE,
-    clustered_by_date,
     conform,
     has_days,
     list_children,
@@ -90,10 +89,6 @@ def read_log(spark: SparkSession, warehouse: str) -> DataFrame:
     return read_runs(spark, log_dir(warehouse), LOG)
 
 
-def batches_dir(warehouse: str) -> str:
-    return f"{warehouse.rstrip('/')}/_batches"
-
-
 def changes_dir(warehouse: str, mart: str) -> str:
     return f"{warehouse.rstrip('/')}/_changes/{mart}"
 
@@ -112,19 +107,20 @@ def pending(spark: SparkSession, folder: str, warehouse: str, mart: str) -> list
 def append_landed(batch: DataFrame, warehouse: str) -> None:
     """Append the batch's rows that the log does not hold yet (a replay adds nothing).
 
-    They are first written to a folder of the batch, which stays pending for
-    each mart until a refresh has taken it in.
+    They form a folder of the log, which stays pending for each mart until a
+    refresh has taken it in. One shuffle by ranges of date and station brings
+    copies together, gives each date few files and splits a large one.
     """
     spark = batch.sparkSession
-    rows = (conform(batch, schemas.LANDED_READINGS)
-            .withColumn(SNAPSHOT_DATE, utc_date("snapshot_ts"))
-            .dropDuplicates(COPY_KEY))
-    logged = on_dates(read_log(spark, warehouse), rows).select(*COPY_KEY)
-    known = logged.join(rows.select(*COPY_KEY), COPY_KEY, "left_semi")
-    staged = f"{batches_dir(warehouse)}/{uuid.uuid4().hex[:12]}"
-    rows.join(known, COPY_KEY, "left_anti").write.parquet(staged)
-    new = spark.read.schema(LOG).parquet(staged)
-    clustered_by_date(new).write.partitionBy(SNAPSHOT_DATE).parquet(run_folder(log_dir(warehouse)))
+    rows = conform(batch, schemas.LANDED_READINGS).withColumn(SNAPSHOT_DATE, utc_date("snapshot_ts"))
+    if path_exists(spark, log_dir(warehouse)):
+        logged = on_dates(read_log(spark, warehouse), rows).select(*COPY_KEY)
+        known = logged.join(rows.select(*COPY_KEY), COPY_KEY, "left_semi")
+        rows = rows.join(known, COPY_KEY, "left_anti")
+    copies = Window.partitionBy(SNAPSHOT_DATE, "station_id", "batch_id", "pos").orderBy("snapshot_ts")
+    (rows.repartitionByRange(SNAPSHOT_DATE, "station_id")
+     .withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") == 1).drop("_copy")
+     .write.partitionBy(SNAPSHOT_DATE).parquet(run_folder(log_dir(warehouse))))
 
 
 ACTIVITY = StructType([
@@ -153,6 +149,11 @@ def activity_dir(warehouse: str, mart: str) -> str:
     return f"{warehouse.rstrip('/')}/station_activity/{mart}"
 
 
+def keyed_dir(warehouse: str, mart: str) -> str:
+    """The readings as they were when ``mart`` was first built."""
+    return f"{warehouse.rstrip('/')}/_keyed/{mart}"
+
+
 def _in_use(activity: DataFrame) -> DataFrame:
     return activity.where((F.col("max_bikes") > 0) & (F.col("max_docks") > 0)).select("station_id")
 
@@ -168,8 +169,12 @@ def _hourly_for(states: DataFrame, dim: DataFrame) -> DataFrame:
 
 
 def _all_states(spark: SparkSession, warehouse: str, mart: str) -> DataFrame:
-    """All classified readings, after writing the activity of every station."""
-    states = staging.status_states(staging.stored_readings(read_log(spark, warehouse)))
+    """All classified readings, after writing the activity of every station.
+
+    The readings are keyed once and written, as the activity and the fact both read them.
+    """
+    write_new_version(staging.stored_readings(read_log(spark, warehouse)), keyed_dir(warehouse, mart))
+    states = staging.status_states(read_versioned(spark, keyed_dir(warehouse, mart), schemas.READINGS))
     write_new_version(conform(marts.station_activity(states), ACTIVITY), activity_dir(warehouse, mart))
     return states
 
@@ -359,14 +364,19 @@ ALERT = StructType([
 def refresh_alerts(spark: SparkSession, warehouse: str, cuts: DataFrame | None, min_minutes: int) -> None:
     """Look anew for the alerts of the episodes that a refresh has changed.
 
-    Only the quarter hours in which an alert can fall are read from the log.
+    Only the days on which an alert can fall are read from the log. When the fact
+    was just built for the first time, the readings it was built on are read instead.
     """
     fact = read_days(spark, mart_dir(warehouse, EPISODES), EPISODE)
     if cuts is not None:
         fact = fact.join(cuts, "station_id").where(F.col("start_ts") >= F.col("_cut_ts"))
     due = alerts.alert_windows(fact, min_minutes)
-    rows = on_dates(read_log(spark, warehouse), due.withColumn(SNAPSHOT_DATE, utc_date("window_ts")))
-    states = staging.status_states(staging.stored_readings(rows)).where("is_operating")
+    if cuts is None:
+        readings = read_versioned(spark, keyed_dir(warehouse, EPISODES), schemas.READINGS)
+    else:
+        dates = due.withColumn(SNAPSHOT_DATE, utc_date("window_ts"))
+        readings = staging.stored_readings(on_dates(read_log(spark, warehouse), dates))
+    states = staging.status_states(readings).where("is_operating")
     found = conform(alerts.first_due_readings(due, states), ALERT)
     if cuts is None:
         replace_days(found, "start_ts", mart_dir(warehouse, ALERTS))
@@ -411,8 +421,9 @@ def _stream_refresh(spark: SparkSession, rows_path: str, stations: DataFrame, wa
     def handler(batch: DataFrame, _epoch: int) -> None:
         session = batch.sparkSession
         append_landed(batch, warehouse)
-        batches = pending(session, batches_dir(warehouse), warehouse, name)
-        refresh(session, warehouse, stations, session.read.schema(LOG).parquet(*batches))
+        batches = pending(session, log_dir(warehouse), warehouse, name)
+        new = session.read.schema(LOG).option("basePath", log_dir(warehouse)).parquet(*batches).select(*LOG.names)
+        refresh(session, warehouse, stations, new)
         for path in batches + pending(session, changes_dir(warehouse, name), warehouse, name):
             touch(session, f"{refreshed_dir(warehouse, name)}/{path.rsplit('/', 1)[1]}")
 

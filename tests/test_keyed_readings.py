@@ -1,9 +1,12 @@
 """How landed rows are keyed: each row is shuffled once, and not sorted before that."""
 
+from pyspark.sql import functions as F
+
 import fixtures
 from dockpulse import jobs
 from dockpulse.operators import diagnostics, staging
 from dockpulse.sources import schemas
+from dockpulse.streaming import marts as stream_marts
 
 
 def landed(spark, rows):
@@ -52,3 +55,12 @@ def test_reports_since_a_start_key_the_readings_once(spark, tmp_path, monkeypatc
     assert model.keyed.inputFiles() and set(model.in_scope.inputFiles()) <= set(
         model.keyed.inputFiles() + model.dim.inputFiles())
     assert len(calls) == 1
+
+
+def test_log_keeps_one_copy_of_a_row_and_a_replay_adds_none(spark, tmp_path):
+    rows = landed(spark, ROWS)
+    for _ in range(2):
+        stream_marts.append_landed(rows.unionAll(rows), str(tmp_path))
+        log = stream_marts.read_log(spark, str(tmp_path))
+        assert log.count() == len(ROWS) == log.select("batch_id", "pos").distinct().count()
+        assert log.where(F.col("snapshot_date").isNull()).isEmpty()
