@@ -1,15 +1,19 @@
 """Ingestion laws: replays change nothing, stored rows win, streams equal batch."""
 
 import os
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
+import fixtures
 import oracle
 from dockpulse import jobs
 from dockpulse.operators import staging
 from dockpulse.plans import ingest
-from dockpulse.sources.tables import new_run_dir, on_dates, read_input, read_reading_copies, read_readings
+from dockpulse.sources import schemas
+from dockpulse.sources.tables import (append_readings, new_run_dir, on_dates, read_input, read_reading_copies,
+                                      read_readings)
 
 
 @pytest.fixture(scope="module")
@@ -99,3 +103,20 @@ def test_ingest_reads_only_the_dates_that_files_carry(spark, folder, capsys):
     stored = read_reading_copies(spark, warehouse)
     on_dates(stored, stored.limit(1)).explain("formatted")
     assert "PartitionFilters: [isnotnull(snapshot_date" in capsys.readouterr().out
+
+
+def test_only_days_of_several_runs_are_compared(spark, capsys):
+    """Made-up readings: one day written by a single run, the next one by two."""
+    def copy(day, station, bikes, landed):
+        ts = fixtures.at(8, 0) + timedelta(days=day)
+        return (ts, station, 0, bikes, bikes, 5, 1, 1, 1, ts, landed and ts + timedelta(minutes=landed), landed, 0)
+
+    warehouse = new_run_dir(spark, "test-days")
+    append_readings(spark.createDataFrame([copy(0, "A", 1, None), copy(0, "B", 2, None)], schemas.READING_COPIES), warehouse)
+    read_readings(spark, warehouse).explain()
+    assert "Exchange" not in capsys.readouterr().out
+    append_readings(spark.createDataFrame([copy(1, "A", 3, 9), copy(1, "B", 4, 9)], schemas.READING_COPIES), warehouse)
+    append_readings(spark.createDataFrame([copy(1, "A", 5, 2), copy(1, "C", 6, 2)], schemas.READING_COPIES), warehouse)
+    found = {(r.snapshot_ts.day, r.station_id, r.num_bikes_total) for r in read_readings(spark, warehouse).collect()}
+    assert found == {(1, "A", 1), (1, "B", 2), (2, "A", 5), (2, "B", 4), (2, "C", 6)}
+    assert read_readings(spark, warehouse).count() == 5
