@@ -2,6 +2,8 @@
 
 The landed rows are appended to a log (partitioned by snapshot date, one copy
 of each ``(batch_id, pos)``). No watermark is used, so no late row is dropped.
+Each row is marked if it is the first copy of its reading in its run. So the first
+build of a fact reads the readings from the log without shuffling them again.
 
 Each micro-batch first notes which stations changed on which dates. That covers
 the new rows and, for a station that became active or stopped being so, its
@@ -30,6 +32,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    BooleanType,
     DateType,
     DoubleType,
     IntegerType,
@@ -49,6 +52,7 @@ from dockpulse.sources.tables import (
     has_days,
     list_children,
     on_dates,
+    one_copy_each,
     path_exists,
     read_days,
     read_runs,
@@ -65,7 +69,8 @@ ALERTS = "outage_alerts"
 COPY_KEY = [SNAPSHOT_DATE, "batch_id", "pos"]
 
 
-LOG = StructType(schemas.LANDED_READINGS.fields + [StructField(SNAPSHOT_DATE, DateType())])
+LOG = StructType(schemas.LANDED_READINGS.fields
+                 + [StructField("is_first", BooleanType()), StructField(SNAPSHOT_DATE, DateType())])
 
 
 def landed_rows_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -89,6 +94,11 @@ def read_log(spark: SparkSession, warehouse: str) -> DataFrame:
     return read_runs(spark, log_dir(warehouse), LOG)
 
 
+def logged_readings(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The keyed readings that all landed rows give."""
+    return one_copy_each(read_log(spark, warehouse).where("is_first"), staging.stored_readings)
+
+
 def changes_dir(warehouse: str, mart: str) -> str:
     return f"{warehouse.rstrip('/')}/_changes/{mart}"
 
@@ -109,7 +119,8 @@ def append_landed(batch: DataFrame, warehouse: str) -> None:
 
     They form a folder of the log, which stays pending for each mart until a
     refresh has taken it in. One shuffle by ranges of date and station brings
-    copies together, gives each date few files and splits a large one.
+    copies together, gives each date few files and splits a large one. One sort
+    by reading and arrival then shows both repeated rows and first copies.
     """
     spark = batch.sparkSession
     rows = conform(batch, schemas.LANDED_READINGS).withColumn(SNAPSHOT_DATE, utc_date("snapshot_ts"))
@@ -117,9 +128,11 @@ def append_landed(batch: DataFrame, warehouse: str) -> None:
         logged = on_dates(read_log(spark, warehouse), rows).select(*COPY_KEY)
         known = logged.join(rows.select(*COPY_KEY), COPY_KEY, "left_semi")
         rows = rows.join(known, COPY_KEY, "left_anti")
-    copies = Window.partitionBy(SNAPSHOT_DATE, "station_id", "batch_id", "pos").orderBy("snapshot_ts")
+    copies = Window.partitionBy(SNAPSHOT_DATE, "station_id", "snapshot_ts").orderBy(*staging.ARRIVAL_ORDER)
+    repeated = [F.lag(c).over(copies).eqNullSafe(F.col(c)) for c in ("batch_id", "pos")]
     (rows.repartitionByRange(SNAPSHOT_DATE, "station_id")
-     .withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") == 1).drop("_copy")
+     .withColumns({"is_first": F.row_number().over(copies) == 1, "_repeated": repeated[0] & repeated[1]})
+     .where(~F.col("_repeated")).drop("_repeated")
      .write.partitionBy(SNAPSHOT_DATE).parquet(run_folder(log_dir(warehouse))))
 
 
@@ -149,11 +162,6 @@ def activity_dir(warehouse: str, mart: str) -> str:
     return f"{warehouse.rstrip('/')}/station_activity/{mart}"
 
 
-def keyed_dir(warehouse: str, mart: str) -> str:
-    """The readings as they were when ``mart`` was first built."""
-    return f"{warehouse.rstrip('/')}/_keyed/{mart}"
-
-
 def _in_use(activity: DataFrame) -> DataFrame:
     return activity.where((F.col("max_bikes") > 0) & (F.col("max_docks") > 0)).select("station_id")
 
@@ -169,12 +177,8 @@ def _hourly_for(states: DataFrame, dim: DataFrame) -> DataFrame:
 
 
 def _all_states(spark: SparkSession, warehouse: str, mart: str) -> DataFrame:
-    """All classified readings, after writing the activity of every station.
-
-    The readings are keyed once and written, as the activity and the fact both read them.
-    """
-    write_new_version(staging.stored_readings(read_log(spark, warehouse)), keyed_dir(warehouse, mart))
-    states = staging.status_states(read_versioned(spark, keyed_dir(warehouse, mart), schemas.READINGS))
+    """All classified readings, after writing the activity of every station."""
+    states = staging.status_states(logged_readings(spark, warehouse))
     write_new_version(conform(marts.station_activity(states), ACTIVITY), activity_dir(warehouse, mart))
     return states
 
@@ -364,15 +368,15 @@ ALERT = StructType([
 def refresh_alerts(spark: SparkSession, warehouse: str, cuts: DataFrame | None, min_minutes: int) -> None:
     """Look anew for the alerts of the episodes that a refresh has changed.
 
-    Only the days on which an alert can fall are read from the log. When the fact
-    was just built for the first time, the readings it was built on are read instead.
+    Only the days on which an alert can fall are read from the log, or all when the
+    fact was just built for the first time.
     """
     fact = read_days(spark, mart_dir(warehouse, EPISODES), EPISODE)
     if cuts is not None:
         fact = fact.join(cuts, "station_id").where(F.col("start_ts") >= F.col("_cut_ts"))
     due = alerts.alert_windows(fact, min_minutes)
     if cuts is None:
-        readings = read_versioned(spark, keyed_dir(warehouse, EPISODES), schemas.READINGS)
+        readings = logged_readings(spark, warehouse)
     else:
         dates = due.withColumn(SNAPSHOT_DATE, utc_date("window_ts"))
         readings = staging.stored_readings(on_dates(read_log(spark, warehouse), dates))

@@ -64,3 +64,15 @@ def test_log_keeps_one_copy_of_a_row_and_a_replay_adds_none(spark, tmp_path):
         log = stream_marts.read_log(spark, str(tmp_path))
         assert log.count() == len(ROWS) == log.select("batch_id", "pos").distinct().count()
         assert log.where(F.col("snapshot_date").isNull()).isEmpty()
+
+
+def test_logged_readings_are_not_shuffled_again(spark, tmp_path):
+    rows = landed(spark, ROWS)
+    late = landed(spark, [(8, 0, "A", 9, 0, 0), (8, 0, "C", 1, 0, 1)])  # the copy of A arrived before all others
+    stream_marts.append_landed(rows.unionAll(rows), str(tmp_path))
+    logged = stream_marts.logged_readings(spark, str(tmp_path))
+    assert "Exchange" not in plan_of(logged)
+    assert sorted(map(str, logged.collect())) == sorted(map(str, staging.stored_readings(rows).collect()))
+    stream_marts.append_landed(late, str(tmp_path))
+    logged = stream_marts.logged_readings(spark, str(tmp_path))
+    assert sorted(map(str, logged.collect())) == sorted(map(str, staging.stored_readings(rows.unionAll(late)).collect()))
