@@ -130,7 +130,7 @@ def append_landed(batch: DataFrame, warehouse: str) -> None:
         rows = rows.join(known, COPY_KEY, "left_anti")
     copies = Window.partitionBy(SNAPSHOT_DATE, "station_id", "snapshot_ts").orderBy(*staging.ARRIVAL_ORDER)
     repeated = [F.lag(c).over(copies).eqNullSafe(F.col(c)) for c in ("batch_id", "pos")]
-    (rows.repartitionByRange(SNAPSHOT_DATE, "station_id")
+    (staging.compact(rows).repartitionByRange(SNAPSHOT_DATE, "station_id")
      .withColumns({"is_first": F.row_number().over(copies) == 1, "_repeated": repeated[0] & repeated[1]})
      .where(~F.col("_repeated")).drop("_repeated")
      .write.partitionBy(SNAPSHOT_DATE).parquet(run_folder(log_dir(warehouse))))

@@ -38,6 +38,12 @@ def test_unused_columns_of_readings_are_not_shuffled(spark):
     assert "last_reported" not in plan[plan.index("Exchange"):].split("Scan")[0]
 
 
+def test_columns_that_change_together_are_shuffled_side_by_side(spark):
+    shuffled = staging.by_station_day(landed(spark, ROWS))
+    assert shuffled.columns[-5:] == ["num_docks_available", "pos", "snapshot_ts", "landed_at", "batch_id"]
+    assert set(shuffled.columns) == {*schemas.LANDED_READINGS.names, "_day"}
+
+
 def test_conflicts_count_versions_without_copying_rows(spark):
     found = diagnostics.duplicate_key_conflicts(landed(spark, ROWS))
     assert "Expand" not in plan_of(found)
